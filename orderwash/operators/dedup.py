@@ -1,39 +1,35 @@
 """Keep one row per key with a total, deterministic survivor order.
 
-The survivor is chosen with a ``min`` over a struct of sort keys followed by
-every column, so ties are broken by the whole row and the result does not
-depend on input order or partitioning.  Unlike a ``row_number`` window,
-``min`` is computed partially before the shuffle: a key held by a third of
-all rows is reduced to one row per input partition before it moves.
+The survivor is the first row of its key by the given sort keys, then by
+every remaining column, so ties are broken by the whole row and the result
+does not depend on input order or partitioning.  ``row_number() = 1`` lets
+Spark apply the per-key limit before the shuffle as well as after it: a key
+held by a third of all rows is reduced to one row per input partition
+before it moves.
 """
 
 from __future__ import annotations
 
 from typing import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderwash.functions.columns import nulls_last
 
+def _ascending_nulls_last(c: str | Column) -> Column:
+    return F.asc_nulls_last(c) if isinstance(c, str) else c.asc_nulls_last()
 
-def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column] = (),
-               count_as: str | None = None) -> DataFrame:
+
+def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column] = ()) -> DataFrame:
     """One row per distinct ``keys`` (nulls form one group), the first by ``order``.
 
-    ``order`` lists ascending sort expressions with nulls last; the row's own
-    columns break any remaining tie.  ``count_as`` adds the group's row count.
+    ``order`` lists ascending sort keys (column names or expressions) with
+    nulls last; the row's other columns break any remaining tie.
     """
     keys = list(keys)
-    payload = [c for c in df.columns if c not in keys]
     named = {o for o in order if isinstance(o, str)}
-    sort_keys = nulls_last(*order, *[c for c in payload if c not in named])
-    best = F.struct(*sort_keys, F.struct(*[F.col(c) for c in payload]).alias("row"))
-    aggs = [F.min(best).alias("_best")]
-    if count_as:
-        aggs.append(F.count(F.lit(1)).alias(count_as))
-    grouped = df.groupBy(*keys).agg(*aggs)
-    out = [F.col(k) for k in keys] + [F.col(f"_best.row.{c}").alias(c) for c in payload]
-    if count_as:
-        out.append(F.col(count_as))
-    return grouped.select(*out).select(*df.columns, *([count_as] if count_as else []))
+    rest = [c for c in df.columns if c not in keys and c not in named]
+    sort = [_ascending_nulls_last(o) for o in order] + [F.asc_nulls_last(c) for c in rest]
+    w = Window.partitionBy(*keys).orderBy(*sort)
+    return df.withColumn("_survivor_rank", F.row_number().over(w)).filter(
+        F.col("_survivor_rank") == 1).drop("_survivor_rank")

@@ -52,7 +52,7 @@ def clean_and_report(spark: SparkSession, orders: DataFrame, versions: DataFrame
     write_csv(staged_split(staged, ORPHAN), f"{out}/orphan_orders")
     orphans = read_csv(spark, f"{out}/orphan_orders", CLEAN_ORDERS_SCHEMA)
 
-    ledger = quality_ledger(staged, versions, latest, products)
+    ledger = quality_ledger(orders, staged, versions, latest, products)
     reconciliation(ledger, clean, orphans, strict=True).collect()
 
     report_frames = {

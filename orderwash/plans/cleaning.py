@@ -34,10 +34,9 @@ ORPHAN = "orphan"
 CLEAN = "clean"
 
 
-def dedup_orders(orders: DataFrame, survivor_order: list[str] | None = None,
-                 count_as: str | None = None) -> DataFrame:
+def dedup_orders(orders: DataFrame, survivor_order: list[str] | None = None) -> DataFrame:
     """Rule (1): one row per order id with a deterministic survivor."""
-    return keep_first(orders, ["order_id"], survivor_order or SURVIVOR_ORDER, count_as=count_as)
+    return keep_first(orders, ["order_id"], survivor_order or SURVIVOR_ORDER)
 
 
 def latest_customers(versions: DataFrame) -> DataFrame:
@@ -111,10 +110,9 @@ def stage_orders(orders: DataFrame, latest: DataFrame, strategy: str = "auto",
 
     One shuffle on order_id for the dedup and one join against the current
     customer ids serve every later split, count and report.  Columns: the
-    survivor's columns, ``copies`` (rows received for its id), ``ts_parsed``,
-    ``known_customer`` and ``outcome``.
+    survivor's columns, ``ts_parsed``, ``known_customer`` and ``outcome``.
     """
-    deduped = dedup_orders(orders, survivor_order, count_as="copies")
+    deduped = dedup_orders(orders, survivor_order)
     known = with_strategy(
         latest.select("customer_id").filter(F.col("customer_id").isNotNull())
         .withColumn("known_customer", F.lit(True)),
@@ -151,14 +149,15 @@ def _row_count(df: DataFrame):
     return df.select(F.count(F.lit(1))).scalar()
 
 
-def quality_ledger(staged: DataFrame, versions: DataFrame, latest: DataFrame, products: DataFrame) -> DataFrame:
+def quality_ledger(orders: DataFrame, staged: DataFrame, versions: DataFrame, latest: DataFrame,
+                   products: DataFrame) -> DataFrame:
     """One row counting rows in, removed and remaining at each cleaning step.
 
-    All order measures come from one aggregation over the staged orders;
-    the dimension counts are scalar subqueries.
+    The order measures after the dedup come from one aggregation over the
+    staged orders; the input counts are scalar subqueries.
     """
     counts = staged.agg(
-        F.coalesce(F.sum("copies"), F.lit(0)).cast("bigint").alias("orders_start"),
+        _row_count(orders).alias("orders_start"),
         F.count(F.lit(1)).alias("orders_after_dedup"),
         F.count_if(F.col("outcome") == BAD_AMOUNT).alias("bad_amount_removed"),
         F.count_if(F.col("outcome") == BAD_TIMESTAMP).alias("bad_timestamp_removed"),

@@ -46,6 +46,12 @@ class Inputs:
     def staged(self) -> DataFrame:
         return cleaning.stage_orders(self.orders, self.latest)
 
+    @property
+    def ledger(self) -> DataFrame:
+        latest = self.latest
+        staged = cleaning.stage_orders(self.orders, latest)
+        return cleaning.quality_ledger(self.orders, staged, self.versions, latest, self.products)
+
 
 # Cleaning steps ---------------------------------------------------------------
 
@@ -107,21 +113,14 @@ def orphan_orders(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_ledger(spark: SparkSession, folder: str) -> DataFrame:
     """Rows in, removed and remaining at each cleaning step (one row)."""
-    inputs = Inputs(spark, folder)
-    latest = inputs.latest
-    return cleaning.quality_ledger(cleaning.stage_orders(inputs.orders, latest), inputs.versions, latest,
-                                   inputs.products)
+    return Inputs(spark, folder).ledger
 
 
 def reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Check the ledger against counts of the produced clean and orphan outputs; fails when they disagree."""
     inputs = Inputs(spark, folder)
-    latest = inputs.latest
-    ledger = cleaning.quality_ledger(cleaning.stage_orders(inputs.orders, latest), inputs.versions, latest,
-                                     inputs.products)
-    clean = cleaning.clean_orders(inputs.orders, latest)
-    orphans = cleaning.orphan_orders(inputs.orders, latest)
-    return cleaning.reconciliation(ledger, clean, orphans, strict=True)
+    orphans = cleaning.orphan_orders(inputs.orders, inputs.latest)
+    return cleaning.reconciliation(inputs.ledger, inputs.clean, orphans, strict=True)
 
 
 def multi_defect_orders(spark: SparkSession, folder: str) -> DataFrame:

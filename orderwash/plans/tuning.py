@@ -82,7 +82,8 @@ def shared(df: DataFrame, level: StorageLevel = StorageLevel.MEMORY_AND_DISK) ->
         kept.unpersist(blocking=True)
 
 
-def with_shared_recent(recent: DataFrame, consumers: dict[str, Callable[[DataFrame], DataFrame]]) -> dict[str, DataFrame]:
+def with_shared_recent(recent: DataFrame,
+                       consumers: dict[str, Callable[[DataFrame], DataFrame]]) -> dict[str, DataFrame]:
     """Compute the shared input once, run every consumer on it, and release it.
 
     Consumer results are materialised before the shared input is released.
