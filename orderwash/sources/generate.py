@@ -69,10 +69,14 @@ def weighted(values: list[str], weights: list[float], u: Column) -> Column:
     return expr.otherwise(F.lit(values[-1])) if expr is not None else F.lit(values[-1])
 
 
-def generate_products(spark: SparkSession, n: int = 500, seed: int = 42) -> DataFrame:
+def _ids(spark: SparkSession, n: int, partitions: int | None) -> DataFrame:
+    return spark.range(1, n + 1, numPartitions=partitions)
+
+
+def generate_products(spark: SparkSession, n: int = 500, seed: int = 42, partitions: int | None = None) -> DataFrame:
     """``n`` products with a uniform category and a uniform price of 1.00 to 500.00."""
     cents = uniform_int(seed, "unit_price", 100, 50_000)
-    return spark.range(1, n + 1).select(
+    return _ids(spark, n, partitions).select(
         F.col("id").alias("product_id"),
         pick(CATEGORIES, uniform(seed, "category")).alias("category"),
         (cents.cast("double") / 100).alias("unit_price"),
@@ -88,7 +92,8 @@ def _affine_permutation(n: int, seed: int) -> tuple[int, int]:
     return a, b
 
 
-def generate_customers(spark: SparkSession, n: int = 10_000, seed: int = 42) -> DataFrame:
+def generate_customers(spark: SparkSession, n: int = 10_000, seed: int = 42,
+                       partitions: int | None = None) -> DataFrame:
     """Customers 1..n plus a second version for exactly floor(3% of n) of them.
 
     A second version keeps the name and country and redraws the signup day.
@@ -101,7 +106,7 @@ def generate_customers(spark: SparkSession, n: int = 10_000, seed: int = 42) ->
         return F.date_format(F.date_add(F.lit(SIGNUP_START.isoformat()).cast("date"),
                                         uniform_int(seed, draw, 0, span).cast("int")), "yyyy-MM-dd")
 
-    base = spark.range(1, n + 1).select(
+    base = _ids(spark, n, partitions).select(
         F.col("id"),
         F.concat_ws(" ", pick(FIRST_NAMES, uniform(seed, "first_name")),
                     pick(LAST_NAMES, uniform(seed, "last_name"))).alias("name"),
@@ -117,12 +122,12 @@ def generate_customers(spark: SparkSession, n: int = 10_000, seed: int = 42) ->
 
 
 def generate_orders(spark: SparkSession, n: int = 1_000_000, customers: int = 10_000, products: int = 500,
-                    seed: int = 42) -> DataFrame:
+                    seed: int = 42, partitions: int | None = None) -> DataFrame:
     """Clean orders 1..n: uniform customer, product and time, exponential amount, skewed country."""
     seconds = int((ORDER_END - ORDER_START).total_seconds())
     exponential = -MEAN_AMOUNT_ABOVE_ONE * F.log(1 - uniform(seed, "amount"))
     ts = F.timestamp_seconds(F.lit(int(ORDER_START.timestamp())) + uniform_int(seed, "ts", 0, seconds))
-    return spark.range(1, n + 1).select(
+    return _ids(spark, n, partitions).select(
         F.col("id").alias("order_id"),
         uniform_int(seed, "customer_id", 1, customers).alias("customer_id"),
         uniform_int(seed, "product_id", 1, products).alias("product_id"),
