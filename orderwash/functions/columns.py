@@ -44,9 +44,13 @@ def strict_date(c: str | Column, fmt: str = DATE_FORMAT, shape: str = DATE_SHAPE
 
 
 def usable_amount(c: str | Column = "amount") -> Column:
-    """True when an amount is present, finite and above zero (never null)."""
+    """True when an amount is present, finite and above zero.
+
+    Never null: the leading null test makes the conjunction false for a null
+    amount, and the plain comparisons push down to Parquet scans.
+    """
     a = _col(c)
-    return F.coalesce(a.isNotNull() & ~F.isnan(a) & (a > 0) & (a < F.lit(float("inf"))), F.lit(False))
+    return a.isNotNull() & ~F.isnan(a) & (a > 0) & (a < F.lit(float("inf")))
 
 
 def money(c: str | Column = "amount") -> Column:

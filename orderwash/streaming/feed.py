@@ -212,7 +212,10 @@ def hourly_revenue_watermarked(feed: DataFrame, lateness: str = "6 hours", windo
     """Hourly revenue by order time over the feed, closing windows after ``lateness``.
 
     Rows that arrive after their window closed are dropped by the watermark.
-    Copies of an order arriving within the lateness are counted once.
+    Copies of an order arriving within the lateness are counted once.  As
+    with any chain of stateful operators in Structured Streaming, a batch
+    filters late rows against the previous batch's watermark, so a late row
+    is dropped from the batch after the one that moved the watermark past it.
     """
     timed = (
         feed.filter(usable_amount("amount"))
