@@ -141,7 +141,8 @@ def test_sketches_are_close(spark):
         amounts = sorted(r.amount for r in df.filter(F.col("country") == country).select("amount").collect())
         for target, value in ((0.5, row.p50), (0.9, row.p90), (0.99, row.p99)):
             assert value in amounts
-            share = sum(a <= value for a in amounts) / len(amounts)
-            assert abs(share - target) <= 0.01
+            below = sum(a < value for a in amounts) / len(amounts)
+            at_or_below = sum(a <= value for a in amounts) / len(amounts)
+            assert below <= target + 0.01 and at_or_below >= target - 0.01
     heavy = clean(spark, [(1 if i < 300 else i, i, 1, 1.0, "US", T) for i in range(1000)])
     assert [r.customer_id for r in sketches.heavy_hitter_customers(heavy, 0.01).collect()] == [1]
