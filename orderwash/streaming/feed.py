@@ -1,21 +1,26 @@
 """Continuous cleaning of the order feed.
 
-The feed is read as a stream in arrival order.  Each micro-batch is handled
-by ``FeedCleaner`` inside ``foreachBatch``:
-
-* copies inside the batch are reduced with the same survivor order as the
-  batch job;
-* order ids decided by earlier batches are dropped (a later copy never
-  replaces or adds to a decided order; null ids count as one id);
-* the rest are tagged with their outcome and appended to the clean table,
-  the orphan quarantine, the decided-id table, the per-batch ledger and the
-  running per-country totals.
+The feed is a folder of Parquet files read as a stream in arrival order;
+each row carries its arrival mark (the file's modification time, then its
+path).  One stateful aggregation keeps, per order id in Spark's state
+store, the best copy by the survivor order, the first and last arrival and
+the number of copies seen; a second group (scope ``all``) keeps the running
+row count.  Per micro-batch the state is updated only for the ids in that
+batch, so the cost of a batch does not grow with the history.
+
+``FeedCleaner`` receives the updated groups of each batch in
+``foreachBatch``.  An order id is new exactly when its first arrival comes
+after the newest arrival of earlier batches; a new id's survivor is then
+final, because every copy of it arrived in this batch and later copies can
+only sort after it.  Ids seen before are ignored (a later copy never
+replaces or adds to a decided order; null ids count as one id).  New orders
+are tagged with their outcome and appended to the clean table, the orphan
+quarantine, the per-batch ledger and the running per-country totals.
 
 Every output of batch ``N`` lives in a ``batch=N`` folder written in
-overwrite mode, and a batch only reads folders of earlier batches.  When a
-batch is replayed after a stop, it rewrites exactly the same folders, so no
-row is lost or written twice; the stream's checkpoint records which
-batches are done.
+overwrite mode, and a batch only reads folders of earlier batches.  A batch
+replayed after a stop recomputes the same state update and rewrites exactly
+the same folders, so no row is lost or written twice.
 """
 
 from __future__ import annotations
@@ -26,8 +31,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
-from orderwash.functions.columns import money_sum, strict_timestamp, usable_amount
-from orderwash.operators.dedup import keep_first
+from orderwash.functions.columns import money_sum, nulls_last, strict_timestamp, usable_amount
 from orderwash.plans.cleaning import (
     BAD_AMOUNT,
     BAD_TIMESTAMP,
@@ -39,34 +43,67 @@ from orderwash.plans.cleaning import (
 )
 from orderwash.sources.tables import ORDER_ROWS_SCHEMA
 
-DECIDED = "decided"
 CLEAN_TABLE = "clean"
 QUARANTINE = "orphans"
 LEDGER = "ledger"
 TOTALS = "country_totals"
+PROGRESS = "progress"
 CUSTOMER_IDS = "customer_ids"
+ARRIVAL = "arrival"
 
 
 def read_feed(spark: SparkSession, path: str, files_per_batch: int = 1, schema: StructType = ORDER_ROWS_SCHEMA
               ) -> DataFrame:
-    """The order feed folder as a stream, oldest files first."""
-    return (
+    """The order feed folder as a stream, oldest files first, with each row's arrival mark.
+
+    Files must land in arrival order: the file source orders them by
+    modification time, and the mark is that time followed by the file path.
+    """
+    stream = (
         spark.readStream.schema(schema)
         .option("maxFilesPerTrigger", files_per_batch)
         .option("latestFirst", "false")
         .parquet(path)
     )
+    mark = F.concat(F.date_format("_metadata.file_modification_time", "yyyy-MM-dd HH:mm:ss.SSSSSS"),
+                    F.lit("|"), F.col("_metadata.file_path"))
+    return stream.select(*schema.fieldNames(), mark.alias(ARRIVAL))
+
+
+def order_state(feed: DataFrame) -> DataFrame:
+    """Per order id: best copy, first and last arrival and copies seen; plus one ``all`` group.
+
+    Meant to run as a stateful streaming aggregation in update mode.  It is
+    aggregated partially before the shuffle, so the ``all`` group and any
+    hot order id stay cheap.
+    """
+    payload = SURVIVOR_ORDER
+    scopes = F.explode(F.array(
+        F.struct(F.lit("order").alias("scope"), F.col("order_id").alias("key")),
+        F.struct(F.lit("all").alias("scope"), F.lit(None).cast("bigint").alias("key")),
+    )).alias("g")
+    rows = feed.select(scopes, *payload, ARRIVAL).select("g.scope", "g.key", *payload, ARRIVAL)
+    best = F.struct(*nulls_last(*payload), F.struct(*payload).alias("row"))
+    return rows.groupBy("scope", "key").agg(
+        F.min(F.when(F.col("scope") == "order", best)).alias("best"),
+        F.min(ARRIVAL).alias("first_arrival"),
+        F.max(ARRIVAL).alias("last_arrival"),
+        F.count(F.lit(1)).alias("seen"),
+    )
 
 
-def _read_before(spark: SparkSession, path: str, batch_id: int, schema: StructType) -> DataFrame:
+def _read_before_latest(spark: SparkSession, path: str, batch_id: int, schema: str) -> DataFrame:
+    """The newest batch folder below ``batch_id`` (the previous running figures)."""
     try:
-        return spark.read.parquet(path).filter(F.col("batch") < batch_id).drop("batch")
+        earlier = spark.read.parquet(path).filter(F.col("batch") < batch_id)
     except AnalysisException:
         return spark.createDataFrame([], schema)
+    last = earlier.select(F.max("batch")).scalar()
+    return earlier.filter(F.col("batch") == last).drop("batch")
 
 
 class FeedCleaner:
-    """The ``foreachBatch`` handler that cleans one micro-batch of the feed."""
+    """The ``foreachBatch`` handler: turns one batch of state updates into appended outputs."""
 
     def __init__(self, out_dir: str):
         self.out = out_dir.rstrip("/")
@@ -75,41 +112,56 @@ class FeedCleaner:
         base = f"{self.out}/{name}"
         return base if batch_id is None else f"{base}/batch={batch_id}"
 
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        rows_in = batch.select(F.count(F.lit(1)).alias("rows_in"))
-        deduped = keep_first(batch, ["order_id"], SURVIVOR_ORDER)
-        decided = _read_before(spark, self.path(DECIDED), batch_id, "order_id bigint, outcome string")
-        fresh = deduped.join(decided, deduped["order_id"].eqNullSafe(decided["order_id"]), "left_anti")
+    def __call__(self, updates: DataFrame, batch_id: int) -> None:
+        updates = updates.persist()
+        try:
+            self._handle(updates, batch_id)
+        finally:
+            updates.unpersist()
+
+    def _handle(self, updates: DataFrame, batch_id: int) -> None:
+        spark = updates.sparkSession
+        previous = _read_before_latest(spark, self.path(PROGRESS), batch_id,
+                                       "rows_total bigint, last_arrival string").first()
+        rows_before = previous.rows_total if previous else 0
+        newest_before = previous.last_arrival if previous else None
+        totals = updates.filter(F.col("scope") == "all").select("seen", "last_arrival").first()
+        rows_total = totals.seen if totals else rows_before
+        newest = totals.last_arrival if totals else newest_before
+
+        fresh = updates.filter(F.col("scope") == "order")
+        if newest_before is not None:
+            fresh = fresh.filter(F.col("first_arrival") > F.lit(newest_before))
+        survivors = fresh.select(F.col("key").alias("order_id"), *[F.col(f"best.row.{c}").alias(c)
+                                                                   for c in SURVIVOR_ORDER])
         known = spark.read.parquet(self.path(CUSTOMER_IDS)).withColumn("known_customer", F.lit(True))
         tagged = (
-            fresh.withColumn("ts_parsed", strict_timestamp("ts"))
+            survivors.withColumn("ts_parsed", strict_timestamp("ts"))
             .join(known, "customer_id", "left")
             .withColumn("outcome", F.when(~usable_amount("amount"), F.lit(BAD_AMOUNT))
                         .when(F.col("ts_parsed").isNull(), F.lit(BAD_TIMESTAMP))
                         .when(F.col("known_customer").isNull(), F.lit(ORPHAN))
                         .otherwise(F.lit(CLEAN)))
-        )
-        tagged = tagged.persist()
+        ).persist()
         try:
-            tagged.select("order_id", "outcome").write.mode("overwrite").parquet(self.path(DECIDED, batch_id))
             for name, outcome in ((CLEAN_TABLE, CLEAN), (QUARANTINE, ORPHAN)):
                 (tagged.filter(F.col("outcome") == outcome)
                  .select("customer_id", "order_id", "product_id", "amount", "country",
                          F.col("ts_parsed").alias("ts"))
                  .write.mode("overwrite").parquet(self.path(name, batch_id)))
-            counts = tagged.agg(
+            ledger = tagged.agg(
                 F.count(F.lit(1)).alias("survivors"),
                 F.count_if(F.col("outcome") == BAD_AMOUNT).alias("bad_amount"),
                 F.count_if(F.col("outcome") == BAD_TIMESTAMP).alias("bad_timestamp"),
                 F.count_if(F.col("outcome") == ORPHAN).alias("orphan"),
                 F.count_if(F.col("outcome") == CLEAN).alias("clean"),
-            )
-            ledger = counts.select(rows_in.scalar().alias("rows_in"), "*")
+            ).select(F.lit(rows_total - rows_before).cast("bigint").alias("rows_in"), "*")
             ledger.write.mode("overwrite").parquet(self.path(LEDGER, batch_id))
             self._update_totals(spark, tagged, batch_id)
         finally:
             tagged.unpersist()
+        spark.createDataFrame([(rows_total, newest)], "rows_total bigint, last_arrival string") \
+            .write.mode("overwrite").parquet(self.path(PROGRESS, batch_id))
 
     def _update_totals(self, spark: SparkSession, tagged: DataFrame, batch_id: int) -> None:
         """Running totals per order country after this batch: the previous totals plus this batch."""
@@ -122,19 +174,9 @@ class FeedCleaner:
         totals.write.mode("overwrite").parquet(self.path(TOTALS, batch_id))
 
 
-def _read_before_latest(spark: SparkSession, path: str, batch_id: int, schema: str) -> DataFrame:
-    """The newest batch folder below ``batch_id`` (the previous running totals)."""
-    try:
-        earlier = spark.read.parquet(path).filter(F.col("batch") < batch_id)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
-    last = earlier.select(F.max("batch")).scalar()
-    return earlier.filter(F.col("batch") == last).drop("batch")
-
-
 def start_feed_cleaning(feed: DataFrame, latest: DataFrame, out_dir: str, checkpoint: str,
                         available_now: bool = True) -> StreamingQuery:
-    """Start cleaning ``feed`` into ``out_dir`` with its progress in ``checkpoint``.
+    """Start cleaning ``feed`` (from ``read_feed``) into ``out_dir``; progress and state go to ``checkpoint``.
 
     The current customer ids are written once beside the outputs, so every
     batch joins against the same fixed lookup.
@@ -147,7 +189,8 @@ def start_feed_cleaning(feed: DataFrame, latest: DataFrame, out_dir: str, checkp
     except AnalysisException:
         latest.select("customer_id").filter(F.col("customer_id").isNotNull()).distinct() \
             .write.mode("overwrite").parquet(ids_path)
-    writer = feed.writeStream.foreachBatch(cleaner).option("checkpointLocation", checkpoint)
+    writer = (order_state(feed).writeStream.outputMode("update").foreachBatch(cleaner)
+              .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 

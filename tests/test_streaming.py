@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import functions as F
 
@@ -59,16 +60,18 @@ def test_stream_equals_batch_across_a_restart(spark, scratch):
 
 
 def test_replaying_a_batch_changes_nothing(spark, scratch):
+    """Forget that the last batch was committed, as after a crash, and run again."""
     batches = _feed_rows()
     latest = cleaning.latest_customers(customers(spark, [(1, "A", "US", "2020-01-01")]))
-    out = f"{scratch}/out"
-    latest.select("customer_id").write.parquet(f"{out}/{stream.CUSTOMER_IDS}")
-    cleaner = stream.FeedCleaner(out)
-    for i, rows in enumerate(batches):
-        cleaner(orders(spark, rows), i)
+    landing, out, checkpoint = f"{scratch}/landing", f"{scratch}/out", f"{scratch}/checkpoint"
+    _land(spark, landing, batches)
+    stream.start_feed_cleaning(stream.read_feed(spark, f"{landing}/*"), latest, out, checkpoint).awaitTermination()
     first = _rows(stream.streamed_clean_orders(spark, out)), _rows(stream.streamed_revenue_by_country(spark, out))
-    cleaner(orders(spark, batches[1]), 1)
-    cleaner(orders(spark, batches[2]), 2)
+    last = max(int(n) for n in os.listdir(f"{checkpoint}/commits") if n.isdigit())
+    for name in (f"{last}", f".{last}.crc"):
+        if os.path.exists(f"{checkpoint}/commits/{name}"):
+            os.remove(f"{checkpoint}/commits/{name}")
+    stream.start_feed_cleaning(stream.read_feed(spark, f"{landing}/*"), latest, out, checkpoint).awaitTermination()
     again = _rows(stream.streamed_clean_orders(spark, out)), _rows(stream.streamed_revenue_by_country(spark, out))
     assert first == again
     ids = [r.order_id for r in stream.streamed_clean_orders(spark, out).collect()]
