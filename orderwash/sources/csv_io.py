@@ -50,14 +50,19 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False, time_format:
     out.write.mode("overwrite").options(**_WRITE_OPTIONS).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType, time_format: str = TIMESTAMP_FORMAT) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: StructType, time_format: str = TIMESTAMP_FORMAT,
+             check_header: bool = False) -> DataFrame:
     """Read headed CSV with a declared schema; fields bind by position.
 
-    Timestamp columns are read as text and parsed strictly with
-    ``time_format``, so a value in any other form becomes null.
+    Empty fields and numbers that do not parse are null, short rows are
+    padded with nulls and extra fields are dropped.  Timestamp columns are
+    read as text and parsed strictly with ``time_format``, so a value in any
+    other form becomes null.  ``check_header`` makes the read fail when a
+    file's header names differ from the schema's.
     """
     text_schema = _text_schema(schema)
-    df = spark.read.schema(text_schema).options(**_READ_OPTIONS).csv(path)
+    options = {**_READ_OPTIONS, "enforceSchema": "false" if check_header else "true"}
+    df = spark.read.schema(text_schema).options(**options).csv(path)
     return df.select([
         strict_timestamp(F.col(f.name), time_format).alias(f.name) if isinstance(f.dataType, TimestampType)
         else F.col(f.name)

@@ -105,3 +105,40 @@ def test_money_cast_never_uses_exponent(spark):
 
     assert df.select(money("amount").cast("string")).first()[0] == "10000000.50"
     assert df.select(money("amount")).first()[0] == Decimal("10000000.50")
+
+
+def test_typed_csv_files_pad_truncate_and_null_bad_numbers(spark, scratch):
+    from orderwash.sources.tables import ORDER_CSV_SCHEMA
+
+    folder = f"{scratch}/landed"
+    import os
+
+    os.makedirs(folder)
+    with open(f"{folder}/orders.csv", "w") as f:
+        f.write(HEADER + "\n")
+        f.write("1,7,3,,2025-01-05 01:02:03,NP\n")
+        f.write("2,7,3,abc,2025-01-05 01:02:03,NP\n")
+        f.write("3,7\n")
+        f.write("4,7,3,1.5,2025-01-05 01:02:03,NP,extra\n")
+    got = {r.order_id: r for r in csv_io.read_csv(spark, folder, ORDER_CSV_SCHEMA).collect()}
+    assert got[1].amount is None and got[2].amount is None
+    assert got[3].product_id is None and got[3].country is None
+    assert got[4].amount == 1.5 and got[4].country == "NP"
+
+
+def test_header_check_rejects_swapped_columns(spark, scratch):
+    from orderwash.sources.tables import ORDER_CSV_SCHEMA
+
+    import os
+
+    folder = f"{scratch}/swapped"
+    os.makedirs(folder)
+    with open(f"{folder}/orders.csv", "w") as f:
+        f.write("order_id,customer_id,product_id,ts,amount,country\n1,7,3,2025-01-05 01:02:03,1.5,NP\n")
+    assert csv_io.read_csv(spark, folder, ORDER_CSV_SCHEMA).first().amount is None
+    try:
+        csv_io.read_csv(spark, folder, ORDER_CSV_SCHEMA, check_header=True).collect()
+    except Exception as exc:
+        assert "header" in str(exc).lower() or "schema" in str(exc).lower()
+    else:
+        raise AssertionError("a swapped header must fail the checked read")
