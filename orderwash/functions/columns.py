@@ -67,19 +67,23 @@ def money_sum(c: str | Column = "amount") -> Column:
     return F.sum(money(c)).cast(MONEY_TYPE)
 
 
-def money_avg(c: str | Column = "amount") -> Column:
-    """Exact mean of amounts at two decimals, rounded half up to 2, as double.
+def half_up_mean(cents: str | Column, n: str | Column) -> Column:
+    """``cents / n`` rounded half up to whole cents, as a double in currency units.
 
-    The mean is computed in whole cents with integer arithmetic, so there is
-    no intermediate rounding before the final half-up step.
+    Integer arithmetic only, so there is no intermediate rounding; null when
+    ``n`` is zero.
     """
-    cents = F.sum((money(c) * 100).cast("bigint"))
-    n = F.count(_col(c))
-    numerator = F.abs(cents) * 2 + n
-    denominator = n * 2
+    c, k = _col(cents), _col(n)
+    numerator = F.abs(c) * 2 + k
+    denominator = k * 2
     exact_multiple = (numerator - F.pmod(numerator, denominator)).cast("decimal(38,0)")
     quotient = (exact_multiple / denominator.cast("decimal(38,0)")).cast("bigint")
-    return F.when(n > 0, (F.signum(cents) * quotient) / 100).cast("double")
+    return F.when(k > 0, (F.signum(c) * quotient) / 100).cast("double")
+
+
+def money_avg(c: str | Column = "amount") -> Column:
+    """Exact mean of amounts at two decimals, rounded half up to 2, as double."""
+    return half_up_mean(F.sum((money(c) * 100).cast("bigint")), F.count(_col(c)))
 
 
 def nulls_last(*cols: str | Column) -> list[Column]:

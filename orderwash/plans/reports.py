@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, LongType, StringType, StructField, StructType
 
-from orderwash.functions.columns import money_avg, money_sum, strict_date
+from orderwash.functions.columns import half_up_mean, money, money_sum, strict_date
 from orderwash.operators.joins import enrich
 from orderwash.operators.ranking import top_k, top_per_group
 
@@ -89,12 +89,19 @@ def signup_year(c: str = "signup_date"):
 
 
 def aov_by_signup_year(clean: DataFrame, latest: DataFrame, strategy: str = "auto") -> DataFrame:
-    """Mean order value by the year of the customer's current signup day (each order weighs once)."""
-    joined = enrich(clean.select("customer_id", "amount"), latest.select("customer_id", "signup_date"),
-                    "customer_id", strategy)
+    """Mean order value by the year of the customer's current signup day (each order weighs once).
+
+    Orders are first reduced to whole-cent sums and counts per customer, so
+    the join to customers sees one row per customer and a customer with a
+    large share of orders cannot skew it.  The mean is then exact.
+    """
+    per_customer = clean.groupBy("customer_id").agg(
+        F.sum((money("amount") * 100).cast("bigint")).alias("cents"), F.count(F.lit(1)).alias("n"))
+    joined = enrich(per_customer, latest.select("customer_id", "signup_date"), "customer_id", strategy)
     return (
         joined.groupBy(signup_year().alias("signup_year"))
-        .agg(money_avg("amount").alias("avg_order_value"))
+        .agg(F.sum("cents").alias("cents"), F.sum("n").alias("n"))
+        .select("signup_year", half_up_mean("cents", "n").alias("avg_order_value"))
         .orderBy(F.asc_nulls_first("signup_year"))
     )
 
@@ -161,13 +168,19 @@ def monthly_revenue_by_category(clean: DataFrame, products: DataFrame, strategy:
 
 
 def cohort_revenue(clean: DataFrame, latest: DataFrame, strategy: str = "auto") -> DataFrame:
-    """Buying customers, orders and revenue per (signup year, order year)."""
-    joined = enrich(clean.select("customer_id", "ts", "amount"), latest.select("customer_id", "signup_date"),
-                    "customer_id", strategy)
-    return joined.groupBy(signup_year().alias("signup_year"), F.year("ts").alias("order_year")).agg(
-        F.count_distinct("customer_id").alias("customers"),
-        F.count(F.lit(1)).alias("orders"),
-        money_sum("amount").alias("revenue"),
+    """Buying customers, orders and revenue per (signup year, order year).
+
+    Orders are aggregated per (customer, order year) before the join, so the
+    join sees one row per customer and year, and each of those rows is one
+    distinct buying customer of its cohort cell.
+    """
+    per_customer_year = clean.groupBy("customer_id", F.year("ts").alias("order_year")).agg(
+        F.count(F.lit(1)).alias("orders"), money_sum("amount").alias("revenue"))
+    joined = enrich(per_customer_year, latest.select("customer_id", "signup_date"), "customer_id", strategy)
+    return joined.groupBy(signup_year().alias("signup_year"), "order_year").agg(
+        F.count(F.lit(1)).alias("customers"),
+        F.sum("orders").cast("bigint").alias("orders"),
+        F.sum("revenue").cast("decimal(18,2)").alias("revenue"),
     )
 
 
