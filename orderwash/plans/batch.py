@@ -22,7 +22,7 @@ from orderwash.plans.cleaning import (
     stage_orders,
     staged_split,
 )
-from orderwash.sources.csv_io import read_csv, write_csv
+from orderwash.sources.csv_io import read_csv, write_csv, write_quarantine
 from orderwash.sources.tables import CLEAN_ORDERS_SCHEMA
 
 REPORT_YEAR = 2025
@@ -49,7 +49,7 @@ def clean_and_report(spark: SparkSession, orders: DataFrame, versions: DataFrame
     latest = _write_table(latest_customers(versions), f"{out}/latest_customers")
     staged = _write_table(stage_orders(orders, latest), f"{out}/staged_orders", partition_by="outcome")
     clean = staged_split(staged, CLEAN)
-    write_csv(staged_split(staged, ORPHAN), f"{out}/orphan_orders")
+    write_quarantine(staged_split(staged, ORPHAN), f"{out}/orphan_orders")
     orphans = read_csv(spark, f"{out}/orphan_orders", CLEAN_ORDERS_SCHEMA)
 
     ledger = quality_ledger(orders, staged, versions, latest, products)

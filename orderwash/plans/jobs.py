@@ -107,7 +107,7 @@ def orphan_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Orders removed by the orphan rule, also written to the quarantine folder as headed CSV."""
     inputs = Inputs(spark, folder)
     orphans = cleaning.orphan_orders(inputs.orders, inputs.latest)
-    csv_io.write_csv(orphans, work_path(spark, "orphan_orders"))
+    csv_io.write_quarantine(orphans, work_path(spark, "orphan_orders"))
     return orphans
 
 
@@ -382,7 +382,7 @@ def quarantine_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     """The orphan quarantine written as headed CSV and read back for replay."""
     inputs = Inputs(spark, folder)
     path = work_path(spark, "orphan_quarantine")
-    csv_io.write_csv(cleaning.orphan_orders(inputs.orders, inputs.latest), path)
+    csv_io.write_quarantine(cleaning.orphan_orders(inputs.orders, inputs.latest), path)
     return csv_io.read_csv(spark, path, tables.CLEAN_ORDERS_SCHEMA)
 
 

@@ -16,6 +16,7 @@ from pyspark.sql.types import DecimalType, LongType, StringType, StructField, St
 from orderwash.functions.columns import half_up_mean, money, money_sum, strict_date
 from orderwash.operators.joins import enrich
 from orderwash.operators.ranking import top_k, top_per_group
+from orderwash.operators.sql import run_sql
 
 
 REVENUE_BY_COUNTRY_SCHEMA = StructType([
@@ -47,8 +48,7 @@ ORDER BY revenue DESC, country ASC NULLS LAST
 
 def revenue_by_country_sql(spark: SparkSession, clean: DataFrame, view: str = "clean_orders") -> DataFrame:
     """The same report answered by SQL text; revenue is returned as a double."""
-    clean.createOrReplaceTempView(view)
-    return spark.sql(REVENUE_BY_COUNTRY_SPARK_SQL.format(view=view))
+    return run_sql(spark, REVENUE_BY_COUNTRY_SPARK_SQL.format(view=view), **{view: clean})
 
 
 def api_sql_parity(api: DataFrame, sql: DataFrame) -> DataFrame:

@@ -75,3 +75,12 @@ def _text_schema(schema: StructType) -> StructType:
         StructField(f.name, StringType() if isinstance(f.dataType, TimestampType) else f.dataType, True)
         for f in schema.fields
     ])
+
+
+def write_quarantine(df: DataFrame, path: str, time_format: str = TIMESTAMP_FORMAT) -> None:
+    """Save set-aside rows as headed CSV in parallel, replacing earlier output.
+
+    Times are written in the input pattern, so the files can be read back
+    with ``read_csv`` and replayed through cleaning.
+    """
+    write_csv(df, path, single_file=False, time_format=time_format)
