@@ -108,3 +108,52 @@ def daily_revenue_on_time(staged: DataFrame, grace_days: int = 7) -> DataFrame:
 def orders_with_parsed_time(orders: DataFrame) -> DataFrame:
     """Raw rows with their strictly parsed time beside the text (for audits)."""
     return orders.withColumn("ts_parsed", strict_timestamp("ts"))
+
+
+# Arrival delay buckets (loaded_at minus order time), upper bounds in days; the last is open.
+DELAY_BUCKETS = (("under_1_day", 1), ("1_to_7_days", 7), ("7_to_31_days", 31), ("over_31_days", None))
+
+
+def _delay_bucket(delay_seconds):
+    expr = None
+    for label, days in DELAY_BUCKETS:
+        if days is None:
+            return expr.otherwise(F.lit(label))
+        cond = delay_seconds < F.lit(days * 86_400)
+        expr = F.when(cond, F.lit(label)) if expr is None else expr.when(cond, F.lit(label))
+    return expr
+
+
+def late_orders_by_delay(staged: DataFrame) -> DataFrame:
+    """Clean orders and revenue per order month and arrival-delay bucket.
+
+    The delay is the surviving copy's load time minus its order time; an
+    order loaded before its stated time counts as under one day.  Shows how
+    far back monthly figures keep changing as late rows arrive.
+    """
+    clean = staged.filter(F.col("outcome") == CLEAN)
+    delay = F.col("loaded_at").cast("long") - F.col("ts_parsed").cast("long")
+    return clean.groupBy(
+        F.year("ts_parsed").alias("year"), F.month("ts_parsed").alias("month"),
+        _delay_bucket(delay).alias("delay_bucket"),
+    ).agg(F.count(F.lit(1)).alias("orders"), money_sum("amount").alias("revenue"))
+
+
+def customer_country_changes(versions: DataFrame, latest: DataFrame, clean: DataFrame) -> DataFrame:
+    """Customers whose versions disagree on country, the country kept, and their clean orders.
+
+    Versions are reduced per (customer, country) and orders per customer
+    before anything is joined.
+    """
+    per_country = versions.filter(F.col("customer_id").isNotNull()).groupBy("customer_id", "country").agg(
+        F.count(F.lit(1)).alias("n"))
+    changed = per_country.groupBy("customer_id").agg(
+        F.sum("n").cast("bigint").alias("versions"), F.count(F.lit(1)).alias("countries")
+    ).filter(F.col("countries") > 1)
+    kept = latest.select("customer_id", F.col("country").alias("kept_country"))
+    orders = clean.groupBy("customer_id").agg(F.count(F.lit(1)).alias("orders"))
+    return (
+        changed.join(kept, "customer_id", "left").join(orders, "customer_id", "left")
+        .select("customer_id", "versions", "countries", "kept_country",
+                F.coalesce(F.col("orders"), F.lit(0)).cast("bigint").alias("orders"))
+    )

@@ -150,6 +150,17 @@ def daily_revenue_on_time(spark: SparkSession, folder: str) -> DataFrame:
     return audits.daily_revenue_on_time(Inputs(spark, folder).staged)
 
 
+def late_orders_by_delay(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean orders and revenue per order month and arrival-delay bucket."""
+    return audits.late_orders_by_delay(Inputs(spark, folder).staged)
+
+
+def customer_country_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers whose versions disagree on country, with the kept country and clean-order count."""
+    inputs = Inputs(spark, folder)
+    return audits.customer_country_changes(inputs.versions, inputs.latest, inputs.clean)
+
+
 # Reports -------------------------------------------------------------------------
 
 def revenue_by_country(spark: SparkSession, folder: str) -> DataFrame:

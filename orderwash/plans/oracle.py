@@ -165,6 +165,26 @@ SELECT order_date,
 FROM c GROUP BY order_date
 """)
 
+LATE_ORDERS_BY_DELAY_SQL = with_cleaning(f"""
+WITH c AS (
+  SELECT ts_parsed, amount,
+    epoch(loaded_at) - epoch(CAST(ts_parsed AS TIMESTAMP) AT TIME ZONE 'UTC') AS delay
+  FROM staged WHERE outcome = 'clean')
+SELECT CAST(year(ts_parsed) AS INTEGER) AS year, CAST(month(ts_parsed) AS INTEGER) AS month,
+  CASE WHEN delay < 86400 THEN 'under_1_day' WHEN delay < 7 * 86400 THEN '1_to_7_days'
+       WHEN delay < 31 * 86400 THEN '7_to_31_days' ELSE 'over_31_days' END AS delay_bucket,
+  COUNT(*) AS orders, {MONEY} AS revenue
+FROM c GROUP BY 1, 2, 3""")
+
+CUSTOMER_COUNTRY_CHANGES_SQL = with_cleaning("""
+WITH changed AS (
+  SELECT customer_id, COUNT(*) AS versions, COUNT(DISTINCT country) AS countries
+  FROM customer_versions WHERE customer_id IS NOT NULL
+  GROUP BY customer_id HAVING COUNT(DISTINCT country) > 1)
+SELECT ch.customer_id, ch.versions, ch.countries, l.country AS kept_country,
+  (SELECT COUNT(*) FROM clean_orders c WHERE c.customer_id = ch.customer_id) AS orders
+FROM changed ch LEFT JOIN latest_customers l ON l.customer_id = ch.customer_id""")
+
 REVENUE_BY_COUNTRY_SQL = with_cleaning(f"""
 SELECT country, {MONEY} AS revenue, COUNT(*) AS orders
 FROM clean_orders GROUP BY country ORDER BY revenue DESC, country ASC NULLS LAST""")
@@ -363,6 +383,8 @@ ORACLE_SQL = {
     "customer_version_audit": CUSTOMER_VERSION_AUDIT_SQL,
     "quality_ledger_by_load_day": QUALITY_LEDGER_BY_LOAD_DAY_SQL,
     "daily_revenue_on_time": DAILY_REVENUE_ON_TIME_SQL,
+    "late_orders_by_delay": LATE_ORDERS_BY_DELAY_SQL,
+    "customer_country_changes": CUSTOMER_COUNTRY_CHANGES_SQL,
     "revenue_by_country": REVENUE_BY_COUNTRY_SQL,
     "revenue_by_country_sql": REVENUE_BY_COUNTRY_AS_DOUBLE_SQL,
     "top_customers": TOP_CUSTOMERS_SQL,
