@@ -16,7 +16,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderwash.plans.bands import multiset_difference, size_band_counts
+from orderwash.plans.bands import size_band_counts
 from orderwash.plans.reports import count_by_month, revenue_by, revenue_by_customer_country
 from orderwash.session import conf_scope, shared_dir
 
@@ -27,6 +27,35 @@ def materialise(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def agree(left: DataFrame, right: DataFrame, keys: list[str], tolerance: float = 1e-9) -> bool:
+    """True when two keyed results have the same keys and values.
+
+    Keys match null-safely; doubles may differ by ``tolerance`` relative to
+    their size (sums of doubles depend on the order of addition), other
+    values must be equal.  Both sides are small aggregates.
+    """
+    if not keys:
+        raise ValueError("agree needs at least one key column")
+    values = [c for c in left.columns if c not in keys]
+    doubles = {c for c, t in left.dtypes if t in ("double", "float")}
+    a = left.select(*keys, *[F.col(c).alias(f"_l_{c}") for c in values], F.lit(True).alias("_l"))
+    b = right.select(*keys, *[F.col(c).alias(f"_r_{c}") for c in values], F.lit(True).alias("_r"))
+    cond = None
+    for k in keys:
+        eq = a[k].eqNullSafe(b[k])
+        cond = eq if cond is None else cond & eq
+    joined = a.join(b, cond, "full_outer")
+    mismatch = F.col("_l").isNull() | F.col("_r").isNull()
+    for c in values:
+        lv, rv = F.col(f"_l_{c}"), F.col(f"_r_{c}")
+        if c in doubles:
+            scale = F.greatest(F.abs(lv), F.abs(rv), F.lit(1.0))
+            mismatch = mismatch | (F.abs(lv - rv) > F.lit(tolerance) * scale)
+        else:
+            mismatch = mismatch | ~lv.eqNullSafe(rv)
+    return joined.filter(mismatch).isEmpty()
+
+
 def default_shuffle_width(spark: SparkSession) -> int:
     """Twice the cores available to the application."""
     return 2 * spark.sparkContext.defaultParallelism
@@ -63,10 +92,7 @@ def skewed_revenue(clean: DataFrame, partitions: int | None = None) -> DataFrame
     for aqe in ("false", "true"):
         with conf_scope(spark, {"spark.sql.adaptive.enabled": aqe, "spark.sql.shuffle.partitions": width}):
             results[aqe] = materialise(revenue_by(clean, "country"))
-    # Double sums may differ in the last bits between plans, so compare at cents.
-    rounded = {k: v.select("country", F.round("revenue", 2).alias("revenue")) for k, v in results.items()}
-    diff = multiset_difference(rounded["false"], rounded["true"], "aqe_off", "aqe_on")
-    if not diff.isEmpty():
+    if not agree(results["false"], results["true"], ["country"]):
         raise RuntimeError("revenue per country differs with adaptive execution on and off")
     return results["true"].select("country", "revenue")
 
@@ -152,10 +178,8 @@ def tuning_comparison(spark: SparkSession, clean: DataFrame, latest: DataFrame,
         by_comparison.setdefault(comparison, []).append((variant, seconds, result))
     for comparison, variants in by_comparison.items():
         results = [r for _, _, r in variants]
-        cols = results[0].columns
-        rounded = [r.select([F.round(c, 2).alias(c) if dict(r.dtypes)[c] == "double" else F.col(c) for c in cols])
-                   for r in results]
-        same = all(rounded[0].exceptAll(x).isEmpty() and x.exceptAll(rounded[0]).isEmpty() for x in rounded[1:])
+        keys = [c for c, t in results[0].dtypes if t not in ("double", "bigint")]
+        same = all(agree(results[0], other, keys) for other in results[1:])
         for variant, seconds, result in variants:
             out.append((comparison, variant, float(seconds), result.count(), same))
     return spark.createDataFrame(

@@ -100,3 +100,11 @@ def test_shared_recent_orders_are_read_from_memory_then_released(spark, inputs):
     results = tuning.with_shared_recent(recent, {"c": tuning.cached_revenue_by_category,
                                                  "m": tuning.cached_orders_by_month})
     assert results["c"].count() == reports.revenue_by(recent, "category").count()
+
+
+def test_agree_tolerates_last_bit_differences_only(spark):
+    left = spark.createDataFrame([("a", 0.1 + 0.2), (None, 5.0)], "k string, v double")
+    right = spark.createDataFrame([("a", 0.3), (None, 5.0)], "k string, v double")
+    assert tuning.agree(left, right, ["k"])
+    assert not tuning.agree(left, spark.createDataFrame([("a", 0.31), (None, 5.0)], "k string, v double"), ["k"])
+    assert not tuning.agree(left, spark.createDataFrame([("a", 0.3)], "k string, v double"), ["k"])
