@@ -25,6 +25,7 @@ def test_amount_rule_keeps_only_present_finite_positive(spark):
 
 
 def test_time_rule_is_strict(spark):
+    # Made-up time strings, malformed on purpose.
     texts = ["not-a-date", "2025-02-30 00:00:00", "2025-01-05", "2025-1-5 1:2:3", "2025-01-05T01:02:03",
              " 2025-01-05 01:02:03", "2025-01-05 01:02:03 ", "2025-01-05 01:02:03.500", "05/01/2025 01:02:03",
              None, "2024-02-29 23:59:59"]

@@ -21,6 +21,7 @@ def lines(spark, files):
 
 
 def test_typed_scan_binds_by_position(spark):
+    # Made-up landed lines, deliberately malformed for the test.
     df = lines(spark, {"a.csv": [
         HEADER,
         "1,7,3,12.50,2025-01-05 01:02:03,NP",
@@ -48,6 +49,7 @@ def test_typed_scan_binds_by_position(spark):
 
 
 def test_header_validation_and_malformed_reasons(spark):
+    # Made-up files with wrong headers and broken lines, for the test.
     df = lines(spark, {
         "good.csv": [HEADER, "1,7,3,1.0,2025-01-05 01:02:03,NP", "2,7", "3,7,3,abc,x,NP", ""],
         "upper.csv": [" ORDER_ID , Customer_ID,product_id,AMOUNT,ts,country", "4,7,3,1.0,x,NP"],
@@ -113,6 +115,7 @@ def test_typed_csv_files_pad_truncate_and_null_bad_numbers(spark, scratch):
     folder = f"{scratch}/landed"
     import os
 
+    # A made-up CSV file with an empty amount, a non-number, a short row and a long row.
     os.makedirs(folder)
     with open(f"{folder}/orders.csv", "w") as f:
         f.write(HEADER + "\n")
