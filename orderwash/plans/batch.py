@@ -9,6 +9,8 @@ from the raw feed.  Outputs of earlier runs are replaced.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +28,8 @@ from orderwash.sources.csv_io import read_csv, write_csv, write_quarantine
 from orderwash.sources.tables import CLEAN_ORDERS_SCHEMA
 
 REPORT_YEAR = 2025
+# The reports are small independent jobs; this many are submitted to Spark at once.
+REPORT_WRITERS = 4
 
 
 def _write_table(df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
@@ -64,6 +68,8 @@ def clean_and_report(spark: SparkSession, orders: DataFrame, versions: DataFrame
         "monthly_revenue": reports.monthly_revenue(clean, report_year),
         "best_category_per_country": reports.best_category_per_country(clean, products),
     }
-    for name, frame in report_frames.items():
-        write_csv(frame, f"{out}/reports/{name}", single_file=True)
+    with ThreadPoolExecutor(max_workers=REPORT_WRITERS) as pool:
+        writes = [pool.submit(write_csv, frame, f"{out}/reports/{name}", True) for name, frame in report_frames.items()]
+        for write in writes:
+            write.result()
     return ledger.select([F.col(c) for c in ledger.columns])
