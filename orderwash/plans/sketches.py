@@ -7,9 +7,13 @@ country holds.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderwash.operators.joins import MAX_BROADCAST_ROWS
+
 # Relative standard deviation of the distinct-count sketch.
 DISTINCT_RSD = 0.01
 # Accuracy of the quantile sketch: rank error is about 1 / accuracy.
@@ -69,6 +73,11 @@ def heavy_hitter_customers(clean: DataFrame, share: float = 0.01) -> DataFrame:
     ids = clean.select(F.col("customer_id").cast("bigint").alias("customer_id"))
     candidates = ids.mapInPandas(_local_heavy_hitters("customer_id", share),
                                  "customer_id bigint, local_rows bigint").select("customer_id").distinct()
+    # Each partition proposes at most 1 / share ids, so the candidate count is bounded
+    # before anything runs; broadcast them only when that bound is small enough.
+    bound = math.floor(1 / share) * ids.rdd.getNumPartitions()
+    if bound <= MAX_BROADCAST_ROWS:
+        candidates = F.broadcast(candidates)
     counted = ids.join(candidates, "customer_id", "left_semi").groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("n"))
     total = clean.select(F.count(F.lit(1))).scalar()
