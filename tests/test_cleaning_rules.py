@@ -41,11 +41,11 @@ def test_latest_customer_uses_parsed_day_then_tie_breaks(spark):
         (1, "A", "NP", None), (1, "B", "NP", "junk"), (1, "C", "NP", "2021-01-01"), (1, "D", "NP", "2024-01-01"),
         (2, "Zed", "US", "2022-05-05"), (2, "Amy", "US", "2022-05-05"), (2, "Amy", "US", "2022-05-05"),
         (3, "X", "IN", "2023-02-30"), (3, "Y", "IN", None),
-        (None, "N1", "GB", "2020-01-01"), (None, "N2", "GB", "2021-01-01"),
+        (None, "Nia", "GB", "2020-01-01"), (None, "Noor", "GB", "2021-01-01"),
     ])
     got = {r.customer_id: (r.name, r.signup_date) for r in cleaning.latest_customers(versions).collect()}
     assert got == {1: ("D", "2024-01-01"), 2: ("Amy", "2022-05-05"), 3: ("X", "2023-02-30"),
-                   None: ("N2", "2021-01-01")}
+                   None: ("Noor", "2021-01-01")}
 
 
 def test_dedup_survivor_is_earliest_load_then_smallest_values(spark):
@@ -140,7 +140,7 @@ def test_clean_orders_form_and_utc_time(spark):
 
 
 def test_matched_orders_never_multiplies(spark):
-    versions = customers(spark, [(1, "A", "NP", "2020-01-01"), (1, "A2", "NP", "2021-01-01")])
+    versions = customers(spark, [(1, "A", "NP", "2020-01-01"), (1, "Ann", "NP", "2021-01-01")])
     from orderwash.operators.joins import matched
 
     o = orders(spark, [order(1), order(1), order(2, customer_id=None), order(3, customer_id=7)])

@@ -11,12 +11,12 @@ from orderwash.plans import cleaning, reports
 from orderwash.streaming import feed as stream
 from tests.builders import customers, order, orders, products
 
-T0 = dt.datetime(2025, 1, 1)
+START = dt.datetime(2025, 1, 1)
 
 
 def _feed_rows():
     """Made-up arrivals: re-sends, a corrected copy, orphans, null ids and bad values, in load order."""
-    at = [T0 + dt.timedelta(hours=h) for h in range(12)]
+    at = [START + dt.timedelta(hours=h) for h in range(12)]
     return [
         [order(1, loaded_at=at[0]), order(2, customer_id=99, loaded_at=at[0]), order(None, amount=5.0, loaded_at=at[1]),
          order(3, amount=-1.0, loaded_at=at[1])],
@@ -79,7 +79,7 @@ def test_replaying_a_batch_changes_nothing(spark, scratch):
 
 
 def test_hourly_windows_drop_rows_behind_the_watermark(spark, scratch):
-    at = T0 + dt.timedelta(days=30)
+    at = START + dt.timedelta(days=30)
     batches = [
         [order(1, ts="2025-01-31 00:10:00", loaded_at=at), order(2, ts="2025-01-31 00:20:00", loaded_at=at)],
         [order(3, ts="2025-01-31 09:00:00", loaded_at=at)],
