@@ -41,6 +41,7 @@ from orderwash.plans.cleaning import (
     ORPHAN,
     SURVIVOR_ORDER,
 )
+from orderwash.session import conf_scope
 from orderwash.sources.tables import ORDER_ROWS_SCHEMA
 
 CLEAN_TABLE = "clean"
@@ -50,6 +51,10 @@ TOTALS = "country_totals"
 PROGRESS = "progress"
 CUSTOMER_IDS = "customer_ids"
 ARRIVAL = "arrival"
+# State store for the per-order state: RocksDB keeps it off the executor heap and
+# checkpoints it incrementally, which suits a state that holds every order id.
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 
 
 def read_feed(spark: SparkSession, path: str, files_per_batch: int = 1, schema: StructType = ORDER_ROWS_SCHEMA
@@ -175,11 +180,13 @@ class FeedCleaner:
 
 
 def start_feed_cleaning(feed: DataFrame, latest: DataFrame, out_dir: str, checkpoint: str,
-                        available_now: bool = True) -> StreamingQuery:
+                        available_now: bool = True, state_store: str | None = ROCKSDB_STATE_STORE) -> StreamingQuery:
     """Start cleaning ``feed`` (from ``read_feed``) into ``out_dir``; progress and state go to ``checkpoint``.
 
     The current customer ids are written once beside the outputs, so every
-    batch joins against the same fixed lookup.
+    batch joins against the same fixed lookup.  ``state_store`` names the
+    state store provider for this query (RocksDB by default; ``None`` keeps
+    the session's); a restarted query must use the provider it started with.
     """
     cleaner = FeedCleaner(out_dir)
     ids_path = cleaner.path(CUSTOMER_IDS)
@@ -192,7 +199,10 @@ def start_feed_cleaning(feed: DataFrame, latest: DataFrame, out_dir: str, checkp
     writer = (order_state(feed).writeStream.outputMode("update").foreachBatch(cleaner)
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    if state_store is None:
+        return writer.start()
+    with conf_scope(spark, {STATE_STORE_SETTING: state_store}):
+        return writer.start()
 
 
 def _read_all(spark: SparkSession, path: str, schema: str) -> DataFrame:
