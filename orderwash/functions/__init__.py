@@ -1,6 +1,7 @@
 """Column expressions shared by the operators (all JVM-side built-ins)."""
 
 from orderwash.functions.columns import (
+    half_up_mean,
     money,
     money_avg,
     money_sum,
@@ -13,6 +14,7 @@ from orderwash.functions.columns import (
 from orderwash.functions.bands import size_band_udf
 
 __all__ = [
+    "half_up_mean",
     "money",
     "money_avg",
     "money_sum",
