@@ -1,6 +1,7 @@
 """Run one job from the command line.
 
     python -m orderwash JOB FOLDER [--out PATH] [--show N]
+    python -m orderwash --list
 
 ``JOB`` is a function name from ``orderwash.plans.jobs`` (for example
 ``clean_and_report`` or ``revenue_by_country``) and ``FOLDER`` holds the
@@ -24,7 +25,17 @@ def available_jobs() -> list[str]:
 
 
 def main(argv: list[str] | None = None) -> None:
-    parser = argparse.ArgumentParser(prog="orderwash", description="Run an order-cleaning or reporting job.")
+    if argv is None:
+        import sys
+
+        argv = sys.argv[1:]
+    if argv[:1] == ["--list"]:
+        for name in available_jobs():
+            doc = (getattr(jobs, name).__doc__ or "").strip().splitlines()
+            print(f"{name:40s} {doc[0] if doc else ''}")
+        return
+    parser = argparse.ArgumentParser(prog="orderwash", description="Run an order-cleaning or reporting job "
+                                     "(--list shows them all).")
     parser.add_argument("job", choices=available_jobs())
     parser.add_argument("folder", help="folder holding the input tables as Parquet")
     parser.add_argument("--out", help="write the result here as Parquet")
