@@ -281,3 +281,17 @@ def hourly_revenue_watermarked(feed: DataFrame, lateness: str = "6 hours", windo
         money_sum("amount").alias("revenue"), F.count(F.lit(1)).alias("orders")
     ).select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
              "revenue", "orders")
+
+
+def clean_feed(spark: SparkSession, feed_path: str, customers: DataFrame, out_dir: str, checkpoint: str,
+               files_per_batch: int = 1, available_now: bool = True) -> StreamingQuery:
+    """Start cleaning the order files landing in ``feed_path`` against the customer export.
+
+    ``customers`` is the raw customer export; its current versions are the
+    fixed lookup.  Results accumulate under ``out_dir`` (read them with the
+    ``streamed_*`` functions); restart with the same ``checkpoint`` to resume.
+    """
+    from orderwash.plans.cleaning import latest_customers
+
+    feed = read_feed(spark, feed_path, files_per_batch)
+    return start_feed_cleaning(feed, latest_customers(customers), out_dir, checkpoint, available_now)
