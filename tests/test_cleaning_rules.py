@@ -155,3 +155,15 @@ def test_customer_projection_renames_country(spark):
     assert got.columns == ["customer_id", "name", "customer_country", "signup_date"]
     assert got.count() == 2
     assert got.filter(F.col("customer_country") == "US").count() == 1
+
+
+def test_cleaning_is_idempotent_on_real_tables(spark, small_folder):
+    from orderwash.plans import jobs
+
+    inputs = jobs.Inputs(spark, small_folder)
+    clean = inputs.clean
+    again_in = clean.select("order_id", "customer_id", "product_id", "amount",
+                            F.date_format("ts", "yyyy-MM-dd HH:mm:ss").alias("ts"), "country",
+                            F.lit(dt.datetime(2025, 1, 1)).alias("loaded_at"))
+    again = cleaning.clean_orders(again_in, inputs.latest)
+    assert sorted(map(tuple, again.collect()), key=str) == sorted(map(tuple, clean.collect()), key=str)
