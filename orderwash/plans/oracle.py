@@ -26,7 +26,12 @@ def _amount_ok(col: str) -> str:
     return f"COALESCE({col} IS NOT NULL AND isfinite({col}) AND {col} > 0, false)"
 
 
-MONEY = "CAST(SUM(CAST(amount AS DECIMAL(18,2))) AS DECIMAL(18,2))"
+def _cents(col: str) -> str:
+    """An amount at two decimals, half up from its shortest decimal text (Spark's cast rule)."""
+    return f"CAST(ROUND(CAST(CAST({col} AS VARCHAR) AS DECIMAL(38,10)), 2) AS DECIMAL(18,2))"
+
+
+MONEY = f"CAST(SUM({_cents('amount')}) AS DECIMAL(18,2))"
 
 # The cleaning steps as common table expressions.
 CLEANING_CTES_SQL = f"""
@@ -153,13 +158,13 @@ SELECT r.load_date, r.rows_in, r.rows_in - COALESCE(k.survivors, 0) AS duplicate
 FROM received r LEFT JOIN kept k USING (load_date)
 """)
 
-DAILY_REVENUE_ON_TIME_SQL = with_cleaning("""
+DAILY_REVENUE_ON_TIME_SQL = with_cleaning(f"""
 WITH c AS (
   SELECT CAST(ts_parsed AS DATE) AS order_date, amount,
     (loaded_at AT TIME ZONE 'UTC') < CAST(CAST(ts_parsed AS DATE) + INTERVAL 8 DAY AS TIMESTAMP) AS on_time
   FROM staged WHERE outcome = 'clean')
 SELECT order_date,
-  COALESCE(CAST(SUM(CAST(amount AS DECIMAL(18,2))) FILTER (WHERE on_time) AS DECIMAL(18,2)), 0) AS revenue,
+  COALESCE(CAST(SUM({_cents('amount')}) FILTER (WHERE on_time) AS DECIMAL(18,2)), 0) AS revenue,
   COUNT(*) FILTER (WHERE on_time) AS orders,
   COUNT(*) FILTER (WHERE NOT on_time) AS late_orders
 FROM c GROUP BY order_date
@@ -189,8 +194,8 @@ REVENUE_BY_COUNTRY_SQL = with_cleaning(f"""
 SELECT country, {MONEY} AS revenue, COUNT(*) AS orders
 FROM clean_orders GROUP BY country ORDER BY revenue DESC, country ASC NULLS LAST""")
 
-REVENUE_BY_COUNTRY_AS_DOUBLE_SQL = with_cleaning("""
-SELECT country, CAST(ROUND(SUM(CAST(amount AS DECIMAL(18,2))), 2) AS DOUBLE) AS revenue, COUNT(*) AS orders
+REVENUE_BY_COUNTRY_AS_DOUBLE_SQL = with_cleaning(f"""
+SELECT country, CAST(SUM({_cents('amount')}) AS DOUBLE) AS revenue, COUNT(*) AS orders
 FROM clean_orders GROUP BY country ORDER BY revenue DESC, country ASC NULLS LAST""")
 
 TOP_CUSTOMERS_SQL = with_cleaning(f"""
@@ -206,7 +211,7 @@ GROUP BY p.category ORDER BY revenue DESC, p.category ASC NULLS LAST""")
 AOV_BY_SIGNUP_YEAR_SQL = with_cleaning(f"""
 WITH j AS (
   SELECT CAST(year({_parsed_day('l.signup_date')}) AS INTEGER) AS signup_year,
-    CAST(round(c.amount * 100) AS BIGINT) AS cents
+    CAST({_cents('c.amount')} * 100 AS BIGINT) AS cents
   FROM clean_orders c JOIN latest_customers l ON l.customer_id = c.customer_id)
 SELECT signup_year, CAST((2 * SUM(cents) + COUNT(*)) // (2 * COUNT(*)) AS DOUBLE) / 100 AS avg_order_value
 FROM j GROUP BY signup_year ORDER BY signup_year ASC NULLS FIRST""")

@@ -146,3 +146,18 @@ def test_sketches_are_close(spark):
             assert below <= target + 0.01 and at_or_below >= target - 0.01
     heavy = clean(spark, [(1 if i < 300 else i, i, 1, 1.0, "US", T) for i in range(1000)])
     assert [r.customer_id for r in sketches.heavy_hitter_customers(heavy, 0.01).collect()] == [1]
+
+
+def test_money_half_up_agrees_with_sql(spark):
+    import duckdb
+
+    from orderwash.functions.columns import money
+    from orderwash.plans.oracle import _cents
+
+    values = [1.005, 0.125, 2.675, 98.7, 0.01, 12345678.91, 1e-5]
+    got = [r[0] for r in spark.createDataFrame([(v,) for v in values], "amount double")
+           .select(money("amount")).collect()]
+    want = [r[0] for r in duckdb.sql(
+        "SELECT " + _cents("amount") + " FROM (SELECT unnest(" + str(values) + "::DOUBLE[]) AS amount)").fetchall()]
+    assert got == want == [Decimal("1.01"), Decimal("0.13"), Decimal("2.68"), Decimal("98.70"), Decimal("0.01"),
+                           Decimal("12345678.91"), Decimal("0.00")]
