@@ -34,13 +34,17 @@ def strict_timestamp(c: str | Column, fmt: str = TIMESTAMP_FORMAT, shape: str |
     parsed = F.try_to_timestamp(s, F.lit(fmt))
     if shape is None and fmt == TIMESTAMP_FORMAT:
         shape = TIMESTAMP_SHAPE
-    return F.when(s.rlike(shape), parsed) if shape else parsed
+    # Formatting the result must give the text back, so a lenient parser policy
+    # cannot roll an impossible date (February 30) over into the next month.
+    exact = F.date_format(parsed, fmt) == s
+    return F.when(s.rlike(shape) & exact, parsed) if shape else F.when(exact, parsed)
 
 
 def strict_date(c: str | Column, fmt: str = DATE_FORMAT, shape: str = DATE_SHAPE) -> Column:
     """Parse a calendar day strictly; null when it is not exactly ``fmt``."""
     s = _col(c)
-    return F.when(s.rlike(shape), F.try_to_timestamp(s, F.lit(fmt)).cast("date"))
+    day = F.try_to_timestamp(s, F.lit(fmt)).cast("date")
+    return F.when(s.rlike(shape) & (F.date_format(day, fmt) == s), day)
 
 
 def usable_amount(c: str | Column = "amount") -> Column:

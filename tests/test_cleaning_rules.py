@@ -167,3 +167,15 @@ def test_cleaning_is_idempotent_on_real_tables(spark, small_folder):
                             F.lit(dt.datetime(2025, 1, 1)).alias("loaded_at"))
     again = cleaning.clean_orders(again_in, inputs.latest)
     assert sorted(map(tuple, again.collect()), key=str) == sorted(map(tuple, clean.collect()), key=str)
+
+
+def test_strict_parsing_holds_under_the_lenient_parser_policy(spark):
+    from orderwash.functions.columns import strict_date, strict_timestamp
+    from orderwash.session import conf_scope
+
+    df = spark.createDataFrame([("2025-02-30 00:00:00", "2025-02-30"), ("2025-02-28 10:11:12", "2025-02-28")],
+                               "ts string, day string")
+    with conf_scope(spark, {"spark.sql.legacy.timeParserPolicy": "LEGACY"}):
+        rows = df.select(strict_timestamp("ts").alias("t"), strict_date("day").alias("d")).collect()
+    assert rows[0].t is None and rows[0].d is None
+    assert rows[1].t == dt.datetime(2025, 2, 28, 10, 11, 12) and rows[1].d == dt.date(2025, 2, 28)
