@@ -104,11 +104,11 @@ def matched_orders(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def orphan_orders(spark: SparkSession, folder: str) -> DataFrame:
-    """Orders removed by the orphan rule, also written to the quarantine folder as headed CSV."""
+    """Orders removed by the orphan rule, saved to the quarantine folder as headed CSV and read back."""
     inputs = Inputs(spark, folder)
-    orphans = cleaning.orphan_orders(inputs.orders, inputs.latest)
-    csv_io.write_quarantine(orphans, work_path(spark, "orphan_orders"))
-    return orphans
+    path = work_path(spark, "orphan_orders")
+    csv_io.write_quarantine(cleaning.orphan_orders(inputs.orders, inputs.latest), path)
+    return csv_io.read_csv(spark, path, tables.CLEAN_ORDERS_SCHEMA)
 
 
 def quality_ledger(spark: SparkSession, folder: str) -> DataFrame:
