@@ -157,3 +157,26 @@ def customer_country_changes(versions: DataFrame, latest: DataFrame, clean: Data
         .select("customer_id", "versions", "countries", "kept_country",
                 F.coalesce(F.col("orders"), F.lit(0)).cast("bigint").alias("orders"))
     )
+
+
+def restated_revenue(staged: DataFrame) -> DataFrame:
+    """Per order day: revenue known when the day ended against the final figure.
+
+    ``first_reported_revenue`` counts clean orders whose surviving copy was
+    loaded before the order day ended (UTC); ``final_revenue`` counts all
+    clean orders of the day; ``restated_revenue`` is the difference that late
+    rows added afterwards, and ``late_orders`` how many orders that was.
+    """
+    clean = staged.filter(F.col("outcome") == CLEAN).select(
+        F.to_date("ts_parsed").alias("order_date"), "amount", "loaded_at")
+    in_time = F.col("loaded_at") < F.date_add(F.col("order_date"), 1).cast("timestamp")
+    zero = F.lit(0).cast("decimal(18,2)")
+    daily = clean.groupBy("order_date").agg(
+        F.coalesce(money_sum(F.when(in_time, F.col("amount"))), zero).alias("first_reported_revenue"),
+        money_sum("amount").alias("final_revenue"),
+        F.count_if(~in_time).alias("late_orders"),
+    )
+    return daily.select(
+        "order_date", "first_reported_revenue", "final_revenue",
+        (F.col("final_revenue") - F.col("first_reported_revenue")).cast("decimal(18,2)").alias("restated_revenue"),
+        "late_orders")

@@ -155,6 +155,11 @@ def late_orders_by_delay(spark: SparkSession, folder: str) -> DataFrame:
     return audits.late_orders_by_delay(Inputs(spark, folder).staged)
 
 
+def restated_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Per order day: revenue known when the day ended, the final figure, and what late rows added."""
+    return audits.restated_revenue(Inputs(spark, folder).staged)
+
+
 def customer_country_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Customers whose versions disagree on country, with the kept country and clean-order count."""
     inputs = Inputs(spark, folder)

@@ -181,6 +181,19 @@ SELECT CAST(year(ts_parsed) AS INTEGER) AS year, CAST(month(ts_parsed) AS INTEGE
   COUNT(*) AS orders, {MONEY} AS revenue
 FROM c GROUP BY 1, 2, 3""")
 
+RESTATED_REVENUE_SQL = with_cleaning(f"""
+WITH c AS (
+  SELECT CAST(ts_parsed AS DATE) AS order_date, amount,
+    (loaded_at AT TIME ZONE 'UTC') < CAST(CAST(ts_parsed AS DATE) + INTERVAL 1 DAY AS TIMESTAMP) AS in_time
+  FROM staged WHERE outcome = 'clean')
+SELECT order_date,
+  COALESCE(CAST(SUM({_cents('amount')}) FILTER (WHERE in_time) AS DECIMAL(18,2)), 0) AS first_reported_revenue,
+  CAST(SUM({_cents('amount')}) AS DECIMAL(18,2)) AS final_revenue,
+  CAST(SUM({_cents('amount')}) - COALESCE(SUM({_cents('amount')}) FILTER (WHERE in_time), 0) AS DECIMAL(18,2))
+    AS restated_revenue,
+  COUNT(*) FILTER (WHERE NOT in_time) AS late_orders
+FROM c GROUP BY order_date""")
+
 CUSTOMER_COUNTRY_CHANGES_SQL = with_cleaning("""
 WITH changed AS (
   SELECT customer_id, COUNT(*) AS versions, COUNT(DISTINCT country) AS countries
@@ -390,6 +403,7 @@ ORACLE_SQL = {
     "daily_revenue_on_time": DAILY_REVENUE_ON_TIME_SQL,
     "late_orders_by_delay": LATE_ORDERS_BY_DELAY_SQL,
     "customer_country_changes": CUSTOMER_COUNTRY_CHANGES_SQL,
+    "restated_revenue": RESTATED_REVENUE_SQL,
     "revenue_by_country": REVENUE_BY_COUNTRY_SQL,
     "revenue_by_country_sql": REVENUE_BY_COUNTRY_AS_DOUBLE_SQL,
     "top_customers": TOP_CUSTOMERS_SQL,

@@ -73,3 +73,13 @@ def test_country_changes_and_version_audit(spark):
     assert changes == [(1, 2, 2, "NP", 2)]
     audit = {r.customer_id: tuple(r)[1:] for r in audits.customer_version_audit(versions, latest).collect()}
     assert audit == {1: (2, 2, 0, "2021-01-01"), 2: (1, 1, 1, None), 3: (2, 1, 0, "2020-01-01")}
+
+
+def test_restated_revenue_splits_in_time_and_late(spark):
+    day = dt.datetime(2025, 3, 1)
+    rows = [order(1, ts=TS, amount=10.0, loaded_at=day + dt.timedelta(hours=23, minutes=59)),
+            order(2, ts=TS, amount=5.5, loaded_at=day + dt.timedelta(days=1)),
+            order(3, ts="2025-03-02 00:00:00", amount=1.0, loaded_at=day + dt.timedelta(days=9))]
+    got = {r.order_date: tuple(r)[1:] for r in audits.restated_revenue(_staged(spark, rows)).collect()}
+    assert got == {dt.date(2025, 3, 1): (Decimal("10.00"), Decimal("15.50"), Decimal("5.50"), 1),
+                   dt.date(2025, 3, 2): (Decimal("0.00"), Decimal("1.00"), Decimal("1.00"), 1)}
