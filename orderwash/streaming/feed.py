@@ -41,7 +41,7 @@ from orderwash.plans.cleaning import (
     ORPHAN,
     SURVIVOR_ORDER,
 )
-from orderwash.session import conf_scope
+from orderwash.session import conf_scope, use_utc
 from orderwash.sources.tables import ORDER_ROWS_SCHEMA
 
 CLEAN_TABLE = "clean"
@@ -61,17 +61,21 @@ def read_feed(spark: SparkSession, path: str, files_per_batch: int = 1, schema:
               ) -> DataFrame:
     """The order feed folder as a stream, oldest files first, with each row's arrival mark.
 
+    Pins the session time zone to UTC: order times are wall-clock strings read as UTC.
+
     Files must land in arrival order: the file source orders them by
     modification time, and the mark is that time followed by the file path.
     """
+    use_utc(spark)
     stream = (
         spark.readStream.schema(schema)
         .option("maxFilesPerTrigger", files_per_batch)
         .option("latestFirst", "false")
         .parquet(path)
     )
-    mark = F.concat(F.date_format("_metadata.file_modification_time", "yyyy-MM-dd HH:mm:ss.SSSSSS"),
-                    F.lit("|"), F.col("_metadata.file_path"))
+    # Epoch microseconds, zero padded, so marks compare as text whatever the session time zone.
+    mark = F.format_string("%020d|%s", F.unix_micros(F.col("_metadata.file_modification_time")),
+                           F.col("_metadata.file_path"))
     return stream.select(*schema.fieldNames(), mark.alias(ARRIVAL))
 
 
@@ -191,6 +195,7 @@ def start_feed_cleaning(feed: DataFrame, latest: DataFrame, out_dir: str, checkp
     cleaner = FeedCleaner(out_dir)
     ids_path = cleaner.path(CUSTOMER_IDS)
     spark = latest.sparkSession
+    use_utc(spark)
     try:
         spark.read.parquet(ids_path).schema
     except AnalysisException:
