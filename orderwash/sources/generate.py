@@ -121,18 +121,31 @@ def generate_customers(spark: SparkSession, n: int = 10_000, seed: int = 42,
     return first.unionByName(second)
 
 
+def _wall_clock_text(offset: Column) -> Column:
+    """``yyyy-MM-dd HH:mm:ss`` for ``offset`` seconds after the start of the order span.
+
+    Built from day and second arithmetic, so the text does not depend on the
+    session time zone.
+    """
+    day = F.date_add(F.lit(ORDER_START.date().isoformat()).cast("date"), (offset / 86_400).cast("int"))
+    second = F.pmod(offset, F.lit(86_400))
+    clock = F.format_string("%02d:%02d:%02d", (second / 3600).cast("int"), (F.pmod(second, F.lit(3600)) / 60)
+                            .cast("int"), F.pmod(second, F.lit(60)).cast("int"))
+    return F.concat(F.date_format(day, "yyyy-MM-dd"), F.lit(" "), clock)
+
+
 def generate_orders(spark: SparkSession, n: int = 1_000_000, customers: int = 10_000, products: int = 500,
                     seed: int = 42, partitions: int | None = None) -> DataFrame:
     """Clean orders 1..n: uniform customer, product and time, exponential amount, skewed country."""
     seconds = int((ORDER_END - ORDER_START).total_seconds())
     exponential = -MEAN_AMOUNT_ABOVE_ONE * F.log(1 - uniform(seed, "amount"))
-    ts = F.timestamp_seconds(F.lit(int(ORDER_START.timestamp())) + uniform_int(seed, "ts", 0, seconds))
+    ts = _wall_clock_text(uniform_int(seed, "ts", 0, seconds))
     return _ids(spark, n, partitions).select(
         F.col("id").alias("order_id"),
         uniform_int(seed, "customer_id", 1, customers).alias("customer_id"),
         uniform_int(seed, "product_id", 1, products).alias("product_id"),
         F.round(1 + exponential, 2).alias("amount"),
-        F.date_format(ts, "yyyy-MM-dd HH:mm:ss").alias("ts"),
+        ts.alias("ts"),
         weighted(COUNTRIES, COUNTRY_WEIGHTS, uniform(seed, "order_country")).alias("country"),
     )
 

@@ -65,3 +65,13 @@ def test_orders_and_defect_rates(spark):
         assert abs(value - generate.DEFECT_RATES[name]) <= 0.1 * generate.DEFECT_RATES[name], name
     conflicting = dirty.groupBy("order_id").agg(F.count_distinct(F.to_json(F.struct("*"))).alias("v"))
     assert conflicting.filter("v > 1").count() == 0
+
+
+def test_generated_rows_ignore_the_session_time_zone(spark):
+    from orderwash.session import conf_scope
+
+    utc = _rows(generate.generate_orders(spark, 2000, seed=5))
+    with conf_scope(spark, {"spark.sql.session.timeZone": "America/Los_Angeles"}):
+        other = _rows(generate.generate_orders(spark, 2000, seed=5))
+    assert utc == other
+    assert all(len(r[4]) == 19 for r in utc)
