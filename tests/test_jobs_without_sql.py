@@ -88,3 +88,16 @@ def test_tuning_comparison_pairs_agree(spark, small_folder):
     rows = jobs.tuning_comparison(spark, small_folder).collect()
     assert {r.comparison for r in rows} == {"join", "shuffle_width", "adaptive", "cache", "bands"}
     assert all(r.same_result for r in rows) and all(r.seconds > 0 for r in rows)
+
+
+def test_key_profile_with_two_key_columns(spark):
+    df = spark.createDataFrame([("NP", "a"), ("NP", "a"), ("NP", "b"), (None, "a")], "country string, band string")
+    row = key_skew_profile(df, ["country", "band"]).first()
+    assert (row.groups, row.max_rows) == (3, 2)
+    assert row.max_key == '{"country":"NP","band":"a"}'
+
+
+def test_partition_profile_of_empty_input(spark):
+    empty = spark.createDataFrame([], "country string")
+    row = partition_skew_profile(spark, empty, ["country"], 4).first()
+    assert (row.partitions, row.empty_partitions, row.max_rows, row.median_rows) == (4, 4, 0, 0.0)
