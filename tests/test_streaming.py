@@ -95,3 +95,19 @@ def test_hourly_windows_drop_rows_behind_the_watermark(spark, scratch):
     assert got[0] == 2
     assert sum(r.orders for r in spark.read.parquet(f"{scratch}/out").filter(F.hour("window_start") == 0)
                .collect()) == 2
+
+
+def test_continuous_query_stopped_and_resumed(spark, scratch):
+    batches = _feed_rows()
+    versions = customers(spark, [(1, "A", "US", "2020-01-01")])
+    landing, out, checkpoint = f"{scratch}/landing", f"{scratch}/out", f"{scratch}/checkpoint"
+    _land(spark, landing, batches[:2])
+    query = stream.clean_feed(spark, f"{landing}/*", versions, out, checkpoint, available_now=False)
+    query.processAllAvailable()
+    query.stop()
+    for i, rows in enumerate(batches[2:], start=2):
+        orders(spark, rows).coalesce(1).write.mode("overwrite").parquet(f"{landing}/part-{i:04d}")
+    stream.clean_feed(spark, f"{landing}/*", versions, out, checkpoint).awaitTermination()
+    latest = cleaning.latest_customers(versions)
+    everything = orders(spark, [r for rows in batches for r in rows])
+    assert _rows(stream.streamed_clean_orders(spark, out)) == _rows(cleaning.clean_orders(everything, latest))
