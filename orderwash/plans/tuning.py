@@ -88,10 +88,13 @@ def skewed_revenue(clean: DataFrame, partitions: int | None = None) -> DataFrame
     """
     spark = clean.sparkSession
     width = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Clean once and keep only the two columns the comparison reads, so both runs
+    # differ only in how the skewed aggregation is executed.
+    measured = materialise(clean.select("country", "amount"))
     results = {}
     for aqe in ("false", "true"):
         with conf_scope(spark, {"spark.sql.adaptive.enabled": aqe, "spark.sql.shuffle.partitions": width}):
-            results[aqe] = materialise(revenue_by(clean, "country"))
+            results[aqe] = materialise(revenue_by(measured, "country"))
     if not agree(results["false"], results["true"], ["country"]):
         raise RuntimeError("revenue per country differs with adaptive execution on and off")
     return results["true"].select("country", "revenue")
