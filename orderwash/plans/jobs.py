@@ -356,9 +356,7 @@ def partition_skew_profile(spark: SparkSession, folder: str) -> DataFrame:
 def tuning_comparison(spark: SparkSession, folder: str) -> DataFrame:
     """Time the five before-and-after comparisons and check each pair agrees."""
     inputs = Inputs(spark, folder)
-    clean, latest = inputs.clean, inputs.latest
-    recent = reports.recent_orders_with_category(clean, inputs.products)
-    return tuning.tuning_comparison(spark, clean, latest, recent)
+    return tuning.tuning_comparison(spark, inputs.clean, inputs.latest, inputs.products)
 
 
 # Sources and sinks ----------------------------------------------------------------

@@ -141,14 +141,21 @@ def _run(df: DataFrame) -> None:
     df.write.format("noop").mode("overwrite").save()
 
 
-def tuning_comparison(spark: SparkSession, clean: DataFrame, latest: DataFrame, recent: DataFrame,
-                      repeats: int = 2) -> DataFrame:
+def tuning_comparison(spark: SparkSession, clean: DataFrame, latest: DataFrame, products: DataFrame,
+                      repeats: int = 2, start: str = "2025-01-01 00:00:00") -> DataFrame:
     """Time five before-and-after comparisons and check each pair returns the same rows.
 
-    Each variant runs ``repeats`` times and the best time is kept, so warm-up
-    is not mistaken for a gain.  Returns one row per variant: comparison,
-    variant, seconds, result rows and whether the pair agreed.
+    Clean orders and current customers are computed once and checkpointed,
+    so each timing measures the variant, not the cleaning.  Each variant runs
+    ``repeats`` times and the best time is kept, so warm-up is not mistaken
+    for a gain.  Returns one row per variant: comparison, variant, seconds,
+    result rows and whether the pair agreed.
     """
+    from orderwash.plans.reports import recent_orders_with_category
+
+    clean = materialise(clean)
+    latest = materialise(latest)
+    recent = recent_orders_with_category(clean, products, start)
     rows = []
 
     def measure(comparison, variant, build, settings):
