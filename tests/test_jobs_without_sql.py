@@ -82,6 +82,12 @@ def test_generated_dataset_round_trips(spark, small_folder):
     assert set(written) == {"products", "customers", "orders"}
     assert written["products"].rows == jobs.generate_products(spark, small_folder).count()
     assert written["orders"].rows == jobs.dirty_orders(spark, small_folder).count()
+    from orderwash.sources import csv_io
+
+    for name, job in (("products", jobs.generate_products), ("customers", jobs.generate_customers)):
+        expected = job(spark, small_folder)
+        back = csv_io.read_csv(spark, written[name].path, expected.schema)
+        assert sorted(map(tuple, back.collect())) == sorted(map(tuple, expected.collect()))
 
 
 def test_tuning_comparison_pairs_agree(spark, small_folder):
