@@ -216,3 +216,17 @@ def reconciliation(ledger: DataFrame, clean: DataFrame, orphans: DataFrame, stri
             F.raise_error(F.lit("reconciliation failed: orphans plus clean differ from the rows after the time rule")))
     return checked.select(*checked.columns, accounting.cast("boolean").alias("accounting_ok"),
                           split.cast("boolean").alias("split_ok"))
+
+
+def replay_quarantine(quarantine: DataFrame, latest: DataFrame,
+                      strategy: str = "auto") -> tuple[DataFrame, DataFrame]:
+    """Split saved orphans into (recovered, still_orphans) against the current customers.
+
+    Quarantined orders already passed the dedup, amount and time rules, so
+    only the orphan rule is applied again; an order whose customer has since
+    appeared in the export is recovered in the clean-orders form.
+    """
+    ids = with_strategy(latest.select("customer_id"), strategy)
+    rows = quarantine.select(*CLEAN_COLUMNS)
+    return (rows.join(ids, "customer_id", "left_semi").select(*CLEAN_COLUMNS),
+            rows.join(ids, "customer_id", "left_anti").select(*CLEAN_COLUMNS))

@@ -145,3 +145,16 @@ def test_header_check_rejects_swapped_columns(spark, scratch):
         assert "header" in str(exc).lower() or "schema" in str(exc).lower()
     else:
         raise AssertionError("a swapped header must fail the checked read")
+
+
+def test_replayed_quarantine_recovers_customers_that_appeared(spark, scratch):
+    data = [(5, 1, 2, 3.5, "US", dt.datetime(2025, 1, 5, 1, 2, 3)),
+            (6, 2, 2, 4.0, "NP", dt.datetime(2025, 1, 6, 1, 2, 3)),
+            (None, 3, 2, 4.0, "NP", dt.datetime(2025, 1, 7, 1, 2, 3))]
+    path = f"{scratch}/quarantine"
+    csv_io.write_quarantine(spark.createDataFrame(data, CLEAN_ORDERS_SCHEMA), path)
+    later = cleaning.latest_customers(customers(spark, [(5, "A", "US", "2020-01-01")]))
+    recovered, still = cleaning.replay_quarantine(csv_io.read_csv(spark, path, CLEAN_ORDERS_SCHEMA), later)
+    assert [r.order_id for r in recovered.collect()] == [1]
+    assert sorted(r.order_id for r in still.collect()) == [2, 3]
+    assert recovered.columns == list(CLEAN_ORDERS_SCHEMA.fieldNames())
