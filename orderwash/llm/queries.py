@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from orderwash.llm import decontamination, exact_dedup, mixing, quality, sharding, simhash
+from orderwash.llm import decontamination, exact_dedup, language, mixing, personal_data, quality, sharding, simhash
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -41,3 +42,19 @@ def accepted_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that are neither junk nor toxic by their text and their site, with the scores that decide."""
     scores = quality.score_documents(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
     return scores.where("accepted")
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of each document, learned from three quarters of them by a hash of the id; the rest are held out."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    found = language.identify_languages(_table(spark, folder, "documents"), learn_from=~held_out)
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in each document: counts by kind, a digest of the settled spans, and all spans."""
+    found = personal_data.find_personal_data(_table(spark, folder, "documents"))
+    counts = [F.size(F.filter("base", lambda s, i=i: s["kind"] == i)).cast("long").alias(f"n_{kind}")
+              for i, kind in enumerate(personal_data.KINDS)]
+    return found.select("doc_id", *counts, F.sha2(personal_data.as_text(F.col("base")), 256).alias("base_sha256"),
+                        personal_data.as_text(F.col("spans")).alias("spans"))
