@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 WIDTH, RUN = 1024, 3
 #: Most texts that each language's vector is made of.
-TRAIN_TEXTS = 2000
+TRAIN_TEXTS = 1000
 #: Characters of a text that are counted at once.
 PART = 1_000_000
 _NOT_LETTERS = re.compile(r"[\W\d_]+")

@@ -40,10 +40,10 @@ def _family(text: str) -> tuple[int, int]:
     return (int(runs.min().view(np.int64)), int((~runs).min().view(np.int64))) if len(runs) else (0, 0)
 
 
-def learn(docs: DataFrame, bad: Column, train_rows: int = TRAIN_ROWS) -> tuple[dict[str, float], float]:
+def learn(docs: DataFrame, labels: DataFrame, train_rows: int = TRAIN_ROWS) -> tuple[dict[str, float], float]:
     """Log odds of being bad that each telling feature adds, and those that a document starts with.
 
-    ``docs`` has ``id``, ``text`` and what ``bad`` needs.  Learns from at most ``train_rows``
+    ``docs`` has ``id`` and ``text``, ``labels`` has ``id`` and ``bad``.  Learns from at most ``train_rows``
     documents, drawn by a hash of the id, and counts near copies once, so that
     a text that was copied a thousand times doesn't make its words telling.
     """
@@ -61,9 +61,10 @@ def learn(docs: DataFrame, bad: Column, train_rows: int = TRAIN_ROWS) -> tuple[d
             names = list(seen[True] | seen[False])
             yield pd.DataFrame({"feature": names, "bad": [seen[True][x] for x in names], "good": [seen[False][x] for x in names]})
 
-    sample = (docs.select("id", F.coalesce("text", F.lit("")).alias("text"), bad.alias("bad")).where("bad is not null")
-              .orderBy(F.xxhash64("id"), "id").limit(train_rows))
-    sample = (sample.repartition("id").mapInPandas(families, "id long, text string, bad boolean, a long, b long")
+    known = labels.where("bad is not null").join(docs.select("id"), "id", "left_semi")
+    chosen = F.broadcast(known.orderBy(F.xxhash64("id"), "id").limit(train_rows))
+    sample = docs.join(chosen, "id").select("id", F.coalesce("text", F.lit("")).alias("text"), "bad")
+    sample = (sample.mapInPandas(families, "id long, text string, bad boolean, a long, b long")
               .dropDuplicates(["a"]).dropDuplicates(["b"]))
     counts = saved(sample.mapInPandas(count, "feature string, bad long, good long")
                    .groupBy("feature").agg(F.sum("bad").alias("bad"), F.sum("good").alias("good")))
@@ -95,7 +96,7 @@ def _shrunk(parent: Column, strength: float) -> Column:
     return parent if math.isinf(strength) else (F.col("p") + F.lit(strength) * parent) / (F.col("n") + F.lit(strength))
 
 
-def score_documents(docs: DataFrame, labels: DataFrame, host: str = "source", path: str = "lang", threshold: float = 0.5,
+def score_documents(docs: DataFrame, labels: DataFrame, host: str = "source", path: str = "lang", threshold: float = 0.75,
                     train_rows: int = TRAIN_ROWS, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """How likely each document is bad, from its text, its host and its path on the host.
 
@@ -112,7 +113,7 @@ def score_documents(docs: DataFrame, labels: DataFrame, host: str = "source", pa
                        F.coalesce(F.col(host).cast("string"), F.lit("")).alias("host"), F.coalesce(F.col(path).cast("string"), F.lit("")).alias("path"))
     marks = labels.groupBy(F.col(id_col).cast("long").alias("id")).agg(
         F.max((F.col("quality") == 0) | F.coalesce(F.col("toxic") == 1, F.lit(False))).alias("bad"))
-    odds, start = learn(rows.join(marks, "id"), F.col("bad"), train_rows)
+    odds, start = learn(rows.select("id", "text"), marks, train_rows)
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
