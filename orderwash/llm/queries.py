@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderwash.llm import decontamination, exact_dedup, language, mixing, personal_data, quality, sharding, simhash
+from orderwash.llm import decontamination, exact_dedup, language, mixing, personal_data, quality, sharding, simhash, suffix_dedup
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -58,3 +58,11 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
               for i, kind in enumerate(personal_data.KINDS)]
     return found.select("doc_id", *counts, F.sha2(personal_data.as_text(F.col("base")), 256).alias("base_sha256"),
                         personal_data.as_text(F.col("spans")).alias("spans"))
+
+
+def texts_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents without the bytes of 50-byte strings that an earlier document holds, as counts and a digest."""
+    clean = suffix_dedup.remove_repeats(_table(spark, folder, "documents"), length=50)
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, span: n + span["end"] - span["start"])
+    return clean.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
+                        F.sha2("kept", 256).alias("kept_sha256"))
