@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderwash.llm import decontamination, exact_dedup, language, mixing, personal_data, quality, sharding, simhash, suffix_dedup
+from orderwash.llm import (decontamination, exact_dedup, language, mixing, passages, personal_data, quality, sharding, simhash,
+                           suffix_dedup)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -66,3 +67,8 @@ def texts_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, span: n + span["end"] - span["start"])
     return clean.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
                         F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of 50 words or more that an earlier document holds nearly word for word."""
+    return passages.repeated_passages(_table(spark, folder, "documents"))

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderwash.llm.frames import saved
-from orderwash.llm.words import mixed
+from orderwash.llm.words import lowest, mixed
 from orderwash.session import conf_scope
 
 #: Bytes of the short string by which longer ones find each other.
@@ -24,7 +24,7 @@ ANCHOR = 16
 #: Bytes that are hashed at once, and bytes of text that one group of strings is made for.
 CHUNK, GROUP = 1 << 20, 1 << 20
 #: Passes over the documents, each with its share of the strings, so that the disk holds one share at a time.
-PASSES = 4
+PASSES = 3
 _BASE = 0x9E3779B97F4A7C15
 _OF_BYTE = np.random.default_rng(50).integers(1, 2**63, 256, dtype=np.uint64)
 
@@ -54,23 +54,13 @@ class PrefixHashes:
         return mixed((self.sums[starts + length] - self.sums[starts]) * self._down[starts])
 
 
-def _lowest(values: np.ndarray, width: int) -> np.ndarray:
-    """Minimum of each ``width`` values in a row."""
-    done = 1
-    while done * 2 <= width:
-        values = np.minimum(values[:-done], values[done:])
-        done *= 2
-    rest = width - done
-    return np.minimum(values[:len(values) - rest], values[rest:]) if rest else values
-
-
 def blocks(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Anchor, first start and number of starts for each run of strings with one anchor.
 
     A string's anchor is the lowest hash of the ANCHOR-byte pieces in it.  Equal strings have equal anchors.
     """
     pieces = PrefixHashes(data).of(np.arange(len(data) - ANCHOR + 1), ANCHOR)
-    anchors = _lowest(pieces, length - ANCHOR + 1)
+    anchors = lowest(pieces, length - ANCHOR + 1)
     first = np.flatnonzero(np.concatenate([[True], anchors[1:] != anchors[:-1]]))
     return anchors[first], first, np.diff(np.append(first, len(anchors)))
 
@@ -140,7 +130,7 @@ def repeated_spans(docs: DataFrame, length: int = 50, passes: int = PASSES) -> D
                             piece = chunk[a:a + n + length - 1]
                             settled = seen.setdefault(piece, i) < i
                             rows.append((g, i, at + a, at + a + len(piece), None if settled else piece))
-                    if len(rows) > 100_000:
+                    if len(rows) > 50_000:
                         yield pd.DataFrame(rows, columns=["group", "id", "start", "end", "piece"])
                         rows = []
                 yield pd.DataFrame(rows, columns=["group", "id", "start", "end", "piece"])

@@ -50,6 +50,16 @@ def run_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
     return mixed(total)
 
 
+def lowest(values: np.ndarray, width: int) -> np.ndarray:
+    """Minimum of each ``width`` values in a row, along the last axis."""
+    done = 1
+    while done * 2 <= width:
+        values = np.minimum(values[..., :-done], values[..., done:])
+        done *= 2
+    rest = width - done
+    return np.minimum(values[..., :values.shape[-1] - rest], values[..., rest:]) if rest else values
+
+
 def in_chunks(texts: list[str | None]) -> Iterator[tuple[int, list[str]]]:
     """Cut a list into parts of about CHUNK characters, each with its place; null becomes empty."""
     part, size, at = [], 0, 0
