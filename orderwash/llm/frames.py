@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from uuid import uuid4
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +24,19 @@ def saved(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+@contextmanager
+def scratch_table(df: DataFrame) -> Iterator[DataFrame]:
+    """The same rows as a Parquet table below the checkpoint folder, which is deleted when the block ends."""
+    spark = df.sparkSession
+    path = f"{shared_dir(spark)}/scratch-{uuid4().hex}"
+    try:
+        df.write.parquet(path)
+        yield spark.read.schema(df.schema).parquet(path)
+    finally:
+        table = spark._jvm.org.apache.hadoop.fs.Path(path)
+        table.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(table, True)
+
+
 def word_count(text: Column) -> Column:
     """Number of runs of characters other than ASCII white space; 0 for null."""
     parts = F.split(text, SPACE)

@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderwash.llm.frames import saved
+from orderwash.llm.frames import saved, scratch_table
 from orderwash.llm.words import in_chunks, lowest, mixed, run_hashes, word_hashes
 from orderwash.session import conf_scope
 
@@ -67,9 +67,14 @@ def common_passages(mine: np.ndarray, other: np.ndarray, shortest: int, similari
         if end - start < shortest:
             continue
         places = order[at[a + start:a + end][known[a + start:a + end]]]
-        middle = int(np.median(places))
-        places = places[abs(places - middle) <= end - start]
-        first, last = int(places.min()), int(places.max()) + 1
+        if loss == share:
+            middle = int(np.sort(places)[len(places) // 2])
+            places = places[abs(places - middle) <= end - start]
+            first, last = int(places.min()), int(places.max()) + 1
+        else:
+            shifts, times = np.unique(places - np.arange(end - start), return_counts=True)
+            first = max(0, int(shifts[times.argmax()]))
+            last = min(first + end - start, len(other))
         x, y = np.unique(mine[a + start:a + end]), np.unique(other[first:last])
         both = len(np.intersect1d(x, y, assume_unique=True))
         jaccard = both / (len(x) + len(y) - both)
@@ -80,7 +85,7 @@ def common_passages(mine: np.ndarray, other: np.ndarray, shortest: int, similari
     return found
 
 
-def repeated_passages(docs: DataFrame, least_words: int = 50, similarity: float = 0.8, words: int = 5, hashes: int = 6, agree: int = 2,
+def repeated_passages(docs: DataFrame, least_words: int = 50, similarity: float = 0.8, words: int = 5, hashes: int = 5, agree: int = 2,
                       id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Passages of at least ``least_words`` words that a document with a smaller id holds too.
 
@@ -130,9 +135,9 @@ def repeated_passages(docs: DataFrame, least_words: int = 50, similarity: float
                     rows.append((r.id, r.first_id, r.left + a, r.left + b + words - 1, r.first_left + c, r.first_left + d + words - 1, share))
             yield pd.DataFrame(rows, columns=["id", "first_id", "start", "end", "first_start", "first_end", "similarity"])
 
-    windows = texts.mapInPandas(cut, "key long, id long, hash int, left int, right int")
     # Each step ends in written rows, after which its shuffled windows can go.
-    with conf_scope(docs.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+    with (conf_scope(docs.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}),
+          scratch_table(texts.mapInPandas(cut, "key long, id long, hash int, left int, right int")) as windows):
         first = saved(windows.groupBy("key").agg(F.min(F.struct("id", "left", "right")).alias("first"), F.max("id").alias("last"))
                       .where("first.id < last").select("key", F.col("first.id").alias("first_id"), F.col("first.left").alias("first_left"), F.col("first.right").alias("first_right")))
         pair = Window.partitionBy("id", "first_id").orderBy("left", "right")
