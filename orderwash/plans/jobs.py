@@ -40,7 +40,8 @@ class Inputs:
 
     @property
     def clean(self) -> DataFrame:
-        return cleaning.clean_orders(self.orders, self.latest)
+        # Ids come straight from the export: a window above it would keep Spark from splitting a hot customer.
+        return cleaning.clean_orders(self.orders, self.versions)
 
     @property
     def staged(self) -> DataFrame:

@@ -7,12 +7,9 @@ country holds.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderwash.operators.joins import MAX_BROADCAST_ROWS
 
 # Relative standard deviation of the distinct-count sketch.
 DISTINCT_RSD = 0.01
@@ -39,47 +36,13 @@ def approx_amount_quantiles(clean: DataFrame, accuracy: int = QUANTILE_ACCURACY)
         F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"), F.col("_q")[2].alias("p99"))
 
 
-def _local_heavy_hitters(column: str, share: float):
-    """Per-partition counter: keys holding at least ``share`` of the partition's rows."""
-
-    def heavy(batches):
-        import numpy as np
-        import pandas as pd
-
-        parts = [b[column].to_numpy(dtype="float64", na_value=np.nan) for b in batches]
-        if not parts:
-            return
-        values = np.concatenate(parts)
-        if values.size == 0:
-            return
-        keys, counts = np.unique(values, return_counts=True, equal_nan=True)
-        keep = counts >= share * values.size
-        yield pd.DataFrame({column: pd.array(keys[keep], dtype="Float64").astype("Int64"),
-                            "local_rows": counts[keep].astype("int64")})
-
-    return heavy
-
-
 def heavy_hitter_customers(clean: DataFrame, share: float = 0.01) -> DataFrame:
     """Customers holding at least ``share`` of clean orders, with their order counts.
 
-    Two passes, neither of which shuffles every customer: a customer with at
-    least ``share`` of all orders holds at least ``share`` of some
-    partition's orders, so each partition proposes at most ``1 / share``
-    candidates (counted inside the task); the candidates' orders are then
-    counted exactly.  The threshold comes from a scalar subquery over the
-    same orders, so nothing is collected to the driver.
+    The counts are added up before the shuffle, so a customer with very many
+    orders sends one row per task.
     """
-    ids = clean.select(F.col("customer_id").cast("bigint").alias("customer_id"))
-    candidates = ids.mapInPandas(_local_heavy_hitters("customer_id", share),
-                                 "customer_id bigint, local_rows bigint").select("customer_id").distinct()
-    # Each partition proposes at most 1 / share ids, so the candidate count is bounded
-    # before anything runs; broadcast them only when that bound is small enough.
-    bound = math.floor(1 / share) * ids.rdd.getNumPartitions()
-    if bound <= MAX_BROADCAST_ROWS:
-        candidates = F.broadcast(candidates)
-    counted = ids.join(candidates, "customer_id", "left_semi").groupBy("customer_id").agg(
-        F.count(F.lit(1)).alias("n"))
+    counted = clean.groupBy("customer_id").agg(F.count(F.lit(1)).alias("n"))
     total = clean.select(F.count(F.lit(1))).scalar()
     return counted.filter(F.col("n") >= F.lit(share) * total).select(
         "customer_id", F.col("n").cast("double").alias("est_orders"))

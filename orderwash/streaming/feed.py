@@ -63,19 +63,19 @@ def read_feed(spark: SparkSession, path: str, files_per_batch: int = 1, schema:
 
     Pins the session time zone to UTC: order times are wall-clock strings read as UTC.
 
-    Files must land in arrival order: the file source orders them by
-    modification time, and the mark is that time followed by the file path.
+    The mark is the time at which the row's batch began, which Spark keeps for a
+    replay.  It doesn't depend on file names or times, so files may land late or at the same time.
     """
     use_utc(spark)
     stream = (
         spark.readStream.schema(schema)
         .option("maxFilesPerTrigger", files_per_batch)
         .option("latestFirst", "false")
+        .option("maxFileAge", "3650d")  # by default, files a week older than the newest are passed over
         .parquet(path)
     )
     # Epoch microseconds, zero padded, so marks compare as text whatever the session time zone.
-    mark = F.format_string("%020d|%s", F.unix_micros(F.col("_metadata.file_modification_time")),
-                           F.col("_metadata.file_path"))
+    mark = F.format_string("%020d", F.unix_micros(F.current_timestamp()))
     return stream.select(*schema.fieldNames(), mark.alias(ARRIVAL))
 
 

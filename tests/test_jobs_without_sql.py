@@ -7,6 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from orderwash.plans import sketches
 from orderwash.operators.skew import key_skew_profile, partition_skew_profile
 from orderwash.plans import jobs
 
@@ -107,3 +108,8 @@ def test_partition_profile_of_empty_input(spark):
     empty = spark.createDataFrame([], "country string")
     row = partition_skew_profile(spark, empty, ["country"], 4).first()
     assert (row.partitions, row.empty_partitions, row.max_rows, row.median_rows) == (4, 4, 0, 0.0)
+
+
+def test_heavy_hitter_with_a_very_large_id(spark):
+    rows = spark.range(200).selectExpr("IF(id % 2 = 0, 9007199254740993, id) AS customer_id")
+    assert [(r.customer_id, r.est_orders) for r in sketches.heavy_hitter_customers(rows, 0.1).collect()] == [(9007199254740993, 100.0)]

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
 from orderwash.plans import cleaning, reports
@@ -111,3 +113,17 @@ def test_continuous_query_stopped_and_resumed(spark, scratch):
     latest = cleaning.latest_customers(versions)
     everything = orders(spark, [r for rows in batches for r in rows])
     assert _rows(stream.streamed_clean_orders(spark, out)) == _rows(cleaning.clean_orders(everything, latest))
+
+
+@pytest.mark.parametrize("late_time", [1_700_000_000, 1_600_000_000])
+def test_orders_in_files_of_equal_or_older_time_are_kept(spark, scratch, late_time):
+    rows = [(i, 1, 1, 5.0, f"2024-01-0{i} 00:00:00", "NP") for i in range(1, 5)]
+    orders = (spark.createDataFrame(rows, "order_id long, customer_id long, product_id long, amount double, ts string, country string")
+              .withColumn("loaded_at", F.lit("2024-02-01").cast("timestamp")))
+    customers = spark.createDataFrame([(1, "x", "NP", "2023-01-01")], "customer_id long, name string, country string, signup_date string")
+    for part, when in ((1, 1_700_000_000), (2, late_time)):
+        orders.where(f"order_id % 2 = {part - 1}").coalesce(1).write.parquet(f"{scratch}/in/{3 - part}")
+        for path in Path(scratch, "in", str(3 - part)).glob("*.parquet"):
+            os.utime(path, (when, when))
+        stream.clean_feed(spark, f"{scratch}/in/*", customers, f"{scratch}/out", f"{scratch}/check").awaitTermination()
+    assert {r.order_id for r in stream.streamed_clean_orders(spark, f"{scratch}/out").collect()} == {1, 2, 3, 4}
