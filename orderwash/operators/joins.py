@@ -2,41 +2,37 @@
 
 ``auto`` leaves the choice to Spark: with adaptive execution a shuffled join
 becomes a broadcast join at run time when the measured side is small, which
-is the size check.  ``broadcast`` is only honoured after counting the small
-side; beyond ``max_broadcast_rows`` the join falls back to a shuffled one.
-``merge`` forces a sort-merge join with neither side broadcast.
+is the size check.  ``merge`` forces a sort-merge join with neither side
+broadcast.  ``broadcast_pieces`` is for a side that has to be broadcast
+whatever its size.
 """
 
 from __future__ import annotations
 
-import logging
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-log = logging.getLogger(__name__)
+# About how many rows are broadcast at once.
+PIECE_ROWS = 1_000_000
 
-# Upper bound on rows hinted for broadcast; larger sides are shuffled.
-MAX_BROADCAST_ROWS = 2_000_000
+STRATEGIES = ("auto", "merge", "shuffle_hash")
 
-STRATEGIES = ("auto", "broadcast", "merge", "shuffle_hash")
 
+def broadcast_pieces(side: DataFrame, key: str, piece_rows: int = PIECE_ROWS) -> list[DataFrame]:
+    """Split ``side``, whose ``key`` is unique, by hash into pieces of about ``piece_rows`` rows, each to be broadcast.
 
-def bounded_broadcast(small: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Hint ``small`` for broadcast only if it has at most ``max_rows`` rows."""
-    rows = small.count()
-    if rows <= max_rows:
-        return F.broadcast(small)
-    log.warning("not broadcasting a side of %d rows (limit %d); using a shuffled join", rows, max_rows)
-    return small
+    An inner join with each piece in turn gives the parts of the join with the whole side.
+    """
+    pieces = max(1, ceil(side.count() / piece_rows))
+    return [F.broadcast(side.filter(F.pmod(F.xxhash64(key), F.lit(pieces)) == i)) for i in range(pieces)]
 
 
-def with_strategy(small: DataFrame, strategy: str = "auto", max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+def with_strategy(small: DataFrame, strategy: str = "auto") -> DataFrame:
     """Return ``small`` carrying the join hint for ``strategy``."""
     if strategy not in STRATEGIES:
         raise ValueError(f"unknown join strategy {strategy!r}; use one of {STRATEGIES}")
-    if strategy == "broadcast":
-        return bounded_broadcast(small, max_rows)
     if strategy == "merge":
         return small.hint("merge")
     if strategy == "shuffle_hash":

@@ -43,15 +43,16 @@ def key_skew_profile(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def partition_skew_profile(spark: SparkSession, df: DataFrame, keys: Sequence[str], partitions: int) -> DataFrame:
-    """Rows per partition after hash-partitioning ``df`` by ``keys`` into ``partitions``.
+    """Rows per partition if ``df`` were hash-partitioned by ``keys`` into ``partitions``.
+
+    The partition of a row follows from its keys' hash, as in Spark's own shuffle, so no row has to move.
 
     Empty partitions count as zero rows.  Returns one row with the partition
     count, empty partitions, median and maximum rows, and the hottest
     partition's share of all rows.
     """
     per_part = (
-        df.select(*keys).repartition(partitions, *keys)
-        .groupBy(F.spark_partition_id().alias("partition"))
+        df.groupBy(F.pmod(F.hash(*keys), F.lit(partitions)).alias("partition"))
         .agg(F.count(F.lit(1)).alias("rows"))
     )
     every = spark.range(partitions).select(F.col("id").cast("int").alias("partition"))

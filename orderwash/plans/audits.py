@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderwash.functions.columns import money_sum, strict_date, strict_timestamp, usable_amount
-from orderwash.plans.cleaning import BAD_AMOUNT, BAD_TIMESTAMP, CLEAN, ORPHAN
+from orderwash.operators.dedup import keep_first
+from orderwash.plans.cleaning import (BAD_AMOUNT, BAD_TIMESTAMP, CLEAN, CLEAN_COLUMNS, ORPHAN, parse_timestamps,
+                                      valid_amounts)
 
 VALUE_COLUMNS = ["customer_id", "product_id", "amount", "ts", "country"]
 
@@ -180,3 +182,23 @@ def restated_revenue(staged: DataFrame) -> DataFrame:
         "order_date", "first_reported_revenue", "final_revenue",
         (F.col("final_revenue") - F.col("first_reported_revenue")).cast("decimal(18,2)").alias("restated_revenue"),
         "late_orders")
+
+
+def last_valid_copies(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Per order id, the last-loaded copy that passes every rule but the dedup, in the clean-orders form with ``loaded_at``."""
+    valid = parse_timestamps(valid_amounts(orders.filter(F.col("order_id").isNotNull())))
+    known = valid.join(customers.select("customer_id"), "customer_id", "left_semi")
+    newest = (-F.unix_micros("loaded_at")).alias("_newest")
+    return keep_first(known, ["order_id"], [newest, "customer_id", "product_id", "amount", "ts", "country"]).select(
+        *CLEAN_COLUMNS, "loaded_at")
+
+
+def order_corrections(clean: DataFrame, last: DataFrame) -> DataFrame:
+    """Orders that their last valid copy changes or brings back, with both versions' amount and time."""
+    old = clean.select(*[F.col(c).alias(f"old_{c}") for c in CLEAN_COLUMNS])
+    same = F.lit(True)
+    for c in CLEAN_COLUMNS:
+        same = same & F.col(c).eqNullSafe(F.col(f"old_{c}"))
+    return last.join(old, F.col("order_id") == F.col("old_order_id"), "left").filter(~same).select(
+        "order_id", "old_amount", F.col("amount").alias("new_amount"), "old_ts", F.col("ts").alias("new_ts"),
+        F.col("loaded_at").alias("corrected_at"))

@@ -40,11 +40,12 @@ def multiset_difference(left: DataFrame, right: DataFrame, left_side: str, right
 def size_band_parity(builtin: DataFrame, udf: DataFrame, strict: bool = True) -> DataFrame:
     """Surplus rows between the built-in and Python-function band counts.
 
-    With ``strict`` the job fails as soon as any surplus row is produced.
+    With ``strict`` the comparison (of a few bands) runs at once and fails if there are any.
     """
     diff = multiset_difference(builtin, udf, "builtin_only", "udf_only")
     if strict:
-        diff = diff.withColumn(
-            "side", F.when(F.lit(True), F.raise_error(F.concat(F.lit("size band forms disagree: "), F.col("side"))))
-            .cast("string"))
+        surplus = diff.collect()
+        if surplus:
+            raise RuntimeError(f"size band forms disagree: {surplus}")
+        return diff.sparkSession.createDataFrame([], diff.schema)
     return diff

@@ -21,11 +21,13 @@ from orderwash.plans.cleaning import (
     latest_customers,
     quality_ledger,
     reconciliation,
+    replay_quarantine,
     stage_orders,
     staged_split,
 )
+from orderwash.session import materialise, use_utc
 from orderwash.sources.csv_io import read_csv, write_csv, write_quarantine
-from orderwash.sources.tables import CLEAN_ORDERS_SCHEMA
+from orderwash.sources.tables import CLEAN_ORDERS_SCHEMA, CUSTOMER_VERSIONS_SCHEMA, ORDER_CSV_SCHEMA, PRODUCTS_SCHEMA
 
 REPORT_YEAR = 2025
 # The reports are small independent jobs; this many are submitted to Spark at once.
@@ -37,14 +39,14 @@ def _write_table(df: DataFrame, path: str, partition_by: str | None = None) -> D
     if partition_by:
         writer = writer.partitionBy(partition_by)
     writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def clean_and_report(spark: SparkSession, orders: DataFrame, versions: DataFrame, products: DataFrame,
                      out_dir: str, report_year: int = REPORT_YEAR) -> DataFrame:
     """Run the batch job into ``out_dir`` and return the data-quality ledger (one row).
 
-    Writes ``latest_customers`` and ``staged_orders`` (Parquet), the orphan
+    Writes ``latest_customers``, ``staged_orders`` and ``ledger`` (Parquet), the orphan
     quarantine ``orphan_orders`` (headed CSV, times as yyyy-MM-dd HH:mm:ss)
     and seven single-file CSV reports.  Fails unless the ledger reconciles
     with the written clean and orphan outputs.
@@ -56,8 +58,8 @@ def clean_and_report(spark: SparkSession, orders: DataFrame, versions: DataFrame
     write_quarantine(staged_split(staged, ORPHAN), f"{out}/orphan_orders")
     orphans = read_csv(spark, f"{out}/orphan_orders", CLEAN_ORDERS_SCHEMA)
 
-    ledger = quality_ledger(orders, staged, versions, latest, products)
-    reconciliation(ledger, clean, orphans, strict=True).collect()
+    ledger = _write_table(quality_ledger(orders, staged, versions, latest, products), f"{out}/ledger")
+    reconciliation(ledger, clean, orphans, strict=True)
 
     report_frames = {
         "revenue_by_country": reports.revenue_by_country(clean),
@@ -72,4 +74,34 @@ def clean_and_report(spark: SparkSession, orders: DataFrame, versions: DataFrame
         writes = [pool.submit(write_csv, frame, f"{out}/reports/{name}", True) for name, frame in report_frames.items()]
         for write in writes:
             write.result()
-    return ledger.select([F.col(c) for c in ledger.columns])
+    return ledger
+
+
+def clean_and_report_files(spark: SparkSession, orders: str, customers: str, products: str, out_dir: str,
+                           report_year: int = REPORT_YEAR) -> DataFrame:
+    """``clean_and_report`` over headed CSV files, such as the data generators write.
+
+    Order files hold no load time, so among copies of an order the one with
+    the smallest customer survives, then product, amount, time and country.
+    """
+    use_utc(spark)
+    paths = {orders: ORDER_CSV_SCHEMA, customers: CUSTOMER_VERSIONS_SCHEMA, products: PRODUCTS_SCHEMA}
+    frames = [read_csv(spark, path, schema, line_breaks=True) for path, schema in paths.items()]
+    return clean_and_report(spark, *frames, out_dir, report_year)
+
+
+def recover_orphans(spark: SparkSession, quarantine: str, clean: str, customers: DataFrame) -> DataFrame:
+    """Release quarantined orders whose customer is in a later export, and return them.
+
+    ``quarantine`` is a folder that ``write_quarantine`` filled and ``clean`` a
+    Parquet table of clean orders.  Recovered orders are added to the table and
+    leave the quarantine.  A run that stopped between the two can be repeated:
+    orders that the table already holds are not added again.
+    """
+    held = read_csv(spark, quarantine, CLEAN_ORDERS_SCHEMA, line_breaks=True)
+    recovered, waiting = (materialise(part) for part in replay_quarantine(held, customers))
+    added = spark.read.schema(CLEAN_ORDERS_SCHEMA).parquet(clean).select(F.col("order_id").alias("added_id"))
+    new = recovered.join(added, F.col("order_id").eqNullSafe(F.col("added_id")), "left_anti")
+    materialise(new).write.mode("append").parquet(clean)
+    write_quarantine(waiting, quarantine)
+    return recovered

@@ -35,8 +35,11 @@ CLEAN = "clean"
 
 
 def dedup_orders(orders: DataFrame, survivor_order: list[str] | None = None) -> DataFrame:
-    """Rule (1): one row per order id with a deterministic survivor."""
-    return keep_first(orders, ["order_id"], survivor_order or SURVIVOR_ORDER)
+    """Rule (1): one row per order id with a deterministic survivor.
+
+    Orders from files that hold no load time are ranked by their other columns.
+    """
+    return keep_first(orders, ["order_id"], survivor_order or [c for c in SURVIVOR_ORDER if c in orders.columns])
 
 
 def latest_customers(versions: DataFrame) -> DataFrame:
@@ -82,10 +85,10 @@ def bad_timestamps(orders: DataFrame, col: str = "ts") -> DataFrame:
     return orders.filter(strict_timestamp(col).isNull())
 
 
-def _valid(deduped: DataFrame) -> DataFrame:
-    """Rules (2) and (3) over deduplicated orders, in the clean-orders form."""
+def valid_orders(orders: DataFrame) -> DataFrame:
+    """Orders surviving rules (1) to (3), in the clean-orders form."""
     return (
-        deduped.filter(usable_amount("amount"))
+        dedup_orders(orders).filter(usable_amount("amount"))
         .withColumn("ts", strict_timestamp("ts"))
         .filter(F.col("ts").isNotNull())
         .select(*CLEAN_COLUMNS)
@@ -94,14 +97,12 @@ def _valid(deduped: DataFrame) -> DataFrame:
 
 def clean_orders(orders: DataFrame, latest: DataFrame, strategy: str = "auto") -> DataFrame:
     """Orders surviving all four rules, as (customer_id, order_id, product_id, amount, country, ts)."""
-    valid = _valid(dedup_orders(orders))
-    return valid.join(with_strategy(latest.select("customer_id"), strategy), "customer_id", "left_semi")
+    return valid_orders(orders).join(with_strategy(latest.select("customer_id"), strategy), "customer_id", "left_semi")
 
 
 def orphan_orders(orders: DataFrame, latest: DataFrame, strategy: str = "auto") -> DataFrame:
     """Survivors of rules (1) to (3) whose customer is null or unknown."""
-    valid = _valid(dedup_orders(orders))
-    return valid.join(with_strategy(latest.select("customer_id"), strategy), "customer_id", "left_anti")
+    return valid_orders(orders).join(with_strategy(latest.select("customer_id"), strategy), "customer_id", "left_anti")
 
 
 def stage_orders(orders: DataFrame, latest: DataFrame, strategy: str = "auto",
@@ -196,8 +197,8 @@ def reconciliation(ledger: DataFrame, clean: DataFrame, orphans: DataFrame, stri
 
     ``accounting_ok``: start minus duplicates, bad amounts, bad times and
     orphans equals clean.  ``split_ok``: orphans plus clean equals the rows
-    left after the time rule.  With ``strict`` the job fails when either
-    check is false.
+    left after the time rule.  With ``strict`` the checks run at once and
+    fail when either is false.
     """
     c = F.col
     checked = ledger.select(
@@ -209,13 +210,13 @@ def reconciliation(ledger: DataFrame, clean: DataFrame, orphans: DataFrame, stri
     accounting = (c("orders_start") - c("duplicates_removed") - c("bad_amount_removed")
                   - c("bad_timestamp_removed") - c("orphans_counted")) == c("clean_counted")
     split = (c("orphans_counted") + c("clean_counted")) == c("orders_after_ts_filter")
+    result = checked.select(*checked.columns, accounting.alias("accounting_ok"), split.alias("split_ok"))
     if strict:
-        accounting = F.when(accounting, F.lit(True)).otherwise(
-            F.raise_error(F.lit("reconciliation failed: the ledger does not account for every order")))
-        split = F.when(split, F.lit(True)).otherwise(
-            F.raise_error(F.lit("reconciliation failed: orphans plus clean differ from the rows after the time rule")))
-    return checked.select(*checked.columns, accounting.cast("boolean").alias("accounting_ok"),
-                          split.cast("boolean").alias("split_ok"))
+        row = result.first()
+        if not (row.accounting_ok and row.split_ok):
+            raise RuntimeError(f"reconciliation failed: {row}")
+        return result.sparkSession.createDataFrame([row], result.schema)
+    return result
 
 
 def replay_quarantine(quarantine: DataFrame, latest: DataFrame,

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from orderwash.operators.skew import key_skew_profile as _key_skew_profile
 from orderwash.operators.skew import partition_skew_profile as _partition_skew_profile
 from orderwash.plans import audits, bands, batch, cleaning, landing, reports, sketches, tuning
-from orderwash.session import use_utc, work_path
+from orderwash.session import materialise, use_utc, work_path
 from orderwash.sources import csv_io, csv_lines, generate, tables
 
 
@@ -43,15 +43,18 @@ class Inputs:
         # Ids come straight from the export: a window above it would keep Spark from splitting a hot customer.
         return cleaning.clean_orders(self.orders, self.versions)
 
+    @property
+    def orphans(self) -> DataFrame:
+        return cleaning.orphan_orders(self.orders, self.versions)
+
     @property
     def staged(self) -> DataFrame:
-        return cleaning.stage_orders(self.orders, self.latest)
+        # The distinct ids are written first, for the same reason.
+        return cleaning.stage_orders(self.orders, materialise(self.versions.select("customer_id").distinct()))
 
     @property
     def ledger(self) -> DataFrame:
-        latest = self.latest
-        staged = cleaning.stage_orders(self.orders, latest)
-        return cleaning.quality_ledger(self.orders, staged, self.versions, latest, self.products)
+        return cleaning.quality_ledger(self.orders, self.staged, self.versions, self.latest, self.products)
 
 
 # Cleaning steps ---------------------------------------------------------------
@@ -108,7 +111,7 @@ def orphan_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Orders removed by the orphan rule, saved to the quarantine folder as headed CSV and read back."""
     inputs = Inputs(spark, folder)
     path = work_path(spark, "orphan_orders")
-    csv_io.write_quarantine(cleaning.orphan_orders(inputs.orders, inputs.latest), path)
+    csv_io.write_quarantine(inputs.orphans, path)
     return csv_io.read_csv(spark, path, tables.CLEAN_ORDERS_SCHEMA)
 
 
@@ -120,8 +123,7 @@ def quality_ledger(spark: SparkSession, folder: str) -> DataFrame:
 def reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Check the ledger against counts of the produced clean and orphan outputs; fails when they disagree."""
     inputs = Inputs(spark, folder)
-    orphans = cleaning.orphan_orders(inputs.orders, inputs.latest)
-    return cleaning.reconciliation(inputs.ledger, inputs.clean, orphans, strict=True)
+    return cleaning.reconciliation(inputs.ledger, inputs.clean, inputs.orphans, strict=True)
 
 
 def multi_defect_orders(spark: SparkSession, folder: str) -> DataFrame:
@@ -250,6 +252,12 @@ def unknown_product_orders(spark: SparkSession, folder: str) -> DataFrame:
     return reports.unknown_product_orders(inputs.clean, inputs.products)
 
 
+def category_revenue_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    """Days on which a category sold far more or less than in the four weeks before."""
+    inputs = Inputs(spark, folder)
+    return reports.category_revenue_anomalies(inputs.clean, inputs.products)
+
+
 def size_band_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Clean orders per size band (built-in expression)."""
     return bands.size_band_counts(Inputs(spark, folder).clean)
@@ -297,13 +305,13 @@ def revenue_by_customer_country(spark: SparkSession, folder: str) -> DataFrame:
 def customer_country_revenue_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue per customer country through a sort-merge join."""
     inputs = Inputs(spark, folder)
-    return tuning.customer_country_revenue_merge(inputs.clean, inputs.latest)
+    return tuning.customer_country_revenue_merge(cleaning.valid_orders(inputs.orders), materialise(inputs.latest))
 
 
 def customer_country_revenue_broadcast(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue per customer country with the current customers broadcast."""
     inputs = Inputs(spark, folder)
-    return tuning.customer_country_revenue_broadcast(inputs.clean, inputs.latest)
+    return tuning.customer_country_revenue_broadcast(cleaning.valid_orders(inputs.orders), inputs.latest)
 
 
 def customer_country_revenue_sized(spark: SparkSession, folder: str) -> DataFrame:
@@ -381,7 +389,7 @@ def malformed_csv_lines(spark: SparkSession, folder: str) -> DataFrame:
 def csv_orders_clean(spark: SparkSession, folder: str) -> DataFrame:
     """Clean orders from landed CSV text, written as a table."""
     inputs = Inputs(spark, folder)
-    return landing.land_orders(spark, inputs.lines, inputs.latest, work_path(spark, "csv_orders_clean"))
+    return landing.land_orders(spark, inputs.lines, inputs.versions, work_path(spark, "csv_orders_clean"))
 
 
 def csv_sink_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
@@ -397,7 +405,7 @@ def quarantine_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     """The orphan quarantine written as headed CSV and read back for replay."""
     inputs = Inputs(spark, folder)
     path = work_path(spark, "orphan_quarantine")
-    csv_io.write_quarantine(cleaning.orphan_orders(inputs.orders, inputs.latest), path)
+    csv_io.write_quarantine(inputs.orphans, path)
     return csv_io.read_csv(spark, path, tables.CLEAN_ORDERS_SCHEMA)
 
 
@@ -408,6 +416,26 @@ def clean_and_report(spark: SparkSession, folder: str) -> DataFrame:
                                   work_path(spark, "clean_and_report"))
 
 
+def orphan_recovery(spark: SparkSession, folder: str) -> DataFrame:
+    """Quarantined orders whose customer has appeared in the next customer export; they join the clean orders."""
+    inputs = Inputs(spark, folder)
+    quarantine, clean = work_path(spark, "orphan_recovery", "orphans"), work_path(spark, "orphan_recovery", "clean")
+    csv_io.write_quarantine(inputs.orphans, quarantine)
+    landing.write_table(inputs.clean, clean)
+    return batch.recover_orphans(spark, quarantine, clean, tables.read_table(spark, folder, "customer_versions_later"))
+
+
+def apply_order_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders that a corrected re-send changes or brings back; writes the clean orders with all corrections."""
+    inputs = Inputs(spark, folder)
+    last = materialise(audits.last_valid_copies(inputs.orders, inputs.versions))
+    clean = materialise(inputs.clean)
+    # Every clean order with an id has a last valid copy; the one without an id stays as it is.
+    corrected = last.select(*cleaning.CLEAN_COLUMNS).unionByName(clean.filter(F.col("order_id").isNull()))
+    landing.write_table(corrected, work_path(spark, "corrected_orders"))
+    return audits.order_corrections(clean, last)
+
+
 # Generators ---------------------------------------------------------------------------
 
 def generate_products(spark: SparkSession, folder: str) -> DataFrame:

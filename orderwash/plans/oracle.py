@@ -221,6 +221,42 @@ SELECT p.category, {MONEY} AS revenue
 FROM clean_orders c JOIN products p ON p.product_id = c.product_id
 GROUP BY p.category ORDER BY revenue DESC, p.category ASC NULLS LAST""")
 
+CATEGORY_REVENUE_ANOMALIES_SQL = with_cleaning(f"""
+WITH daily AS (
+  SELECT p.category, CAST(c.ts AS DATE) AS order_date, {MONEY} AS revenue
+  FROM clean_orders c JOIN products p ON p.product_id = c.product_id GROUP BY ALL),
+calendar AS (
+  SELECT category, CAST(UNNEST(generate_series((SELECT MIN(order_date) FROM daily), (SELECT MAX(order_date) FROM daily),
+    INTERVAL 1 DAY)) AS DATE) AS order_date
+  FROM (SELECT DISTINCT category FROM daily)),
+series AS (
+  SELECT c.category, c.order_date, COALESCE(d.revenue, 0)::DECIMAL(18,2) AS revenue
+  FROM calendar c LEFT JOIN daily d ON d.category IS NOT DISTINCT FROM c.category AND d.order_date = c.order_date),
+judged AS (
+  SELECT *, COUNT(*) OVER w AS seen, SUM(revenue) OVER w AS total, stddev_samp(revenue::DOUBLE) OVER w AS spread
+  FROM series
+  WINDOW w AS (PARTITION BY category ORDER BY order_date ROWS BETWEEN 28 PRECEDING AND 1 PRECEDING))
+SELECT category, order_date, revenue, total::DOUBLE / 28 AS expected, spread FROM judged
+WHERE seen = 28 AND ABS(revenue * 28 - total)::DOUBLE / 28 > 3 * spread""")
+
+ORPHAN_RECOVERY_SQL = with_cleaning("""
+SELECT * FROM orphan_orders o
+WHERE EXISTS (SELECT 1 FROM customer_versions_later c WHERE c.customer_id = o.customer_id)""")
+
+ORDER_CORRECTIONS_SQL = with_cleaning(f"""
+WITH valid AS (
+  SELECT order_id, customer_id, product_id, amount, {_parsed_ts('ts')} AS ts, country, loaded_at FROM order_rows o
+  WHERE order_id IS NOT NULL AND {_amount_ok('amount')} AND {_parsed_ts('ts')} IS NOT NULL
+    AND EXISTS (SELECT 1 FROM customer_versions c WHERE c.customer_id = o.customer_id)),
+newest AS (
+  SELECT * FROM valid QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY loaded_at DESC NULLS LAST,
+    customer_id ASC NULLS LAST, product_id ASC NULLS LAST, amount, ts, country ASC NULLS LAST) = 1)
+SELECT n.order_id, c.amount AS old_amount, n.amount AS new_amount, c.ts AS old_ts, n.ts AS new_ts,
+  n.loaded_at AS corrected_at
+FROM newest n LEFT JOIN clean_orders c ON c.order_id = n.order_id
+WHERE c.order_id IS NULL OR (c.customer_id, c.amount, c.ts) <> (n.customer_id, n.amount, n.ts)
+  OR c.product_id IS DISTINCT FROM n.product_id OR c.country IS DISTINCT FROM n.country""")
+
 AOV_BY_SIGNUP_YEAR_SQL = with_cleaning(f"""
 WITH j AS (
   SELECT CAST(year({_parsed_day('l.signup_date')}) AS INTEGER) AS signup_year,
@@ -438,6 +474,9 @@ ORACLE_SQL = {
     "csv_sink_roundtrip": REVENUE_BY_COUNTRY_SQL,
     "quarantine_roundtrip": ORPHAN_ORDERS_SQL,
     "clean_and_report": QUALITY_LEDGER_SQL,
+    "orphan_recovery": ORPHAN_RECOVERY_SQL,
+    "apply_order_corrections": ORDER_CORRECTIONS_SQL,
+    "category_revenue_anomalies": CATEGORY_REVENUE_ANOMALIES_SQL,
     "streaming_clean_orders": CLEAN_ORDERS_SQL,
     "streaming_orphan_quarantine": ORPHAN_ORDERS_SQL,
     "streaming_revenue_by_country": REVENUE_BY_COUNTRY_SQL,

@@ -9,7 +9,7 @@ result is the same on every run.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, LongType, StringType, StructField, StructType
 
@@ -17,6 +17,7 @@ from orderwash.functions.columns import half_up_mean, money, money_sum, strict_d
 from orderwash.operators.joins import enrich
 from orderwash.operators.ranking import top_k, top_per_group
 from orderwash.operators.sql import run_sql
+from orderwash.session import materialise
 
 
 REVENUE_BY_COUNTRY_SCHEMA = StructType([
@@ -217,3 +218,29 @@ def revenue_by_customer_country(clean: DataFrame, latest: DataFrame, strategy: s
     customers = latest.select("customer_id", F.col("country").alias("customer_country"))
     joined = enrich(clean.select("customer_id", "amount"), customers, "customer_id", strategy)
     return revenue_by(joined, "customer_country")
+
+
+def category_revenue_anomalies(clean: DataFrame, products: DataFrame, days: int = 28, factor: float = 3.0) -> DataFrame:
+    """Days on which a category's revenue is far from that of the ``days`` days before.
+
+    Far means more than ``factor`` sample standard deviations from the mean.  All
+    categories share one calendar, from the first to the last day with an order; a day
+    without orders counts as 0.00.  The first ``days`` days are never judged.
+    """
+    sold = enrich(clean.select("product_id", "amount", F.to_date("ts").alias("order_date")),
+                  products.select("product_id", "category"), "product_id")
+    daily = materialise(sold.groupBy("category", "order_date").agg(money_sum("amount").alias("revenue")))
+    first, last = daily.agg(F.min("order_date"), F.max("order_date")).first()
+    calendar = daily.select("category").distinct().select(
+        "category", F.explode(F.sequence(F.lit(first).cast("date"), F.lit(last).cast("date"))).alias("order_date"))
+    same = F.col("c.category").eqNullSafe(F.col("d.category")) & (F.col("c.order_date") == F.col("d.order_date"))
+    series = calendar.alias("c").join(daily.alias("d"), same, "left").select(
+        "c.category", "c.order_date", F.coalesce("revenue", F.lit(0)).cast("decimal(18,2)").alias("revenue"))
+
+    before = Window.partitionBy("category").orderBy("order_date").rowsBetween(-days, -1)
+    judged = series.select("*", F.count("revenue").over(before).alias("seen"), F.sum("revenue").over(before).alias("total"),
+                           F.stddev_samp(F.col("revenue").cast("double")).over(before).alias("spread"))
+    # Compared with the exact total, so that equal revenue on all days is never an anomaly.
+    distance = F.abs(F.col("revenue") * days - F.col("total")).cast("double") / days
+    return judged.filter((F.col("seen") == days) & (distance > F.col("spread") * factor)).select(
+        "category", "order_date", "revenue", (F.col("total").cast("double") / days).alias("expected"), "spread")

@@ -10,21 +10,17 @@ from __future__ import annotations
 
 import time
 from contextlib import contextmanager
+from functools import reduce
 from typing import Callable, Iterator
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderwash.operators.joins import PIECE_ROWS, broadcast_pieces
 from orderwash.plans.bands import size_band_counts
 from orderwash.plans.reports import count_by_month, revenue_by, revenue_by_customer_country
-from orderwash.session import conf_scope, shared_dir
-
-
-def materialise(df: DataFrame) -> DataFrame:
-    """Run ``df`` now and cut its lineage with a reliable checkpoint."""
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+from orderwash.session import conf_scope, materialise
 
 
 def agree(left: DataFrame, right: DataFrame, keys: list[str], tolerance: float = 1e-9) -> bool:
@@ -61,14 +57,25 @@ def default_shuffle_width(spark: SparkSession) -> int:
     return 2 * spark.sparkContext.defaultParallelism
 
 
-def customer_country_revenue_merge(clean: DataFrame, latest: DataFrame) -> DataFrame:
-    """Revenue per customer country through a sort-merge join (neither side broadcast)."""
-    return revenue_by_customer_country(clean, latest, strategy="merge")
+def customer_country_revenue_merge(orders: DataFrame, latest: DataFrame) -> DataFrame:
+    """Revenue per customer country through a sort-merge join (neither side broadcast).
+
+    The join keeps known customers only, so valid orders serve as well as clean ones.
+    Read from a written table, ``latest`` lets adaptive execution split a hot customer.
+    """
+    return revenue_by_customer_country(orders, latest, strategy="merge")
+
 
+def customer_country_revenue_broadcast(orders: DataFrame, latest: DataFrame, piece_rows: int = PIECE_ROWS) -> DataFrame:
+    """Revenue per customer country with the current customers broadcast, in pieces of about ``piece_rows``.
 
-def customer_country_revenue_broadcast(clean: DataFrame, latest: DataFrame) -> DataFrame:
-    """Revenue per customer country with the current customers broadcast (after a size check)."""
-    return revenue_by_customer_country(clean, latest, strategy="broadcast")
+    Orders are summed per customer first, so each piece meets one row per customer.
+    """
+    spent = revenue_by(orders, "customer_id", name="amount")
+    customers = latest.select("customer_id", F.col("country").alias("customer_country"))
+    parts = [revenue_by(spent.join(piece, "customer_id"), "customer_country", name="amount")
+             for piece in broadcast_pieces(customers, "customer_id", piece_rows)]
+    return revenue_by(reduce(DataFrame.union, parts), "customer_country")
 
 
 def customer_country_revenue_sized(clean: DataFrame, latest: DataFrame, partitions: int | None = None) -> DataFrame:

@@ -1,7 +1,7 @@
 """CSV sinks and typed CSV scans.
 
-Writers keep surrounding spaces and write nulls as empty fields, and
-readers take a declared schema, so a written report or quarantine reads
+Writers keep surrounding spaces, write nulls as empty fields and empty
+strings as ``""``, and readers take a declared schema, so a written report or quarantine reads
 back exactly.  Money is written from ``decimal(18,2)``, which never uses
 exponent notation.
 """
@@ -20,12 +20,16 @@ _WRITE_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     "nullValue": "",
     "emptyValue": '""',
+    "escape": '"',
 }
 _READ_OPTIONS = {
     "header": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "nullValue": "",
+    # Stands for an empty field without quotes, so that a quoted one stays an empty string.
+    "nullValue": "\u0000",
+    "emptyValue": "",
+    "escape": '"',
     "mode": "PERMISSIVE",
 }
 
@@ -51,17 +55,20 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False, time_format:
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType, time_format: str = TIMESTAMP_FORMAT,
-             check_header: bool = False) -> DataFrame:
+             check_header: bool = False, line_breaks: bool = False) -> DataFrame:
     """Read headed CSV with a declared schema; fields bind by position.
 
     Empty fields and numbers that do not parse are null, short rows are
     padded with nulls and extra fields are dropped.  Timestamp columns are
     read as text and parsed strictly with ``time_format``, so a value in any
     other form becomes null.  ``check_header`` makes the read fail when a
-    file's header names differ from the schema's.
+    file's header names differ from the schema's.  ``line_breaks`` allows for
+    line breaks in quoted text; each file is then read by one task, so large
+    tables should come as many files.
     """
     text_schema = _text_schema(schema)
-    options = {**_READ_OPTIONS, "enforceSchema": "false" if check_header else "true"}
+    options = {**_READ_OPTIONS, "enforceSchema": "false" if check_header else "true",
+               "multiLine": str(line_breaks).lower()}
     df = spark.read.schema(text_schema).options(**options).csv(path)
     return df.select([
         strict_timestamp(F.col(f.name), time_format).alias(f.name) if isinstance(f.dataType, TimestampType)

@@ -57,6 +57,7 @@ CLEAN_ORDERS_SCHEMA = StructType([
 SCHEMAS = {
     "order_rows": ORDER_ROWS_SCHEMA,
     "customer_versions": CUSTOMER_VERSIONS_SCHEMA,
+    "customer_versions_later": CUSTOMER_VERSIONS_SCHEMA,
     "products": PRODUCTS_SCHEMA,
     "order_csv_lines": ORDER_CSV_LINES_SCHEMA,
 }

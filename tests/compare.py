@@ -8,7 +8,7 @@ import math
 
 import duckdb
 
-TABLES = ("order_rows", "customer_versions", "products", "order_csv_lines")
+TABLES = ("order_rows", "customer_versions", "products", "order_csv_lines", "customer_versions_later")
 
 
 def duckdb_connection(folder: str) -> duckdb.DuckDBPyConnection:

@@ -46,3 +46,39 @@ def test_written_outputs_equal_the_queries_and_reruns_replace(spark, small_folde
     assert again == ledger
     assert len(glob.glob(f"{out}/reports/revenue_by_country/part-*.csv")) == 1
     assert spark.read.parquet(f"{out}/staged_orders").count() == ledger[0][3]
+
+
+def test_empty_tables_give_a_ledger_of_zeros_and_headed_reports(spark, scratch):
+    empty = [spark.createDataFrame([], tables.SCHEMAS[n]) for n in ("order_rows", "customer_versions", "products")]
+    ledger = batch.clean_and_report(spark, *empty, f"{scratch}/empty").collect()
+    assert [set(row) for row in ledger] == [{0}]
+    for name, schema in REPORT_SCHEMAS.items():
+        (file,) = glob.glob(f"{scratch}/empty/reports/{name}/part-*.csv")
+        assert open(file).read().strip() == ",".join(schema.fieldNames())
+
+
+def test_generated_files_are_cleaned_from_end_to_end(spark, small_folder, scratch):
+    paths = {row.table: row.path for row in jobs.generate_dirty_dataset(spark, small_folder).collect()}
+    row = batch.clean_and_report_files(spark, paths["orders"], paths["customers"], paths["products"], f"{scratch}/files").first()
+    orders = csv_io.read_csv(spark, paths["orders"], tables.ORDER_CSV_SCHEMA)
+    once = orders.dropDuplicates(["order_id"])
+    assert row.orders_start == orders.count() and row.orders_after_dedup == once.count()
+    assert row.bad_amount_removed == once.filter("amount IS NULL OR amount <= 0").count()
+    good = once.filter("amount > 0")
+    assert row.bad_timestamp_removed == good.filter("ts = 'not-a-date'").count()
+    customers = spark.range(1, row.clean_customers_count + 1).withColumnRenamed("id", "customer_id")
+    assert row.clean_rows_remaining == good.filter("ts <> 'not-a-date'").join(customers, "customer_id").count()
+
+
+def test_recovered_orphans_join_the_clean_orders_once(spark, scratch):
+    """Made-up orders: 1 and 2 wait for their customers, of which only the first appears."""
+    rows = spark.createDataFrame([(7, 1, 1, 2.0, "", None), (8, 2, 1, 3.0, None, None), (None, 3, 1, 4.0, "a\nb", None)],
+                                 tables.CLEAN_ORDERS_SCHEMA)
+    held, clean = f"{scratch}/held", f"{scratch}/clean"
+    csv_io.write_quarantine(rows, held)
+    rows.limit(0).write.parquet(clean)
+    later = spark.createDataFrame([(7, "A", "NP", None), (7, "A", "US", None)], tables.CUSTOMER_VERSIONS_SCHEMA)
+    assert [tuple(r)[:5] for r in batch.recover_orphans(spark, held, clean, later).collect()] == [(7, 1, 1, 2.0, "")]
+    assert batch.recover_orphans(spark, held, clean, later).count() == 0
+    assert [r.order_id for r in spark.read.parquet(clean).collect()] == [1]
+    assert sorted(r.order_id for r in csv_io.read_csv(spark, held, tables.CLEAN_ORDERS_SCHEMA, line_breaks=True).collect()) == [2, 3]

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 
+import pytest
 from pyspark.sql import functions as F
 
 from orderwash.plans import cleaning
@@ -121,13 +122,8 @@ def test_reconciliation_fails_the_job_on_a_mismatch(spark):
     versions = customers(spark, [(1, "A", "NP", "2020-01-01")])
     latest = cleaning.latest_customers(versions)
     wrong_clean = cleaning.clean_orders(o, latest).union(cleaning.clean_orders(o, latest))
-    rec = cleaning.reconciliation(ledger_df(spark, o, versions), wrong_clean, cleaning.orphan_orders(o, latest))
-    try:
-        rec.collect()
-    except Exception as exc:
-        assert "reconciliation failed" in str(exc)
-    else:
-        raise AssertionError("a mismatched ledger must fail the job")
+    with pytest.raises(RuntimeError, match="reconciliation failed"):
+        cleaning.reconciliation(ledger_df(spark, o, versions), wrong_clean, cleaning.orphan_orders(o, latest)).count()
 
 
 def test_clean_orders_form_and_utc_time(spark):

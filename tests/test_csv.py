@@ -158,3 +158,14 @@ def test_replayed_quarantine_recovers_customers_that_appeared(spark, scratch):
     assert [r.order_id for r in recovered.collect()] == [1]
     assert sorted(r.order_id for r in still.collect()) == [2, 3]
     assert recovered.columns == list(CLEAN_ORDERS_SCHEMA.fieldNames())
+
+
+def test_any_text_and_number_round_trips(spark, scratch):
+    """Made-up texts with everything that CSV has to quote."""
+    texts = [None, "", " ", " a ", 'say "hi"', "a,b", "line\nbreak", "cr\rhere", "crlf\r\nhere", "back\\slash\\", '\\"', '"', "null", "#x"]
+    df = spark.createDataFrame([(i, t, float("nan") if i % 2 else 1.5, t) for i, t in enumerate(texts)],
+                               "i bigint, a string, x double, b string")
+    csv_io.write_csv(df, f"{scratch}/texts")
+    back = csv_io.read_csv(spark, f"{scratch}/texts", df.schema, line_breaks=True).orderBy("i").collect()
+    assert [(r.a, r.b) for r in back] == [(t, t) for t in texts]
+    assert [str(r.x) for r in back] == ["nan" if i % 2 else "1.5" for i in range(len(texts))]

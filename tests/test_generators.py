@@ -75,3 +75,11 @@ def test_generated_rows_ignore_the_session_time_zone(spark):
         other = _rows(generate.generate_orders(spark, 2000, seed=5))
     assert utc == other
     assert all(len(r[4]) == 19 for r in utc)
+
+
+def test_second_versions_are_a_random_three_percent(spark):
+    for n in (0, 10, 99, 250_100):
+        df = generate.generate_customers(spark, n=n)
+        twice = [r.customer_id for r in df.groupBy("customer_id").count().filter("count = 2").orderBy("customer_id").collect()]
+        assert len(twice) == int(0.03 * n) and df.count() == n + len(twice)
+    assert len({b - a for a, b in zip(twice, twice[1:])}) > 50

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from orderwash.plans import bands, jobs, reports, tuning
-from orderwash.session import conf_scope
+from orderwash.plans import bands, cleaning, jobs, reports, tuning
+from orderwash.session import conf_scope, materialise
 
 
 def plan(df) -> str:
@@ -28,10 +28,9 @@ def inputs(spark, small_folder):
 
 
 def test_merge_variant_is_sort_merge_without_broadcast(spark, inputs):
-    df = tuning.customer_country_revenue_merge(inputs.clean, inputs.latest)
-    text = formatted(df)
+    text = formatted(jobs.customer_country_revenue_merge(spark, inputs.folder))
     assert "SortMergeJoin Inner" in text
-    assert "BroadcastHashJoin Inner" not in text
+    assert "Broadcast" not in text
 
 
 def test_broadcast_variant_broadcasts_customers(spark, inputs):
@@ -87,6 +86,7 @@ def test_tuning_variants_agree(spark, inputs):
     base = rows(reports.revenue_by_customer_country(inputs.clean, inputs.latest))
     assert rows(tuning.customer_country_revenue_merge(inputs.clean, inputs.latest)) == base
     assert rows(tuning.customer_country_revenue_broadcast(inputs.clean, inputs.latest)) == base
+    assert rows(tuning.customer_country_revenue_broadcast(inputs.clean, inputs.latest, piece_rows=20)) == base
     for width in (1, 3, 17):
         assert rows(tuning.customer_country_revenue_sized(inputs.clean, inputs.latest, width)) == base
 
@@ -108,3 +108,18 @@ def test_agree_tolerates_last_bit_differences_only(spark):
     assert tuning.agree(left, right, ["k"])
     assert not tuning.agree(left, spark.createDataFrame([("a", 0.31), (None, 5.0)], "k string, v double"), ["k"])
     assert not tuning.agree(left, spark.createDataFrame([("a", 0.3)], "k string, v double"), ["k"])
+
+
+def test_a_hot_customer_is_split_when_orders_are_staged(spark):
+    """Made-up feed in which one customer has nearly all orders."""
+    feed = spark.range(200_000, numPartitions=8).selectExpr(
+        "id AS order_id", "IF(id % 50 = 0, id % 997, 1) AS customer_id", "1L AS product_id", "1.5D AS amount",
+        "'2025-01-01 00:00:00' AS ts", "'NP' AS country", "timestamp_seconds(id) AS loaded_at")
+    ids = materialise(spark.range(1000).withColumnRenamed("id", "customer_id"))
+    settings = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.coalescePartitions.enabled": "false",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10KB",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10KB"}
+    with conf_scope(spark, settings):
+        for df in (cleaning.stage_orders(feed, ids), cleaning.clean_orders(feed, ids), cleaning.orphan_orders(feed, ids)):
+            df.collect()
+            assert "skew=true" in plan(df)

@@ -6,6 +6,7 @@ import datetime as dt
 import math
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from orderwash.plans import bands, reports
@@ -106,13 +107,8 @@ def test_size_bands_agree_on_edges(spark):
 def test_size_band_parity_fails_on_disagreement(spark):
     df = clean(spark, [(1, 1, 1, 10.0, "US", T)])
     other = clean(spark, [(1, 1, 1, 100.0, "US", T)])
-    parity = bands.size_band_parity(bands.size_band_counts(df), bands.size_band_counts(other, impl="udf"))
-    try:
-        parity.collect()
-    except Exception as exc:
-        assert "disagree" in str(exc)
-    else:
-        raise AssertionError("disagreeing band counts must fail the job")
+    with pytest.raises(RuntimeError, match="disagree"):
+        bands.size_band_parity(bands.size_band_counts(df), bands.size_band_counts(other, impl="udf")).count()
     loose = bands.size_band_parity(bands.size_band_counts(df), bands.size_band_counts(other), strict=False)
     assert sorted(r.side for r in loose.collect()) == ["builtin_only", "udf_only"]
 
