@@ -107,15 +107,6 @@ def daily_revenue_on_time(staged: DataFrame, grace_days: int = 7) -> DataFrame:
     )
 
 
-def orders_with_parsed_time(orders: DataFrame) -> DataFrame:
-    """Raw rows with their strictly parsed time beside the text (for audits)."""
-    return orders.withColumn("ts_parsed", strict_timestamp("ts"))
-
-
-# Arrival delay buckets (loaded_at minus order time), upper bounds in days; the last is open.
-DELAY_BUCKETS = (("under_1_day", 1), ("1_to_7_days", 7), ("7_to_31_days", 31), ("over_31_days", None))
-
-
 def _delay_bucket(delay_seconds):
     expr = None
     for label, days in DELAY_BUCKETS:
