@@ -24,7 +24,7 @@ ANCHOR = 16
 #: Bytes that are hashed at once, and bytes of text that one group of strings is made for.
 CHUNK, GROUP = 1 << 20, 1 << 20
 #: Passes over the documents, each with its share of the strings, so that the disk holds one share at a time.
-PASSES = 3
+PASSES = 2
 _BASE = 0x9E3779B97F4A7C15
 _OF_BYTE = np.random.default_rng(50).integers(1, 2**63, 256, dtype=np.uint64)
 
