@@ -33,7 +33,7 @@ LOOSE = {
     "phone": r"(?<![0-9+(.-])\(?[0-9]{3}\)?[\x20.-]{1,2}[0-9]{3}[\x20.-][0-9]{4}(?![0-9])",
 }
 #: A text without a match of this has none of the pattern either.
-_HINT = {"email": "[@\\[(]", "ip": r"[0-9]\.[0-9]", "card": "[0-9][0-9 -]", "phone": "[0-9][0-9]"}
+_HINT = {"email": "[@\\[(]", "ip": r"[0-9]\.[0-9]", "card": "[0-9][0-9 -]", "phone": r"\+[0-9]|[0-9][0-9]"}
 
 #: Words near a span that speak for its kind, and ones that speak against any.
 CUES = {"email": "e-?mail|contact|write|reach|address", "ip": "ip|host|server|address|login|client",
@@ -191,6 +191,12 @@ def find_personal_data(docs: DataFrame, sure: float = 0.9, id_col: str = "doc_id
                                      F.array_sort(F.collect_list(F.when(F.col("base") | added, span))).alias("spans")).drop("row"))
 
 
+def count_of(spans: Column, kind: str) -> Column:
+    """Number of spans of one kind."""
+    wanted = KINDS.index(kind)
+    return F.size(F.filter(spans, lambda s: s["kind"] == wanted)).cast("long")
+
+
 def as_text(spans: Column) -> Column:
     """Spans as ``kind:start:end``, joined by commas."""
     names = F.array(*map(F.lit, KINDS))

@@ -55,8 +55,7 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Personal data in each document: counts by kind, a digest of the settled spans, and all spans."""
     found = personal_data.find_personal_data(_table(spark, folder, "documents"))
-    counts = [F.size(F.filter("base", lambda s, i=i: s["kind"] == i)).cast("long").alias(f"n_{kind}")
-              for i, kind in enumerate(personal_data.KINDS)]
+    counts = [personal_data.count_of(F.col("base"), kind).alias(f"n_{kind}") for kind in personal_data.KINDS]
     return found.select("doc_id", *counts, F.sha2(personal_data.as_text(F.col("base")), 256).alias("base_sha256"),
                         personal_data.as_text(F.col("spans")).alias("spans"))
 

@@ -9,7 +9,7 @@ import re
 import pytest
 import xxhash
 
-from orderwash.llm import (components, decontamination, exact_dedup, language, mixing, passages, personal_data, quality, sharding,
+from orderwash.llm import (components, decontamination, exact_dedup, language, mixing, passages, personal_data, quality, queries, sharding,
                            simhash, suffix_dedup)
 
 SCHEMA = "doc_id long, text string, lang string, source string, id string, size string, shard string"
@@ -166,13 +166,21 @@ def test_repeated_passages(docs, empty):
 def test_personal_data(spark, empty):
     # All addresses and numbers are made up for this test.
     cases = {"mail a.b@c.de or x@y.z_q@r.st": "email:5:13,email:17:22,email:22:29", "é 10.0.0.255 and 10.0.0.256": "ip:2:12",
-             "4111 1111 1111 1111 and 4111 1111 1111 1112": "card:0:19", "+1 (212) 555-0123.": "phone:0:17", "": "", None: "", "a." * 5000: ""}
+             "4111 1111 1111 1111 and 4111 1111 1111 1112": "card:0:19", "+1 (212) 555-0123.": "phone:0:17", "+1-2-3-4-5-6-7-8-9-0": "phone:0:20", "": "", None: "", "a." * 5000: ""}
     rows = spark.createDataFrame(list(enumerate(cases)), "doc_id long, text string")
     got = personal_data.find_personal_data(rows).select("doc_id", personal_data.as_text(personal_data.F.col("base")).alias("base")).collect()
     assert {r.doc_id: r.base for r in got} == dict(enumerate(cases.values()))
     assert personal_data.find_personal_data(empty).count() == 0
 
 
+def test_personal_data_is_counted_by_kind(spark, scratch):
+    # The addresses and the number are made up for this test.
+    rows = [(1, "1.2.3.4 then a@b.cd and e@f.gh, +1 212 555 0123"), (2, None)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
+    got = {r.doc_id: (r.n_email, r.n_ip, r.n_card, r.n_phone) for r in queries.personal_data_spans(spark, scratch).collect()}
+    assert got == {1: (2, 1, 0, 1), 2: (0, 0, 0, 0)}
+
+
 def test_votes_tell_good_labelers_from_bad():
     draw, seen = random.Random(1), {}
     for _ in range(4000):
