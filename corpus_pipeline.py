@@ -2,7 +2,7 @@
 
 ``run`` applies the stages one after another.  Each takes the documents that the
 one before it kept, and its result is written before the next one starts, so
-that a failure costs one stage at most.
+that a failure costs one stage at most.  Rows with the same id are one document: they stay or go together.
 """
 
 from __future__ import annotations
@@ -39,9 +39,11 @@ def drop_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeat or leave out whole documents so that the sources meet their target weights."""
-    copies = mixing.mix(docs, max_epochs=3, cut=False).select("doc_id", "copies").where("copies > 0").distinct()
-    return (docs.join(copies, "doc_id").withColumn("copies", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
-            .select(docs.columns))
+    # One row for each id, so that rows which repeat an id don't multiply each other.
+    copies = (mixing.mix(docs, max_epochs=3, cut=False).groupBy(F.col("doc_id").alias("_id"))
+              .agg(F.max("copies").cast("int").alias("_copies")).where("_copies > 0"))
+    return (docs.join(copies, F.col("doc_id").eqNullSafe(F.col("_id")))
+            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(docs.columns))
 
 
 def shard(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

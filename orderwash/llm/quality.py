@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import operator
 import re
 from collections import Counter
 from collections.abc import Iterator
@@ -18,19 +19,27 @@ from orderwash.llm.words import WORD, run_hashes, word_hashes
 #: Most labelled documents that the text model learns from, and most features that it keeps.
 TRAIN_ROWS, MOST_FEATURES = 20_000, 20_000
 #: A feature counts if it is in so many documents and its share among bad ones is so many standard errors off.
-LEAST_DOCS, LEAST_Z = 5, 5.0
+LEAST_DOCS, LEAST_Z = 5, 3.5
+#: A text is judged by so many of its most telling features; the many common words of a long text would outvote a few bad ones.
+JUDGED_BY = 10
 _MARKS = re.compile(r"[^\w\s]{2,}|\|")
 
 
 def features(text: str) -> set[str]:
-    """Distinct words, runs of punctuation, and coarse shares of new words, capitals and such runs."""
+    """Distinct words, runs of punctuation, and coarse shares of new and doubled words, capitals and such runs."""
     words, marks = WORD.findall(text.lower()), _MARKS.findall(text)
     found, n = set(words), max(1, len(words))
     capitals = sum(map(str.isupper, text[:: max(1, len(text) // 1000)]))
     shares = (("new", len(found) / n), ("capitals", capitals / min(max(1, len(text)), 1000)), ("marks", min(1.0, len(marks) / n)))
     # A share of new words means little in long texts, which repeat common words, so the length goes with it.
     size = int(math.log2(n)) // 2
-    return found | set(marks) | {f"<{name} {int(share * 5)} of 5, size {size}>" for name, share in shares}
+    doubled = f"<doubled {int(sum(map(operator.eq, words, words[1:])) / n * 5)} of 5>"
+    return found | set(marks) | {doubled} | {f"<{name} {int(share * 5)} of 5, size {size}>" for name, share in shares}
+
+
+def evidence(text: str, odds: dict[str, float]) -> float:
+    """Log odds that the most telling features of a text add up to."""
+    return math.fsum(sorted((odds[f] for f in features(text) if f in odds), key=lambda x: (-abs(x), x))[:JUDGED_BY])
 
 
 def _family(text: str) -> tuple[int, int]:
@@ -117,7 +126,7 @@ def score_documents(docs: DataFrame, labels: DataFrame, host: str = "source", pa
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            sums = [start + sum(odds.get(f, 0.0) for f in features(t or "")) for t in batch["text"]]
+            sums = [start + evidence(t or "", odds) for t in batch["text"]]
             yield batch[["id", "host", "path"]].assign(odds=np.clip(np.array(sums, float), -10, 10))
 
     scored = saved(rows.mapInPandas(score, "id long, host string, path string, odds double"))

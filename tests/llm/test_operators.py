@@ -200,6 +200,12 @@ def test_languages_on_held_out_texts(spark, empty):
     assert language.identify_languages(empty).count() == 0
 
 
+def test_few_bad_words_outweigh_many_common_ones():
+    odds = {f"common{i}": -0.5 for i in range(200)} | {"vile": 6.0, "awful": 6.0}
+    common = " ".join(f"common{i}" for i in range(200))
+    assert quality.evidence(f"vile {common} awful", odds) > 0 > quality.evidence(common, odds)
+
+
 def test_quality_scores_on_held_out_texts(spark, empty):
     # "vile" stands in for a toxic word; the texts are made up.
     rows = [(i, prose(i, 60) + (" vile" if i % 4 == 0 else ""), "en", f"s{i % 3}", "", "", "") for i in range(400)] + [(999, None, None, None, "", "", "")]
