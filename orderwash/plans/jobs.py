@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from orderwash.operators.skew import key_skew_profile as _key_skew_profile
 from orderwash.operators.skew import partition_skew_profile as _partition_skew_profile
-from orderwash.plans import audits, bands, batch, cleaning, landing, reports, sketches, tuning
+from orderwash.plans import audits, bands, batch, cleaning, landing, reports, segments, sketches, tuning
 from orderwash.session import materialise, use_utc, work_path
 from orderwash.sources import csv_io, csv_lines, generate, tables
 
@@ -258,6 +258,16 @@ def category_revenue_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     return reports.category_revenue_anomalies(inputs.clean, inputs.products)
 
 
+def customer_rfm_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Recency, frequency and revenue of every buying customer, each scored from 1 to 5 against all others."""
+    return segments.customer_rfm_scores(Inputs(spark, folder).clean)
+
+
+def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of products that customers buy on the same day, and how much more often than chance."""
+    return segments.products_bought_together(Inputs(spark, folder).clean)
+
+
 def size_band_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Clean orders per size band (built-in expression)."""
     return bands.size_band_counts(Inputs(spark, folder).clean)

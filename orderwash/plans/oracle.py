@@ -291,6 +291,25 @@ SELECT c.customer_id, l.name, l.country AS customer_country, COUNT(*) AS orders,
 FROM clean_orders c JOIN latest_customers l ON l.customer_id = c.customer_id
 GROUP BY c.customer_id, l.name, l.country""")
 
+CUSTOMER_RFM_SCORES_SQL = with_cleaning(f"""
+WITH s AS (
+  SELECT customer_id, CAST(MAX(ts) AS DATE) AS last_day, COUNT(*) AS orders, {MONEY} AS revenue
+  FROM clean_orders GROUP BY customer_id)
+SELECT customer_id, CAST((SELECT MAX(last_day) FROM s) - last_day AS INTEGER) AS days_since_last, orders, revenue,
+  CAST(1 + 5 * (rank() OVER (ORDER BY last_day) - 1) // COUNT(*) OVER () AS INTEGER) AS recency_score,
+  CAST(1 + 5 * (rank() OVER (ORDER BY orders) - 1) // COUNT(*) OVER () AS INTEGER) AS frequency_score,
+  CAST(1 + 5 * (rank() OVER (ORDER BY revenue) - 1) // COUNT(*) OVER () AS INTEGER) AS revenue_score
+FROM s""")
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = with_cleaning("""
+WITH b AS (SELECT DISTINCT customer_id, CAST(ts AS DATE) AS day, product_id FROM clean_orders),
+n AS (SELECT product_id, COUNT(*) AS n FROM b GROUP BY product_id),
+p AS (SELECT x.product_id AS product_a, y.product_id AS product_b, COUNT(*) AS baskets
+      FROM b x JOIN b y ON x.customer_id = y.customer_id AND x.day = y.day AND x.product_id < y.product_id GROUP BY 1, 2)
+SELECT product_a, product_b, baskets, na.n AS baskets_a, nb.n AS baskets_b,
+  CAST(baskets AS DOUBLE) * (SELECT COUNT(*) FROM (SELECT DISTINCT customer_id, day FROM b)) / (CAST(na.n AS DOUBLE) * nb.n) AS lift
+FROM p JOIN n na ON na.product_id = product_a JOIN n nb ON nb.product_id = product_b""")
+
 TOP_CUSTOMERS_PER_COUNTRY_SQL = with_cleaning(f"""
 WITH s AS (
   SELECT c.customer_id, l.name, l.country AS customer_country, {MONEY} AS revenue
@@ -449,6 +468,8 @@ ORACLE_SQL = {
     "best_category_per_country": BEST_CATEGORY_PER_COUNTRY_SQL,
     "revenue_by_country_category": REVENUE_BY_COUNTRY_CATEGORY_SQL,
     "customer_order_summary": CUSTOMER_ORDER_SUMMARY_SQL,
+    "customer_rfm_scores": CUSTOMER_RFM_SCORES_SQL,
+    "products_bought_together": PRODUCTS_BOUGHT_TOGETHER_SQL,
     "top_customers_per_country": TOP_CUSTOMERS_PER_COUNTRY_SQL,
     "monthly_revenue_by_category": MONTHLY_REVENUE_BY_CATEGORY_SQL,
     "cohort_revenue": COHORT_REVENUE_SQL,
