@@ -9,6 +9,7 @@ Tokens are runs of five words.
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import numpy as np
@@ -44,44 +45,117 @@ def compact_windows(hashes: np.ndarray, shortest: int) -> list[tuple[int, int, i
     return [w for w in found if w[2] - w[0] + 1 >= shortest]
 
 
+def _best_stretch(gains: np.ndarray, shortest: int) -> tuple[int, int] | None:
+    """Start and end of the stretch of at least ``shortest`` with the highest sum, if that is not negative."""
+    if len(gains) < shortest:
+        return None
+    sums = np.concatenate([[0.0], np.cumsum(gains)])
+    rise = sums[shortest:] - np.minimum.accumulate(sums[:len(sums) - shortest])
+    last = int(rise.argmax())
+    return (int(sums[:last + 1].argmin()), last + shortest) if rise[last] > -1e-6 else None
+
+
+def _in_order(places: np.ndarray) -> np.ndarray:
+    """Indexes of a longest rising subsequence."""
+    if (places[1:] > places[:-1]).all():
+        return np.arange(len(places))
+    tails, ends, before = [], [], []
+    for n, place in enumerate(places.tolist()):
+        at = bisect_left(tails, place)
+        before.append(ends[at - 1] if at else -1)
+        tails[at:at + 1], ends[at:at + 1] = [place], [n]
+    chain = [ends[-1]]
+    while before[chain[-1]] >= 0:
+        chain.append(before[chain[-1]])
+    return np.array(chain[::-1])
+
+
+def _aligned_stretch(at: np.ndarray, places: np.ndarray, size: int, shortest: int, similarity: float) -> tuple[int, int, int, int] | None:
+    """The most similar stretches when tokens ``at`` of one sequence of ``size`` are matched, in order, with ``places`` of the other.
+
+    Similarity is reached where (1 + similarity) * matches - similarity * (both lengths) isn't negative, and that sum
+    can be taken from running totals.
+    """
+    n = np.arange(len(at))
+    ends = (1 + similarity) * (n + 1) - similarity * (at + places + 2)
+    starts = (1 + similarity) * n - similarity * (at + places)
+    best = (-1e-6, 0, 0)
+    far = np.searchsorted(at, at - shortest + 1, "right") - 1  # the last start that is far enough from each end
+    if (far >= 0).any():
+        low = np.minimum.accumulate(starts)
+        rise = np.where(far >= 0, ends - low[far], -np.inf)
+        last = int(rise.argmax())
+        best = max(best, (float(rise[last]), int(starts[:far[last] + 1].argmin()), last))
+    # Matches that span less than the shortest length reach it with unmatched tokens beside them.
+    for many in range(max(1, int(similarity * shortest)), min(shortest, len(at) + 1)):
+        a, b = n[:len(n) - many + 1], n[many - 1:]
+        total = (1 + similarity) * many - similarity * (np.maximum(at[b] - at[a] + 1, shortest) + places[b] - places[a] + 1)
+        top = int(total.argmax())
+        best = max(best, (float(total[top]), top, top + many - 1))
+    _, a, b = best
+    if best[0] == -1e-6:
+        return None
+    start = max(0, min(int(at[a]), size - shortest))
+    return start, max(int(at[b]) + 1, start + shortest), int(places[a]), int(places[b]) + 1
+
+
 def common_passages(mine: np.ndarray, other: np.ndarray, shortest: int, similarity: float) -> list[tuple[int, int, int, int, float]]:
-    """Stretches of two token sequences that are at least so long and so similar, with their Jaccard similarity."""
+    """Stretches of two token sequences that are at least so long and so similar, with their Jaccard similarity.
+
+    Each part is first searched for the stretch with most tokens that the other sequence has anywhere, so that
+    sentences may change places, then for stretches that match in order, and last for those that are the same word for word.
+    """
     order = np.argsort(other, kind="stable")
-    at = np.searchsorted(other[order], mine).clip(max=len(other) - 1)
-    known = other[order][at] == mine
-    # If both stretches have as many tokens of their own, this share of known ones makes them similar enough.  Gains and
-    # losses are such that a stretch with just that share comes out even; the best sum is the passage.
+    ranked = other[order]
+    low, high = np.searchsorted(ranked, mine), np.searchsorted(ranked, mine, "right")
+    known, once = high > low, high - low == 1
+    place = order[low.clip(max=len(other) - 1)]
+    if (high - low > 1).any() and once.any():
+        # Of several places, take the one that best continues from the last token with a single one.
+        near = np.maximum.accumulate(np.where(once, np.arange(len(mine)), -1))
+        near = np.where(near < 0, once.argmax(), near)
+        wanted = (place[near] + np.arange(len(mine)) - near).clip(0, len(other) - 1)
+        keys = np.searchsorted(ranked, ranked) * len(other) + order
+        after = np.searchsorted(keys, low * len(other) + wanted)
+        a, b = (order[np.clip(x, low, np.maximum(high - 1, low)).clip(max=len(other) - 1)] for x in (after - 1, after))
+        place = np.where(abs(a - wanted) < abs(b - wanted), a, b)
+
+    def jaccard(a: int, b: int, c: int, d: int) -> float:
+        x, y = np.unique(mine[a:b]), np.unique(other[c:d])
+        both = len(np.intersect1d(x, y, assume_unique=True))
+        return both / (len(x) + len(y) - both)
+
+    # If both stretches have as many tokens of their own, this share of known ones makes them similar enough.
     share = 2 * similarity / (1 + similarity)
-    found, parts = [], [(0, len(mine), share)]
+    found, parts = [], [(0, len(mine))]
     while parts:
-        a, b, loss = parts.pop()
-        if b - a < shortest:
-            continue
-        sums = np.concatenate([[0.0], np.cumsum(np.where(known[a:b], 1 - share, -loss))])
-        rise = sums - np.minimum.accumulate(sums)
-        end = int(rise.argmax())
-        start = int(sums[:end + 1].argmin())
-        if end == start:
+        a, b = parts.pop()
+        # No stretch is more similar than its share of known tokens.
+        if _best_stretch(known[a:b] - similarity, shortest) is None:
             continue
-        parts += [(a, a + start, loss), (a + end, b, loss)]
-        if end - start < shortest:
-            continue
-        places = order[at[a + start:a + end][known[a + start:a + end]]]
-        if loss == share:
-            middle = int(np.sort(places)[len(places) // 2])
-            places = places[abs(places - middle) <= end - start]
-            first, last = int(places.min()), int(places.max()) + 1
-        else:
-            shifts, times = np.unique(places - np.arange(end - start), return_counts=True)
-            first = max(0, int(shifts[times.argmax()]))
-            last = min(first + end - start, len(other))
-        x, y = np.unique(mine[a + start:a + end]), np.unique(other[first:last])
-        both = len(np.intersect1d(x, y, assume_unique=True))
-        jaccard = both / (len(x) + len(y) - both)
-        if jaccard >= similarity:
-            found.append((a + start, a + end, first, last, jaccard))
-        elif loss == share:  # then only stretches that are the same word for word
-            parts.append((a + start, a + end, float(len(mine))))
+        hit = None
+        if best := _best_stretch(known[a:b] - share, shortest):
+            start, end = a + best[0], a + best[1]
+            places = place[start:end][known[start:end]]
+            places = places[abs(places - int(np.sort(places)[len(places) // 2])) <= end - start]
+            hit = (start, end, int(places.min()), int(places.max()) + 1)
+        if hit is None or jaccard(*hit) < similarity:
+            at = np.flatnonzero(known[a:b])
+            at = at[_in_order(place[a:b][at])]
+            best = _aligned_stretch(at, place[a:b][at], b - a, shortest, similarity)
+            hit = best and (a + best[0], a + best[1], *best[2:])
+        if hit is None or jaccard(*hit) < similarity:
+            runs, others = run_hashes(mine[a:b], shortest), run_hashes(other, shortest)
+            same = np.flatnonzero(np.isin(runs, others))
+            if not len(same):
+                continue
+            start, first = a + int(same[0]), int(np.flatnonzero(others == runs[same[0]])[0])
+            most = min(b - start, len(other) - first)
+            differ = np.flatnonzero(mine[start:start + most] != other[first:first + most])
+            size = int(differ[0]) if len(differ) else most
+            hit = (start, start + size, first, first + size)
+        found.append((*hit, jaccard(*hit)))
+        parts += [(a, hit[0]), (hit[1], b)]
     return found
 
 

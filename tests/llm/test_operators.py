@@ -163,6 +163,16 @@ def test_repeated_passages(docs, empty):
     assert passages.repeated_passages(empty).count() == 0
 
 
+def test_short_passages_with_an_edit_in_the_middle():
+    words, more = prose(40, 60).split(), prose(41, 70).split()
+    texts = {"changed": (words, [*words[:30], "changed", *words[31:]]), "put in": (more, [*more[:35], *prose(42, 6).split(), *more[35:]]),
+             "last word": (words[:50], [*words[:49], "changed"])}
+    for name, (first, later) in texts.items():
+        for a, b in ((first, later), (later, first)):
+            sides = [passages.run_hashes(passages.word_hashes([prose(43, 80) + " " + " ".join(x) + " " + prose(n, 80)])[0], 5) for n, x in ((44, a), (45, b))]
+            assert [x[-1] >= 0.8 for x in passages.common_passages(*sides, 46, 0.8)] == [True], name
+
+
 def test_personal_data(spark, empty):
     # All addresses and numbers are made up for this test.
     cases = {"mail a.b@c.de or x@y.z_q@r.st": "email:5:13,email:17:22,email:22:29", "é 10.0.0.255 and 10.0.0.256": "ip:2:12",
