@@ -163,9 +163,11 @@ def repeated_passages(docs: DataFrame, least_words: int = 50, similarity: float
                       id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Passages of at least ``least_words`` words that a document with a smaller id holds too.
 
-    For each of ``hashes`` hash functions every text is cut into compact windows.  A window is compared with the first document
+    For each of ``hashes`` hash functions every text is cut into compact windows.  A window is first compared with the first document
     that has one with the same lowest token, not with all others, so that a
-    passage in very many documents gives one link for each.  Where overlapping windows of at least ``agree`` hash functions link
+    passage in very many documents gives one link for each.  Windows whose lowest token is in no passage found so far go on to the
+    first of those left, as long as that settles many of them, and the rest to all smaller ids with that token: a common line must not
+    hide a passage around it.  Where overlapping windows of at least ``agree`` hash functions link
     the same two documents, the passages' tokens are compared.
 
     Returns a row for each passage: the id, ``first_id``, ``start`` and ``end`` (words; the end isn't
@@ -190,11 +192,11 @@ def repeated_passages(docs: DataFrame, least_words: int = 50, similarity: float
                     drawn = mixed(own[at:at + STEP + 2 * shortest] * odd)
                     for n, values in enumerate(drawn):
                         keys = values.view(np.int64)
-                        rows += [(int(keys[c]) ^ n, i, n, at + a, at + b) for a, c, b in compact_windows(values, shortest)]
+                        rows += [(int(keys[c]) ^ n, i, n, at + a, at + c, at + b) for a, c, b in compact_windows(values, shortest)]
                 if len(rows) > 50_000:
-                    yield pd.DataFrame(rows, columns=["key", "id", "hash", "left", "right"])
+                    yield pd.DataFrame(rows, columns=["key", "id", "hash", "left", "low", "right"])
                     rows = []
-            yield pd.DataFrame(rows, columns=["key", "id", "hash", "left", "right"])
+            yield pd.DataFrame(rows, columns=["key", "id", "hash", "left", "low", "right"])
 
     def take(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -209,22 +211,53 @@ def repeated_passages(docs: DataFrame, least_words: int = 50, similarity: float
                     rows.append((r.id, r.first_id, r.left + a, r.left + b + words - 1, r.first_left + c, r.first_left + d + words - 1, share))
             yield pd.DataFrame(rows, columns=["id", "first_id", "start", "end", "first_start", "first_end", "similarity"])
 
-    # Each step ends in written rows, after which its shuffled windows can go.
-    with (conf_scope(docs.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}),
-          scratch_table(texts.mapInPandas(cut, "key long, id long, hash int, left int, right int")) as windows):
-        first = saved(windows.groupBy("key").agg(F.min(F.struct("id", "left", "right")).alias("first"), F.max("id").alias("last"))
-                      .where("first.id < last").select("key", F.col("first.id").alias("first_id"), F.col("first.left").alias("first_left"), F.col("first.right").alias("first_right")))
+    def linked(met: DataFrame) -> DataFrame:
+        """Stretches in which enough hash functions link two documents."""
         pair = Window.partitionBy("id", "first_id").orderBy("left", "right")
         reached = F.max("right").over(pair.rowsBetween(Window.unboundedPreceding, -1))
-        links = (windows.join(first, "key").where("id > first_id")
-                 .withColumn("new", (F.coalesce(reached, F.lit(-1)) < F.col("left")).cast("int"))
-                 .withColumn("part", F.sum("new").over(pair.rowsBetween(Window.unboundedPreceding, 0))))
-        links = saved(links.groupBy("id", "first_id", "part").agg(
-            F.countDistinct("hash").alias("n"), F.min("left").alias("left"), F.max("right").alias("right"),
-            F.min("first_left").alias("first_left"), F.max("first_right").alias("first_right")).where(F.col("n") >= agree).drop("n", "part"))
-
-    schema = "id long, first_id long, left int, right int, first_left int"
-    others = links.join(texts.withColumnRenamed("id", "first_id"), "first_id").mapInPandas(take, schema + ", other binary")
-    found = others.join(texts, "id").mapInPandas(
-        verify, "id long, first_id long, start long, end long, first_start long, first_end long, similarity double")
+        return (met.withColumn("new", (F.coalesce(reached, F.lit(-1)) < F.col("left")).cast("int"))
+                 .withColumn("part", F.sum("new").over(pair.rowsBetween(Window.unboundedPreceding, 0)))
+                 .groupBy("id", "first_id", "part").agg(
+                     F.countDistinct("hash").alias("n"), F.min("left").alias("left"), F.max("right").alias("right"),
+                     F.min("first_left").alias("first_left"), F.max("first_right").alias("first_right"))
+                 .where(F.col("n") >= agree).drop("n", "part"))
+
+    def compared(links: DataFrame, before: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+        """The stretches that were not compared before, and the passages in them."""
+        links = saved(links if before is None else links.join(before, links.columns, "left_anti"))
+        schema = "id long, first_id long, left int, right int, first_left int"
+        others = links.join(texts.withColumnRenamed("id", "first_id"), "first_id").mapInPandas(take, schema + ", other binary")
+        return links, saved(others.join(texts, "id").mapInPandas(
+            verify, "id long, first_id long, start long, end long, first_start long, first_end long, similarity double"))
+
+    def unsettled(rows: DataFrame, found: DataFrame) -> DataFrame:
+        """Windows whose lowest token is in none of the passages."""
+        spans = found.groupBy("id").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+        inside = F.exists("spans", lambda x: (x["start"] <= F.col("low")) & (F.col("low") <= x["end"] - words))
+        return rows.join(spans, "id", "left").where(~F.coalesce(inside, F.lit(False))).drop("spans")
+
+    # Each step ends in written rows, after which its shuffled windows can go.
+    with (conf_scope(docs.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}),
+          scratch_table(texts.mapInPandas(cut, "key long, id long, hash int, left int, low int, right int")) as windows):
+        left, links, found = windows, None, None
+        while True:
+            first = saved(left.groupBy("key").agg(F.min(F.struct("id", "left", "right")).alias("first"), F.max("id").alias("last"))
+                          .where("first.id < last").select("key", F.col("first.id").alias("first_id"), F.col("first.left").alias("first_left"), F.col("first.right").alias("first_right")))
+            with scratch_table(left.join(first, "key").where("id > first_id")) as met:
+                new_links, new = compared(linked(met), links)
+                links, found = (new_links, new) if links is None else (links.union(new_links), found.union(new))
+                left = saved(unsettled(met.select(windows.columns), new))
+                few = left.count() >= 0.9 * met.count()
+            if few:
+                break
+        # A copy that is the same word for word has nothing to offer that its original has not.
+        span = F.min("left").alias("left"), F.max("right").alias("right")
+        left = saved(left.groupBy("key", "id", "hash").agg(*span))
+        holders = unsettled(windows.join(left.select("key").distinct(), "key", "left_semi"), found.where("similarity = 1"))
+        holders = holders.groupBy("key", "id").agg(*span).toDF("key", "first_id", "first_left", "first_right")
+        # These are so many that they are counted for each two documents, whether their windows overlap or not.
+        pairs = left.join(holders, "key").where("id > first_id").groupBy("id", "first_id").agg(
+            F.bit_or(F.expr("shiftleft(1L, hash)")).alias("n"), F.min("left").alias("left"), F.max("right").alias("right"),
+            F.min("first_left").alias("first_left"), F.max("first_right").alias("first_right"))
+        found = found.union(compared(pairs.where(F.bit_count("n") >= agree).drop("n"), links)[1])
     return found.distinct().withColumnRenamed("id", id_col)

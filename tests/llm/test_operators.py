@@ -163,6 +163,17 @@ def test_repeated_passages(docs, empty):
     assert passages.repeated_passages(empty).count() == 0
 
 
+def test_passages_behind_an_earlier_version(spark):
+    # Made-up texts: the first of three differs too much from the passage that the others share, but has most of its runs.
+    rows = []
+    for n in range(0, 60, 3):
+        words = prose(500 + n, 60).split()
+        for k, own in enumerate(([*words[:20], "changed", *words[21:40], "changed", *words[41:]], words, words)):
+            rows.append((n + k, " ".join([prose(800 + n + k, 30), *own, prose(900 + n + k, 30)])))
+    got = {(r.doc_id, r.first_id) for r in passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {(n + 2, n + 1) for n in range(0, 60, 3)}
+
+
 def test_short_passages_with_an_edit_in_the_middle():
     words, more = prose(40, 60).split(), prose(41, 70).split()
     texts = {"changed": (words, [*words[:30], "changed", *words[31:]]), "put in": (more, [*more[:35], *prose(42, 6).split(), *more[35:]]),
