@@ -29,8 +29,8 @@ def features(text: str) -> set[str]:
     """Distinct words, runs of punctuation, and coarse shares of new and doubled words, capitals and such runs."""
     words, marks = WORD.findall(text.lower()), _MARKS.findall(text)
     found, n = set(words), max(1, len(words))
-    capitals = sum(map(str.isupper, text[:: max(1, len(text) // 1000)]))
-    shares = (("new", len(found) / n), ("capitals", capitals / min(max(1, len(text)), 1000)), ("marks", min(1.0, len(marks) / n)))
+    capitals = sum(map(str.isupper, text))
+    shares = (("new", len(found) / n), ("capitals", capitals / max(1, len(text))), ("marks", min(1.0, len(marks) / n)))
     # A share of new words means little in long texts, which repeat common words, so the length goes with it.
     size = int(math.log2(n)) // 2
     doubled = f"<doubled {int(sum(map(operator.eq, words, words[1:])) / n * 5)} of 5>"

@@ -221,6 +221,11 @@ def test_languages_on_held_out_texts(spark, empty):
     assert language.identify_languages(empty).count() == 0
 
 
+def test_share_of_capitals_does_not_depend_on_length():
+    for n in (10, 900, 1000, 5000):
+        assert any(f.startswith("<capitals 2 of 5") for f in quality.features("aB" * n)), n
+
+
 def test_few_bad_words_outweigh_many_common_ones():
     odds = {f"common{i}": -0.5 for i in range(200)} | {"vile": 6.0, "awful": 6.0}
     common = " ".join(f"common{i}" for i in range(200))
