@@ -62,7 +62,7 @@ def contained_items(docs: DataFrame, items: DataFrame, words: int = 5, containme
     """Pairs of a document and an item of which it holds at least ``containment``.
 
     Items are short and documents may be very long, so the share counts against the item's distinct runs of
-    ``words`` words alone.  Items are partitioned by their number of runs.  An item of
+    ``words`` words alone.  Items of all sizes share one lookup table.  An item of
     n runs may miss some of them; its MinHash signature has one more than that of its smallest
     hashes, so that every document to be found holds one of the signature, however long it is.
     Documents that do are checked by comparing the runs as text.
