@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderwash.llm import (decontamination, exact_dedup, language, mixing, passages, personal_data, quality, sharding, simhash,
-                           suffix_dedup)
+from orderwash.llm import (decontamination, divergence, exact_dedup, language, mixing, passages, personal_data, pieces, quality,
+                           sharding, simhash, suffix_dedup)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -71,3 +73,16 @@ def texts_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Passages of 50 words or more that an earlier document holds nearly word for word."""
     return passages.repeated_passages(_table(spark, folder, "documents"))
+
+
+def tokenized_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document as ids of the tokenizer in TOKENIZER_DIR and decoded again, as counts and digests."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    found = pieces.decode(pieces.encode(_table(spark, folder, "documents"), model), model)
+    return found.select("doc_id", F.expr("length(tokens) div 4").alias("n_tokens"), F.sha2("tokens", 256).alias("ids_sha256"),
+                        F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"))
+
+
+def diverging_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language are from each other in their words, and the words that set each apart."""
+    return divergence.source_divergence(_table(spark, folder, "documents"), least_docs=30, top_terms=50)
