@@ -6,8 +6,9 @@ the terms.  Only prefixes that enough documents hold are made longer, until whol
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Iterator
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Iterator
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
@@ -15,62 +16,101 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderwash.llm.frames import saved, scratch_table
+from orderwash.llm.frames import saved
 
 #: Letters are those of ASCII, in lower case, and all other characters above ASCII.  Everything else parts terms.
 _LOWER = bytes(c + 32 if 65 <= c <= 90 else c if 97 <= c <= 122 or c >= 128 else 32 for c in range(256))
 #: Ends a whole term, so that it isn't taken for a prefix of longer ones.
 END = b"\0"
 #: Bytes of the first prefixes; each step doubles them.
-FIRST_PREFIX = 4
+FIRST_PREFIX = 6
+#: Bits of the filter that tells tasks which prefixes are open, 8 MB whatever the corpus.
+FILTER_BITS = 2**26
+#: Terms that a task adds up before it passes them on.
+TALLIED = 400_000
 #: Shares are whole numbers of this part.
 UNIT = 1_000_000_000
 
 
-def terms_of(docs: DataFrame) -> DataFrame:
-    """``lang`` and ``source`` of each document, and its distinct ``terms`` in order with how often it has them; nulls count as empty."""
+def _terms(text: str) -> list[bytes]:
+    return text.encode().translate(_LOWER).split()
 
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            terms, counts, ends = [], [], [0]
-            for text in batch["text"].to_pylist():
-                found = sorted(Counter(text.encode().translate(_LOWER).split()).items())
-                terms += [term for term, _ in found]
-                counts += [n for _, n in found]
-                ends.append(len(terms))
-            lists = [pa.ListArray.from_arrays(pa.array(ends, pa.int32()), flat) for flat in (pa.array(terms, pa.binary()), pa.array(counts, pa.int64()))]
-            yield pa.RecordBatch.from_arrays([batch["lang"], batch["source"], *lists], names=["lang", "source", "terms", "counts"])
 
-    rows = docs.select(*[F.coalesce(c, F.lit("")).alias(c) for c in ("lang", "source", "text")])
-    return rows.mapInArrow(counted, "lang string, source string, terms array<binary>, counts array<long>")
+class TermFilter:
+    """A fixed number of bits that are set where a prefix or term of a language may be in a table; it never misses one."""
+
+    def __init__(self, table: DataFrame, column: str):
+        place = F.crc32(F.concat(F.col("lang").cast("binary"), F.lit(END), column)) % FILTER_BITS + 1
+        blocks = table.groupBy(F.bitmap_bucket_number(place).alias("block")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
+        bits = bytearray(FILTER_BITS // 8)
+        for block, part in blocks.toLocalIterator():
+            bits[(block - 1) * len(part):block * len(part)] = part
+        self.bits = bytes(bits)
 
+    def select(self, lang: str, terms: Iterable[bytes], length: int | None = None) -> list[bytes]:
+        """The terms whose first ``length`` bytes may be in the table."""
+        bits, start, mask = self.bits, crc32(lang.encode() + END), FILTER_BITS - 1
+        return [t for t in terms if bits[(h := crc32(t[:length], start) & mask) >> 3] >> (h & 7) & 1]
 
-def _prefix(term: Column, length: int) -> Column:
-    return F.substring(F.concat(term, F.lit(END)), 1, length)
 
+def _tallies(found: dict[tuple, Counter], names: list[str]) -> pa.RecordBatch:
+    keys = zip(*[key for key, counter in found.items() for _ in counter])
+    groups = list(keys) or [()] * (len(names) - 2)
+    terms, counts = ([x for counter in found.values() for x in part(counter)] for part in (Counter.keys, Counter.values))
+    return pa.RecordBatch.from_arrays([*[pa.array(g, pa.string()) for g in groups], pa.array(terms, pa.binary()), pa.array(counts, pa.int64())], names=names)
 
-def frequent_terms(documents: DataFrame, least_docs: int) -> DataFrame:
+
+def frequent_terms(docs: DataFrame, least_docs: int) -> DataFrame:
     """``lang`` and ``term`` of all terms that at least ``least_docs`` documents of the language hold.
 
-    ``documents`` comes from ``terms_of``.  Each step reads it once, for terms that begin with a prefix that is still open.
+    Each step reads the documents' ``lang`` and ``text`` once, for terms that begin with a prefix that is still open.
+    Tasks know those by a filter of fixed size; what it lets through by chance is counted too, and then found to be rare.
     """
-    open_, kept, length, before = None, None, FIRST_PREFIX, 0
+    kept, open_, length, before = None, None, FIRST_PREFIX, 0
     while True:
-        still_open = F.filter("terms", lambda t: F.length(t) >= before)
-        rows = documents.select("lang", F.transform(still_open, lambda t: _prefix(t, length)).alias("prefixes"))
-        # Terms are sorted, so equal prefixes of one document stand side by side.
-        rows = rows.select("lang", F.explode(F.filter(
-            "prefixes", lambda p, i: (i == 0) | (p != F.get("prefixes", i - 1)))).alias("prefix"))
-        if open_ is not None:
-            rows = rows.withColumn("start", F.substring("prefix", 1, before)).join(open_, ["lang", "start"], "left_semi")
-        found = saved(rows.groupBy("lang", "prefix").agg(F.count("*").alias("docs")).where(F.col("docs") >= least_docs).drop("docs"))
+        def counted(batches: Iterator[pa.RecordBatch], length=length, before=before, open_=open_) -> Iterator[pa.RecordBatch]:
+            found = defaultdict(Counter)
+            for batch in batches:
+                for lang, text in zip(batch["lang"].to_pylist(), batch["text"].to_pylist()):
+                    terms = set(_terms(text))
+                    if open_:
+                        terms = open_.select(lang, [t for t in terms if len(t) >= before], before)
+                    found[lang,].update({(t + END)[:length] for t in terms})
+                    if len(found[lang,]) > TALLIED:
+                        yield _tallies({(lang,): found.pop((lang,))}, ["lang", "prefix", "docs"])
+            yield _tallies(found, ["lang", "prefix", "docs"])
+
+        rows = docs.select("lang", "text").mapInArrow(counted, "lang string, prefix binary, docs long")
+        found = saved(rows.groupBy("lang", "prefix").agg(F.sum("docs").alias("docs")).where(F.col("docs") >= least_docs).drop("docs"))
         whole = F.endswith("prefix", F.lit(END))
         complete = found.where(whole).select("lang", F.expr("substring(prefix, 1, length(prefix) - 1)").alias("term"))
         kept = complete if kept is None else kept.union(complete)
-        open_ = found.where(~whole).withColumnRenamed("prefix", "start")
-        if open_.isEmpty():
+        longer = found.where(~whole)
+        if longer.isEmpty():
             return kept
-        length, before = 2 * length, length
+        open_, length, before = TermFilter(longer, "prefix"), 2 * length, length
+
+
+def count_terms(docs: DataFrame, kept: DataFrame) -> DataFrame:
+    """``n``, how often each ``lang`` and ``source`` has each of the ``kept`` terms, if it has it at all."""
+    wanted = TermFilter(kept, "term")
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found, names = defaultdict(Counter), ["lang", "source", "term", "n"]
+
+        def selected() -> pa.RecordBatch:
+            return _tallies({key: Counter({t: counts[t] for t in wanted.select(key[0], counts)}) for key, counts in found.items()}, names)
+
+        for batch in batches:
+            for lang, source, text in zip(*(batch[c].to_pylist() for c in ("lang", "source", "text"))):
+                found[lang, source].update(_terms(text))
+            if sum(map(len, found.values())) > TALLIED:
+                yield selected()
+                found.clear()
+        yield selected()
+
+    rows = docs.select("lang", "source", "text").mapInArrow(counted, "lang string, source string, term binary, n long")
+    return rows.groupBy("lang", "source", "term").agg(F.sum("n").alias("n")).join(kept, ["lang", "term"], "left_semi")
 
 
 def _share(count: Column, total: Column, terms: Column) -> Column:
@@ -85,18 +125,17 @@ def source_divergence(docs: DataFrame, least_docs: int = 30, top_terms: int = 50
     Returns ``lang``, ``source``, ``part``, ``item``, ``value`` and ``rank``.  In part ``pair`` the item is another source, and the
     value sums the differences of all terms' shares.  In part ``term`` it is one of the ``top_terms`` terms whose share is
     furthest above that in the whole language.  Null languages, sources and texts count as empty ones; each row is a document.
+    The documents are read several times, so they should come from a table.
 
     Sources are compared in blocks of terms, with a task's memory bounded by the square of a language's sources, as its result is.
     """
-    with scratch_table(terms_of(docs)) as documents:
-        kept = saved(frequent_terms(documents, least_docs))
-        each = documents.select("lang", "source", F.explode(F.arrays_zip("terms", "counts")).alias("t"))
-        counts = saved(each.groupBy("lang", "source", F.col("t.terms").alias("term")).agg(F.sum("t.counts").alias("n"))
-                       .join(kept, ["lang", "term"], "left_semi"))
-        groups = documents.select("lang", "source").distinct()
-        sizes = counts.groupBy("lang", "source").agg(F.sum("n").alias("total"))
-        vocabulary = kept.groupBy("lang").agg(F.count("*").alias("terms"))
-        groups = saved(groups.join(sizes, ["lang", "source"], "left").join(vocabulary, "lang", "left").fillna(0, ["total", "terms"]))
+    docs = docs.select(*[F.coalesce(c, F.lit("")).alias(c) for c in ("lang", "source", "text")])
+    kept = saved(frequent_terms(docs, least_docs))
+    counts = saved(count_terms(docs, kept))
+    sizes = counts.groupBy("lang", "source").agg(F.sum("n").alias("total"))
+    vocabulary = kept.groupBy("lang").agg(F.count("*").alias("terms"))
+    groups = docs.select("lang", "source").distinct()
+    groups = saved(groups.join(sizes, ["lang", "source"], "left").join(vocabulary, "lang", "left").fillna(0, ["total", "terms"]))
 
     in_lang = Window.partitionBy("lang", "term")
     shares = (counts.withColumn("all", F.sum("n").over(in_lang)).join(groups, ["lang", "source"])

@@ -36,7 +36,8 @@ def test_texts_are_encoded_and_decoded_as_by_the_library(spark, model):
     assert pieces.encode(rows.limit(0), model).count() == 0
 
 
-def test_another_encoding_fails_the_job(spark, model, monkeypatch):
+def test_long_words_merge_as_short_ones_do(model):
     encoder = pieces.PieceEncoder(SentencePieceProcessor(model_file=model))
-    encoder.rank = {}  # No pair is merged any more.
-    assert encoder.encode("the") != np.array(encoder.library.encode("the"), "<u4").tobytes()
+    draw = random.Random(5)
+    words = list({"".join(draw.choices("aehintorsu中é\n▁", k=draw.randint(1, pieces.SHORT))) for _ in range(3000)})
+    assert encoder._merged_together(words) == [encoder._merged(word) for word in words]
