@@ -12,9 +12,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderwash.functions.columns import strict_date
+from orderwash.operators.periods import join_valid_on, valid_periods
 from orderwash.operators.skew import key_skew_profile as _key_skew_profile
 from orderwash.operators.skew import partition_skew_profile as _partition_skew_profile
-from orderwash.plans import audits, bands, batch, cleaning, landing, reports, segments, sketches, tuning
+from orderwash.plans import (audits, bands, batch, cleaning, landing, reports, retention, segments, shifts, sketches,
+                             tuning)
 from orderwash.session import materialise, use_utc, work_path
 from orderwash.sources import csv_io, csv_lines, generate, tables
 
@@ -43,6 +46,15 @@ class Inputs:
         # Ids come straight from the export: a window above it would keep Spark from splitting a hot customer.
         return cleaning.clean_orders(self.orders, self.versions)
 
+    @property
+    def valid(self) -> DataFrame:
+        """Orders before the customer rule.
+
+        What is added up per customer starts from these and meets the customers afterwards, with one
+        row for each, so that no task gets all orders of a hot customer.
+        """
+        return cleaning.valid_orders(self.orders)
+
     @property
     def orphans(self) -> DataFrame:
         return cleaning.orphan_orders(self.orders, self.versions)
@@ -268,6 +280,46 @@ def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
     return segments.products_bought_together(Inputs(spark, folder).clean)
 
 
+def products_bought_next(spark: SparkSession, folder: str) -> DataFrame:
+    """How many customers buy one product within 30 days after another."""
+    inputs = Inputs(spark, folder)
+    return retention.products_bought_next(inputs.valid, inputs.versions)
+
+
+def time_to_next_order(spark: SparkSession, folder: str) -> DataFrame:
+    """Days until customers buy again, per customer country, with the share still waiting."""
+    inputs = Inputs(spark, folder)
+    return retention.time_to_next_order(inputs.valid, inputs.latest)
+
+
+def active_customers_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated daily, weekly and four-weekly active customers, from daily sketches that are written as a table."""
+    path = work_path(spark, "daily_customer_sketches")
+    return retention.active_customers_by_day(landing.write_table(retention.daily_customer_sketches(Inputs(spark, folder).clean), path))
+
+
+def lasting_revenue_shifts(spark: SparkSession, folder: str) -> DataFrame:
+    """Periods of steady daily revenue of every category and product."""
+    inputs = Inputs(spark, folder)
+    return shifts.lasting_revenue_shifts(inputs.clean, inputs.products)
+
+
+def sales_cube(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders, customers and revenue at every level of country, category and month."""
+    inputs = Inputs(spark, folder)
+    return reports.sales_cube(inputs.clean, inputs.products)
+
+
+def orders_with_customer_at_order_time(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean orders with the customer's name and country on the day of the order; the customer history is written as a table."""
+    inputs = Inputs(spark, folder)
+    history = valid_periods(inputs.versions.select("customer_id", F.col("name").alias("customer_name"), F.col("country").alias("customer_country"), "signup_date"),
+                            "customer_id", strict_date("signup_date"), ["customer_name", "customer_country"]).drop("signup_date")
+    history = landing.write_table(history, work_path(spark, "customer_history"))
+    joined = join_valid_on(inputs.clean, history, "customer_id", F.to_date("ts"))
+    return joined.select(*cleaning.CLEAN_COLUMNS, "customer_name", "customer_country", "valid_from")
+
+
 def size_band_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Clean orders per size band (built-in expression)."""
     return bands.size_band_counts(Inputs(spark, folder).clean)

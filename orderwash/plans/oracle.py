@@ -438,6 +438,52 @@ WHERE {_amount_ok('amount')} AND {_parsed_ts('ts')} IS NOT NULL
   AND EXISTS (SELECT 1 FROM latest_customers c WHERE c.customer_id = d.customer_id)""")
 
 # Queries with a fixed result, by name.
+
+ORDERS_WITH_CUSTOMER_AT_ORDER_TIME_SQL = with_cleaning(f"""
+WITH dated AS (
+  SELECT DISTINCT customer_id, {_parsed_day('signup_date')} AS day, name, country FROM customer_versions WHERE customer_id IS NOT NULL),
+firsts AS (
+  SELECT customer_id, day, name, country FROM dated WHERE day IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY customer_id, day ORDER BY name ASC NULLS LAST, country ASC NULLS LAST) = 1)
+SELECT o.customer_id, o.order_id, o.product_id, o.amount, o.country, o.ts, v.name AS customer_name, v.country AS customer_country, v.day AS valid_from
+FROM clean_orders o ASOF LEFT JOIN firsts v ON o.customer_id = v.customer_id AND CAST(o.ts AS DATE) >= v.day
+""")
+
+SALES_CUBE_SQL = with_cleaning(f"""
+WITH sold AS (
+  SELECT o.country, p.category, CAST(date_trunc('month', o.ts) AS DATE) AS month, o.customer_id, o.amount
+  FROM clean_orders o JOIN products p USING (product_id))
+SELECT GROUPING(country) = 0 AS by_country, GROUPING(category) = 0 AS by_category, GROUPING(month) = 0 AS by_month, country, category, month,
+  COUNT(*) AS orders, COUNT(DISTINCT customer_id) AS customers, {MONEY} AS revenue
+FROM sold GROUP BY CUBE (country, category, month) HAVING COUNT(*) > 0
+""")
+
+PRODUCTS_BOUGHT_NEXT_SQL = with_cleaning("""
+WITH follows AS (
+  SELECT a.product_id AS product_a, b.product_id AS product_b, COUNT(DISTINCT a.customer_id) AS customers
+  FROM clean_orders a JOIN clean_orders b ON a.customer_id = b.customer_id AND a.product_id <> b.product_id
+    AND b.ts > a.ts AND b.ts <= a.ts + INTERVAL 720 HOURS
+  GROUP BY ALL),
+buyers AS (SELECT product_id AS product_a, COUNT(DISTINCT customer_id) AS customers_a FROM clean_orders GROUP BY ALL)
+SELECT product_a, product_b, customers, customers_a, customers / customers_a AS share FROM follows JOIN buyers USING (product_a)
+""")
+
+TIME_TO_NEXT_ORDER_SQL = with_cleaning("""
+WITH days AS (SELECT DISTINCT customer_id, CAST(ts AS DATE) AS day FROM clean_orders),
+waits AS (
+  SELECT c.country, lead(day) OVER (PARTITION BY d.customer_id ORDER BY day) AS next, day, (SELECT MAX(day) FROM days) AS today
+  FROM days d JOIN latest_customers c USING (customer_id)),
+lengths AS (SELECT country, COALESCE(next, today) - day AS days, next IS NOT NULL AS over FROM waits),
+counted AS (
+  SELECT l.country, l.days, COUNT(*) FILTER (over) AS ended,
+    (SELECT COUNT(*) FROM lengths r WHERE r.country = l.country AND r.days >= l.days) AS at_risk
+  FROM lengths l GROUP BY ALL HAVING COUNT(*) FILTER (over) > 0)
+SELECT country AS customer_country, CAST(days AS INTEGER) AS days, at_risk, ended,
+  (SELECT product(1 - s.ended / s.at_risk) FROM counted s WHERE s.country = c.country AND s.days <= c.days) AS still_waiting
+FROM counted c
+""")
+
+
 ORACLE_SQL = {
     "clean_orders": CLEAN_ORDERS_SQL,
     "latest_customers": LATEST_CUSTOMERS_SQL,
@@ -474,6 +520,10 @@ ORACLE_SQL = {
     "monthly_revenue_by_category": MONTHLY_REVENUE_BY_CATEGORY_SQL,
     "cohort_revenue": COHORT_REVENUE_SQL,
     "unknown_product_orders": UNKNOWN_PRODUCT_ORDERS_SQL,
+    "orders_with_customer_at_order_time": ORDERS_WITH_CUSTOMER_AT_ORDER_TIME_SQL,
+    "sales_cube": SALES_CUBE_SQL,
+    "products_bought_next": PRODUCTS_BOUGHT_NEXT_SQL,
+    "time_to_next_order": TIME_TO_NEXT_ORDER_SQL,
     "size_band_counts": SIZE_BAND_COUNTS_SQL,
     "size_band_counts_udf": SIZE_BAND_COUNTS_SQL,
     "size_band_by_country": SIZE_BAND_BY_COUNTRY_SQL,

@@ -185,6 +185,26 @@ def cohort_revenue(clean: DataFrame, latest: DataFrame, strategy: str = "auto")
     )
 
 
+CUBE = ("country", "category", "month")
+
+
+def sales_cube(clean: DataFrame, products: DataFrame) -> DataFrame:
+    """Orders, distinct customers and revenue at every level of order country, category and month, totals included.
+
+    ``by_country``, ``by_category`` and ``by_month`` tell what a row is split by.  Orders are first added up per
+    customer, so that each customer is then counted once per row, and the levels are made from those sums.
+    """
+    sold = enrich(clean.select("product_id", "customer_id", "country", "amount", F.trunc("ts", "month").alias("month")),
+                  products.select("product_id", "category"), "product_id")
+    each = sold.groupBy(*CUBE, "customer_id").agg(F.count(F.lit(1)).alias("orders"), money_sum("amount").alias("revenue"))
+    levels = [[*(c for i, c in enumerate(CUBE) if level >> i & 1), "customer_id"] for level in range(2 ** len(CUBE))]
+    split = [(F.grouping(c) == 0).alias(f"by_{c}") for c in CUBE]
+    of_customer = each.groupingSets([[F.col(c) for c in level] for level in levels], *CUBE, "customer_id").agg(
+        *split, F.sum("orders").alias("orders"), F.sum("revenue").alias("revenue"))
+    return of_customer.groupBy(*[f"by_{c}" for c in CUBE], *CUBE).agg(
+        F.sum("orders").cast("bigint").alias("orders"), F.count(F.lit(1)).alias("customers"), F.sum("revenue").cast("decimal(18,2)").alias("revenue"))
+
+
 def unknown_product_orders(clean: DataFrame, products: DataFrame, strategy: str = "auto") -> DataFrame:
     """Clean orders whose product is not in the product list, per product id."""
     from orderwash.operators.joins import unmatched
