@@ -166,8 +166,9 @@ def repeated_passages(docs: DataFrame, least_words: int = 50, similarity: float
     For each of ``hashes`` hash functions every text is cut into compact windows.  A window is first compared with the first document
     that has one with the same lowest token, not with all others, so that a
     passage in very many documents gives one link for each.  Windows whose lowest token is in no passage found so far go on to the
-    first of those left, as long as that settles many of them, and the rest to all smaller ids with that token: a common line must not
-    hide a passage around it.  Where overlapping windows of at least ``agree`` hash functions link
+    first of those left, as long as that settles many of them.  The rest mostly have their lowest token in a line that very many
+    documents share, which must not hide a passage around it.  They are searched again by the lowest tokens of two hash functions at once,
+    of which one lies outside the line for most.  Where overlapping windows of at least ``agree`` hash functions link
     the same two documents, the passages' tokens are compared.
 
     Returns a row for each passage: the id, ``first_id``, ``start`` and ``end`` (words; the end isn't
@@ -211,7 +212,7 @@ def repeated_passages(docs: DataFrame, least_words: int = 50, similarity: float
                     rows.append((r.id, r.first_id, r.left + a, r.left + b + words - 1, r.first_left + c, r.first_left + d + words - 1, share))
             yield pd.DataFrame(rows, columns=["id", "first_id", "start", "end", "first_start", "first_end", "similarity"])
 
-    def linked(met: DataFrame) -> DataFrame:
+    def linked(met: DataFrame, least: int) -> DataFrame:
         """Stretches in which enough hash functions link two documents."""
         pair = Window.partitionBy("id", "first_id").orderBy("left", "right")
         reached = F.max("right").over(pair.rowsBetween(Window.unboundedPreceding, -1))
@@ -220,7 +221,7 @@ def repeated_passages(docs: DataFrame, least_words: int = 50, similarity: float
                  .groupBy("id", "first_id", "part").agg(
                      F.countDistinct("hash").alias("n"), F.min("left").alias("left"), F.max("right").alias("right"),
                      F.min("first_left").alias("first_left"), F.max("first_right").alias("first_right"))
-                 .where(F.col("n") >= agree).drop("n", "part"))
+                 .where(F.col("n") >= least).drop("n", "part"))
 
     def compared(links: DataFrame, before: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
         """The stretches that were not compared before, and the passages in them."""
@@ -236,28 +237,35 @@ def repeated_passages(docs: DataFrame, least_words: int = 50, similarity: float
         inside = F.exists("spans", lambda x: (x["start"] <= F.col("low")) & (F.col("low") <= x["end"] - words))
         return rows.join(spans, "id", "left").where(~F.coalesce(inside, F.lit(False))).drop("spans")
 
-    # Each step ends in written rows, after which its shuffled windows can go.
-    with (conf_scope(docs.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}),
-          scratch_table(texts.mapInPandas(cut, "key long, id long, hash int, left int, low int, right int")) as windows):
-        left, links, found = windows, None, None
+    def search(rows: DataFrame, least: int, links: DataFrame | None, found: DataFrame | None) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """Compare windows with the first holder of their key, as long as that settles many; returns the rest, and all links and passages."""
+        left = rows
         while True:
             first = saved(left.groupBy("key").agg(F.min(F.struct("id", "left", "right")).alias("first"), F.max("id").alias("last"))
                           .where("first.id < last").select("key", F.col("first.id").alias("first_id"), F.col("first.left").alias("first_left"), F.col("first.right").alias("first_right")))
             with scratch_table(left.join(first, "key").where("id > first_id")) as met:
-                new_links, new = compared(linked(met), links)
+                new_links, new = compared(linked(met, least), links)
                 links, found = (new_links, new) if links is None else (links.union(new_links), found.union(new))
-                left = saved(unsettled(met.select(windows.columns), new))
+                left = saved(unsettled(met.select(rows.columns), new))
                 few = left.count() >= 0.9 * met.count()
             if few:
-                break
+                return left, links, found
+
+    def paired(rows: DataFrame) -> DataFrame:
+        """Two close windows of neighbouring hash functions as one, whose key stands for both lowest tokens."""
+        near = F.floor(F.col("low") / shortest)
+        one = rows.select("*", F.explode(F.array(near - 1, near, near + 1)).alias("near"))
+        other = rows.select(F.col("key").alias("key2"), "id", F.pmod(F.col("hash") - 1, F.lit(hashes)).alias("hash"), near.alias("near"),
+                            F.col("left").alias("left2"), F.col("low").alias("low2"), F.col("right").alias("right2"))
+        return one.join(other, ["id", "hash", "near"]).where(F.abs(F.col("low") - F.col("low2")) < shortest).select(
+            F.xxhash64("key", "key2").alias("key"), "id", "hash", F.least("left", "left2").alias("left"), "low", F.greatest("right", "right2").alias("right"))
+
+    # Each step ends in written rows, after which its shuffled windows can go.
+    with (conf_scope(docs.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}),
+          scratch_table(texts.mapInPandas(cut, "key long, id long, hash int, left int, low int, right int")) as windows):
+        left, links, found = search(windows, agree, None, None)
         # A copy that is the same word for word has nothing to offer that its original has not.
-        span = F.min("left").alias("left"), F.max("right").alias("right")
-        left = saved(left.groupBy("key", "id", "hash").agg(*span))
         holders = unsettled(windows.join(left.select("key").distinct(), "key", "left_semi"), found.where("similarity = 1"))
-        holders = holders.groupBy("key", "id").agg(*span).toDF("key", "first_id", "first_left", "first_right")
-        # These are so many that they are counted for each two documents, whether their windows overlap or not.
-        pairs = left.join(holders, "key").where("id > first_id").groupBy("id", "first_id").agg(
-            F.bit_or(F.expr("shiftleft(1L, hash)")).alias("n"), F.min("left").alias("left"), F.max("right").alias("right"),
-            F.min("first_left").alias("first_left"), F.max("first_right").alias("first_right"))
-        found = found.union(compared(pairs.where(F.bit_count("n") >= agree).drop("n"), links)[1])
+        with scratch_table(paired(saved(holders))) as pairs:
+            found = search(pairs, 1, links, found)[2]
     return found.distinct().withColumnRenamed("id", id_col)

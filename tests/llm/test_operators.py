@@ -174,6 +174,18 @@ def test_passages_behind_an_earlier_version(spark):
     assert got == {(n + 2, n + 1) for n in range(0, 60, 3)}
 
 
+def test_passages_around_a_very_common_line(spark):
+    # Made-up texts: all have the same line; some pairs also share what stands around it, a third of them with one word changed.
+    line, rows = prose(7, 20), [(n, " ".join([prose(2000 + n, 40), prose(7, 20), prose(5000 + n, 40)])) for n in range(200)]
+    for n in range(0, 120, 2):
+        passage = f"{prose(8000 + n, 24)} {line} {prose(9000 + n, 24)}".split()
+        changed = [*passage[:6], "changed", *passage[7:]] if n % 3 == 0 else passage
+        rows += [(1000 + n + k, " ".join([prose(3000 + n + k, 30), *own, prose(4000 + n + k, 30)])) for k, own in enumerate((passage, changed))]
+    got = {(r.doc_id, r.first_id) for r in passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    true = {(1001 + n, 1000 + n) for n in range(0, 120, 2)}
+    assert got <= true and len(got) >= 0.9 * len(true), len(got)
+
+
 def test_short_passages_with_an_edit_in_the_middle():
     words, more = prose(40, 60).split(), prose(41, 70).split()
     texts = {"changed": (words, [*words[:30], "changed", *words[31:]]), "put in": (more, [*more[:35], *prose(42, 6).split(), *more[35:]]),
