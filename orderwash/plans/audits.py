@@ -188,12 +188,29 @@ def last_valid_copies(orders: DataFrame, customers: DataFrame) -> DataFrame:
         *CLEAN_COLUMNS, "loaded_at")
 
 
-def order_corrections(clean: DataFrame, last: DataFrame) -> DataFrame:
-    """Orders that their last valid copy changes or brings back, with both versions' amount and time."""
+def changed_orders(clean: DataFrame, last: DataFrame) -> DataFrame:
+    """Last valid copies that differ from the clean order or have none, with that order's columns as ``old_...``."""
     old = clean.select(*[F.col(c).alias(f"old_{c}") for c in CLEAN_COLUMNS])
     same = F.lit(True)
     for c in CLEAN_COLUMNS:
         same = same & F.col(c).eqNullSafe(F.col(f"old_{c}"))
-    return last.join(old, F.col("order_id") == F.col("old_order_id"), "left").filter(~same).select(
+    return last.join(old, F.col("order_id") == F.col("old_order_id"), "left").filter(~same)
+
+
+def order_corrections(clean: DataFrame, last: DataFrame) -> DataFrame:
+    """Orders that their last valid copy changes or brings back, with both versions' amount and time."""
+    return changed_orders(clean, last).select(
         "order_id", "old_amount", F.col("amount").alias("new_amount"), "old_ts", F.col("ts").alias("new_ts"),
         F.col("loaded_at").alias("corrected_at"))
+
+
+def customer_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Customers who are ``added``, have ``left`` or have ``changed`` from one state of the customer table to the next."""
+    fields = ("name", "country", "signup_date")
+    a, b = (df.select(F.col("customer_id").alias(f"{side}_id"), *[F.col(c).alias(f"{side}_{c}") for c in fields]) for side, df in (("old", old), ("new", new)))
+    same = F.lit(True)
+    for c in fields:
+        same = same & F.col(f"old_{c}").eqNullSafe(F.col(f"new_{c}"))
+    change = F.when(F.col("old_id").isNull(), "added").when(F.col("new_id").isNull(), "left").when(~same, "changed")
+    joined = a.join(b, F.col("old_id") == F.col("new_id"), "full").withColumn("change", change).where("change is not null")
+    return joined.select(F.coalesce("old_id", "new_id").alias("customer_id"), "change", *[f"{side}_{c}" for c in fields for side in ("old", "new")])

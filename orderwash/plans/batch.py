@@ -56,7 +56,7 @@ def clean_and_report(spark: SparkSession, orders: DataFrame, versions: DataFrame
     staged = _write_table(stage_orders(orders, latest), f"{out}/staged_orders", partition_by="outcome")
     clean = staged_split(staged, CLEAN)
     write_quarantine(staged_split(staged, ORPHAN), f"{out}/orphan_orders")
-    orphans = read_csv(spark, f"{out}/orphan_orders", CLEAN_ORDERS_SCHEMA)
+    orphans = read_csv(spark, f"{out}/orphan_orders", CLEAN_ORDERS_SCHEMA, line_breaks=True)
 
     ledger = _write_table(quality_ledger(orders, staged, versions, latest, products), f"{out}/ledger")
     reconciliation(ledger, clean, orphans, strict=True)
@@ -70,11 +70,16 @@ def clean_and_report(spark: SparkSession, orders: DataFrame, versions: DataFrame
         "monthly_revenue": reports.monthly_revenue(clean, report_year),
         "best_category_per_country": reports.best_category_per_country(clean, products),
     }
+    write_reports(report_frames, f"{out}/reports")
+    return ledger
+
+
+def write_reports(frames: dict[str, DataFrame], folder: str) -> None:
+    """Write each report as one headed CSV file, replacing earlier ones."""
     with ThreadPoolExecutor(max_workers=REPORT_WRITERS) as pool:
-        writes = [pool.submit(write_csv, frame, f"{out}/reports/{name}", True) for name, frame in report_frames.items()]
+        writes = [pool.submit(write_csv, frame, f"{folder}/{name}", True) for name, frame in frames.items()]
         for write in writes:
             write.result()
-    return ledger
 
 
 def clean_and_report_files(spark: SparkSession, orders: str, customers: str, products: str, out_dir: str,

@@ -16,8 +16,8 @@ from orderwash.functions.columns import strict_date
 from orderwash.operators.periods import join_valid_on, valid_periods
 from orderwash.operators.skew import key_skew_profile as _key_skew_profile
 from orderwash.operators.skew import partition_skew_profile as _partition_skew_profile
-from orderwash.plans import (audits, bands, batch, cleaning, landing, reports, retention, segments, shifts, sketches,
-                             tuning)
+from orderwash.plans import (audits, bands, batch, cleaning, corrections, landing, reports, retention, segments,
+                             shifts, sketches, tuning)
 from orderwash.session import materialise, use_utc, work_path
 from orderwash.sources import csv_io, csv_lines, generate, tables
 
@@ -124,7 +124,7 @@ def orphan_orders(spark: SparkSession, folder: str) -> DataFrame:
     inputs = Inputs(spark, folder)
     path = work_path(spark, "orphan_orders")
     csv_io.write_quarantine(inputs.orphans, path)
-    return csv_io.read_csv(spark, path, tables.CLEAN_ORDERS_SCHEMA)
+    return csv_io.read_csv(spark, path, tables.CLEAN_ORDERS_SCHEMA, line_breaks=True)
 
 
 def quality_ledger(spark: SparkSession, folder: str) -> DataFrame:
@@ -178,7 +178,7 @@ def restated_revenue(spark: SparkSession, folder: str) -> DataFrame:
 def customer_country_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Customers whose versions disagree on country, with the kept country and clean-order count."""
     inputs = Inputs(spark, folder)
-    return audits.customer_country_changes(inputs.versions, inputs.latest, inputs.clean)
+    return audits.customer_country_changes(inputs.versions, inputs.latest, inputs.valid)
 
 
 # Reports -------------------------------------------------------------------------
@@ -202,7 +202,7 @@ def api_sql_parity(spark: SparkSession, folder: str) -> DataFrame:
 def top_customers(spark: SparkSession, folder: str) -> DataFrame:
     """The ten highest-revenue customers with their current name."""
     inputs = Inputs(spark, folder)
-    return reports.top_customers(inputs.clean, inputs.latest)
+    return reports.top_customers(inputs.valid, inputs.latest)
 
 
 def revenue_by_category(spark: SparkSession, folder: str) -> DataFrame:
@@ -214,7 +214,7 @@ def revenue_by_category(spark: SparkSession, folder: str) -> DataFrame:
 def aov_by_signup_year(spark: SparkSession, folder: str) -> DataFrame:
     """Mean order value by the year of the customer's current signup day."""
     inputs = Inputs(spark, folder)
-    return reports.aov_by_signup_year(inputs.clean, inputs.latest)
+    return reports.aov_by_signup_year(inputs.valid, inputs.latest)
 
 
 def monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
@@ -237,13 +237,13 @@ def revenue_by_country_category(spark: SparkSession, folder: str) -> DataFrame:
 def customer_order_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per-customer orders, revenue and first and last order time."""
     inputs = Inputs(spark, folder)
-    return reports.customer_order_summary(inputs.clean, inputs.latest)
+    return reports.customer_order_summary(inputs.valid, inputs.latest)
 
 
 def top_customers_per_country(spark: SparkSession, folder: str) -> DataFrame:
     """The three highest-revenue customers in each customer country."""
     inputs = Inputs(spark, folder)
-    return reports.top_customers_per_country(reports.customer_order_summary(inputs.clean, inputs.latest), 3)
+    return reports.top_customers_per_country(reports.customer_order_summary(inputs.valid, inputs.latest), 3)
 
 
 def monthly_revenue_by_category(spark: SparkSession, folder: str) -> DataFrame:
@@ -255,7 +255,7 @@ def monthly_revenue_by_category(spark: SparkSession, folder: str) -> DataFrame:
 def cohort_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Customers, orders and revenue per (signup year, order year)."""
     inputs = Inputs(spark, folder)
-    return reports.cohort_revenue(inputs.clean, inputs.latest)
+    return reports.cohort_revenue(inputs.valid, inputs.latest)
 
 
 def unknown_product_orders(spark: SparkSession, folder: str) -> DataFrame:
@@ -272,12 +272,14 @@ def category_revenue_anomalies(spark: SparkSession, folder: str) -> DataFrame:
 
 def customer_rfm_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Recency, frequency and revenue of every buying customer, each scored from 1 to 5 against all others."""
-    return segments.customer_rfm_scores(Inputs(spark, folder).clean)
+    inputs = Inputs(spark, folder)
+    return segments.customer_rfm_scores(inputs.valid, inputs.versions)
 
 
 def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
     """Pairs of products that customers buy on the same day, and how much more often than chance."""
-    return segments.products_bought_together(Inputs(spark, folder).clean)
+    inputs = Inputs(spark, folder)
+    return segments.products_bought_together(inputs.valid, inputs.versions)
 
 
 def products_bought_next(spark: SparkSession, folder: str) -> DataFrame:
@@ -353,7 +355,8 @@ def approx_amount_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_top_customers(spark: SparkSession, folder: str) -> DataFrame:
     """Customers holding at least one percent of clean orders."""
-    return sketches.heavy_hitter_customers(Inputs(spark, folder).clean, 0.01)
+    inputs = Inputs(spark, folder)
+    return sketches.heavy_hitter_customers(inputs.valid, 0.01, inputs.versions)
 
 
 # Tuning workloads -------------------------------------------------------------------
@@ -361,7 +364,7 @@ def approx_top_customers(spark: SparkSession, folder: str) -> DataFrame:
 def revenue_by_customer_country(spark: SparkSession, folder: str) -> DataFrame:
     """Unrounded revenue per customer country (join chosen by Spark)."""
     inputs = Inputs(spark, folder)
-    return reports.revenue_by_customer_country(inputs.clean, inputs.latest)
+    return reports.revenue_by_customer_country(inputs.valid, inputs.latest)
 
 
 def customer_country_revenue_merge(spark: SparkSession, folder: str) -> DataFrame:
@@ -379,7 +382,7 @@ def customer_country_revenue_broadcast(spark: SparkSession, folder: str) -> Data
 def customer_country_revenue_sized(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue per customer country with the shuffle sized to twice the cores for this job only."""
     inputs = Inputs(spark, folder)
-    return tuning.customer_country_revenue_sized(inputs.clean, inputs.latest)
+    return tuning.customer_country_revenue_sized(inputs.valid, inputs.latest)
 
 
 def skewed_revenue(spark: SparkSession, folder: str) -> DataFrame:
@@ -387,29 +390,34 @@ def skewed_revenue(spark: SparkSession, folder: str) -> DataFrame:
     return tuning.skewed_revenue(Inputs(spark, folder).clean)
 
 
-def recent_orders_with_category(spark: SparkSession, folder: str) -> DataFrame:
-    """Clean orders since 2025-01-01 with their product's category and price."""
-    inputs = Inputs(spark, folder)
-    return reports.recent_orders_with_category(inputs.clean, inputs.products)
+_recent_orders: dict[tuple[str, str], tuning.SharedResult] = {}
 
 
-def _shared_recent(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    inputs = Inputs(spark, folder)
-    recent = reports.recent_orders_with_category(inputs.clean, inputs.products)
-    return tuning.with_shared_recent(recent, {
-        "by_category": tuning.cached_revenue_by_category,
-        "by_month": tuning.cached_orders_by_month,
-    })
+def _shared_recent(spark: SparkSession, folder: str) -> tuning.SharedResult:
+    """The recent orders of a folder, which the two reports below share; a new one once both have been made."""
+    key = (spark.sparkContext.applicationId, folder)
+    if key not in _recent_orders or _recent_orders[key].released:
+        inputs = Inputs(spark, folder)
+        recent = reports.recent_orders_with_category(inputs.clean, inputs.products)
+        _recent_orders[key] = tuning.SharedResult(recent, ["by_category", "by_month"])
+    return _recent_orders[key]
+
+
+def recent_orders_with_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean orders since 2025-01-01 with their product's category and price, kept until both reports below have read them."""
+    return _shared_recent(spark, folder).frame
 
 
 def cached_revenue_by_category(spark: SparkSession, folder: str) -> DataFrame:
-    """Revenue per category over the shared, kept recent orders."""
-    return _shared_recent(spark, folder)["by_category"]
+    """Revenue per category over the shared recent orders."""
+    with _shared_recent(spark, folder).used_by("by_category") as recent:
+        return materialise(tuning.cached_revenue_by_category(recent))
 
 
 def cached_orders_by_month(spark: SparkSession, folder: str) -> DataFrame:
-    """Orders per month number over the shared, kept recent orders."""
-    return _shared_recent(spark, folder)["by_month"]
+    """Orders per month number over the shared recent orders."""
+    with _shared_recent(spark, folder).used_by("by_month") as recent:
+        return materialise(tuning.cached_orders_by_month(recent))
 
 
 def key_skew_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -460,7 +468,7 @@ def csv_sink_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
 
     path = work_path(spark, "revenue_by_country_csv")
     csv_io.write_csv(report(Inputs(spark, folder).clean), path, single_file=True)
-    return csv_io.read_csv(spark, path, reports.REVENUE_BY_COUNTRY_SCHEMA)
+    return csv_io.read_csv(spark, path, reports.REVENUE_BY_COUNTRY_SCHEMA, line_breaks=True)
 
 
 def quarantine_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
@@ -468,7 +476,7 @@ def quarantine_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     inputs = Inputs(spark, folder)
     path = work_path(spark, "orphan_quarantine")
     csv_io.write_quarantine(inputs.orphans, path)
-    return csv_io.read_csv(spark, path, tables.CLEAN_ORDERS_SCHEMA)
+    return csv_io.read_csv(spark, path, tables.CLEAN_ORDERS_SCHEMA, line_breaks=True)
 
 
 def clean_and_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -498,6 +506,33 @@ def apply_order_corrections(spark: SparkSession, folder: str) -> DataFrame:
     return audits.order_corrections(clean, last)
 
 
+def correct_published_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """Report figures that corrected orders change, with old and new value; writes the corrected reports.
+
+    The totals behind the published reports are written first, and then only changed by the corrections.
+    """
+    inputs = Inputs(spark, folder)
+    path = work_path(spark, "published")
+    clean = materialise(inputs.clean)
+    totals = {name: landing.write_table(df, f"{path}/totals/{name}")
+              for name, df in corrections.report_totals(clean, inputs.products, batch.REPORT_YEAR).items()}
+    latest = materialise(inputs.latest)
+    changes = materialise(corrections.signed_changes(clean, audits.last_valid_copies(inputs.orders, inputs.versions)))
+    corrected = corrections.apply_changes(totals, corrections.report_totals(changes, inputs.products, batch.REPORT_YEAR))
+    corrected = {name: materialise(df) for name, df in corrected.items()}
+    new = corrections.reports_from_totals(corrected, latest)
+    batch.write_reports(new, f"{path}/reports")
+    return corrections.changed_figures(corrections.reports_from_totals(totals, latest), new)
+
+
+def update_customer_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers who are new, have left or have changed in the next export; writes the customer table in its new state."""
+    inputs = Inputs(spark, folder)
+    new = cleaning.latest_customers(tables.read_table(spark, folder, "customer_versions_later")).where("customer_id is not null")
+    new = landing.write_table(new, work_path(spark, "customers"))
+    return audits.customer_changes(inputs.latest.where("customer_id is not null"), new)
+
+
 # Generators ---------------------------------------------------------------------------
 
 def generate_products(spark: SparkSession, folder: str) -> DataFrame:

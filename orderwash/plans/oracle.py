@@ -483,6 +483,21 @@ SELECT country AS customer_country, CAST(days AS INTEGER) AS days, at_risk, ende
 FROM counted c
 """)
 
+UPDATE_CUSTOMER_TABLE_SQL = with_cleaning(f"""
+WITH old AS (SELECT * FROM latest_customers WHERE customer_id IS NOT NULL),
+new AS (
+  SELECT customer_id, name, country, signup_date FROM customer_versions_later WHERE customer_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY {_parsed_day('signup_date')} DESC NULLS LAST,
+    name ASC NULLS LAST, country ASC NULLS LAST, signup_date ASC NULLS LAST) = 1)
+SELECT COALESCE(o.customer_id, n.customer_id) AS customer_id,
+  CASE WHEN o.customer_id IS NULL THEN 'added' WHEN n.customer_id IS NULL THEN 'left' ELSE 'changed' END AS change,
+  o.name AS old_name, n.name AS new_name, o.country AS old_country, n.country AS new_country,
+  o.signup_date AS old_signup_date, n.signup_date AS new_signup_date
+FROM old o FULL JOIN new n ON o.customer_id = n.customer_id
+WHERE o.customer_id IS NULL OR n.customer_id IS NULL OR o.name IS DISTINCT FROM n.name
+  OR o.country IS DISTINCT FROM n.country OR o.signup_date IS DISTINCT FROM n.signup_date
+""")
+
 
 ORACLE_SQL = {
     "clean_orders": CLEAN_ORDERS_SQL,
@@ -521,6 +536,7 @@ ORACLE_SQL = {
     "cohort_revenue": COHORT_REVENUE_SQL,
     "unknown_product_orders": UNKNOWN_PRODUCT_ORDERS_SQL,
     "orders_with_customer_at_order_time": ORDERS_WITH_CUSTOMER_AT_ORDER_TIME_SQL,
+    "update_customer_table": UPDATE_CUSTOMER_TABLE_SQL,
     "sales_cube": SALES_CUBE_SQL,
     "products_bought_next": PRODUCTS_BOUGHT_NEXT_SQL,
     "time_to_next_order": TIME_TO_NEXT_ORDER_SQL,

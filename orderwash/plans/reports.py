@@ -69,9 +69,8 @@ def top_customers(clean: DataFrame, latest: DataFrame, k: int = 10, strategy: st
     the join sees one row per customer instead of one per order.
     """
     per_customer = clean.groupBy("customer_id").agg(money_sum("amount").alias("revenue"))
-    best = top_k(per_customer, [F.desc("revenue"), F.asc("customer_id")], k)
-    named = enrich(best, latest.select("customer_id", "name"), "customer_id", strategy)
-    return named.select("customer_id", "name", "revenue").orderBy(F.desc("revenue"), F.asc("customer_id"))
+    named = enrich(per_customer, latest.select("customer_id", "name"), "customer_id", strategy)
+    return top_k(named.select("customer_id", "name", "revenue"), [F.desc("revenue"), F.asc("customer_id")], k)
 
 
 def revenue_by_category(clean: DataFrame, products: DataFrame, strategy: str = "auto") -> DataFrame:
@@ -236,7 +235,7 @@ def count_by_month(df: DataFrame) -> DataFrame:
 def revenue_by_customer_country(clean: DataFrame, latest: DataFrame, strategy: str = "auto") -> DataFrame:
     """Unrounded revenue per customer country (the customer's, not the order's)."""
     customers = latest.select("customer_id", F.col("country").alias("customer_country"))
-    joined = enrich(clean.select("customer_id", "amount"), customers, "customer_id", strategy)
+    joined = enrich(revenue_by(clean, "customer_id", name="amount"), customers, "customer_id", strategy)
     return revenue_by(joined, "customer_country")
 
 

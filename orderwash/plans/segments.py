@@ -1,4 +1,4 @@
-"""Customer segments and market baskets over clean orders."""
+"""Customer segments and market baskets over the valid orders of known customers."""
 
 from __future__ import annotations
 
@@ -6,43 +6,44 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderwash.functions.columns import money_sum
+from orderwash.operators.joins import matched
 from orderwash.operators.ranking import values_at_ranks
 from orderwash.session import materialise
 
 
-def customer_rfm_scores(clean: DataFrame, grades: int = 5) -> DataFrame:
+def customer_rfm_scores(orders: DataFrame, customers: DataFrame, grades: int = 5) -> DataFrame:
     """Every buying customer's recency, frequency and revenue, each scored from 1 to ``grades`` (best).
 
     A score is 1 plus the share of customers that are strictly worse, in whole
     steps of 1 / ``grades``, so equal values get equal scores.  Only the values at
     the borders between scores are looked up; customers are never ranked in one task.
     """
-    customers = materialise(clean.groupBy("customer_id").agg(
-        F.to_date(F.max("ts")).alias("last_day"), F.count(F.lit(1)).alias("orders"), money_sum("amount").alias("revenue")))
-    n, today = customers.agg(F.count(F.lit(1)), F.max("last_day")).first()
+    buyers = materialise(matched(orders.groupBy("customer_id").agg(
+        F.to_date(F.max("ts")).alias("last_day"), F.count(F.lit(1)).alias("orders"), money_sum("amount").alias("revenue")), customers, "customer_id"))
+    n, today = buyers.agg(F.count(F.lit(1)), F.max("last_day")).first()
     # A customer has the share k / grades below it just if the value at this rank is less than its own.
     ranks = [-(-k * n // grades) for k in range(1, grades)] if n else []
 
     def score(column: str):
         out = F.lit(1)
-        for border in values_at_ranks(customers, column, ranks):
+        for border in values_at_ranks(buyers, column, ranks):
             out = out + (F.col(column) > F.lit(border)).cast("int")
         return out
 
-    return customers.select(
+    return buyers.select(
         "customer_id", F.date_diff(F.lit(today).cast("date"), "last_day").alias("days_since_last"), "orders", "revenue",
         score("last_day").alias("recency_score"), score("orders").alias("frequency_score"), score("revenue").alias("revenue_score"))
 
 
-def products_bought_together(clean: DataFrame) -> DataFrame:
+def products_bought_together(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Pairs of products that a customer bought on one day, and how much more often than chance (``lift``).
 
     A basket is the set of products of one customer and day.  It has at most as many
     products as there are, however many orders the customer places, and pairs are counted
     before they are shuffled.
     """
-    baskets = materialise(clean.groupBy("customer_id", F.to_date("ts").alias("day"))
-                          .agg(F.array_sort(F.collect_set("product_id")).alias("products")).select("products"))
+    baskets = orders.groupBy("customer_id", F.to_date("ts").alias("day")).agg(F.array_sort(F.collect_set("product_id")).alias("products"))
+    baskets = materialise(matched(baskets, customers, "customer_id").select("products"))
     total = baskets.count()
     sold = materialise(baskets.select(F.explode("products").alias("product")).groupBy("product").agg(F.count(F.lit(1)).alias("n")))
     rest = F.slice("products", F.col("place") + 2, F.size("products"))

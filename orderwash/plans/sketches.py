@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderwash.operators.joins import matched
+
 
 # Relative standard deviation of the distinct-count sketch.
 DISTINCT_RSD = 0.01
@@ -36,13 +38,15 @@ def approx_amount_quantiles(clean: DataFrame, accuracy: int = QUANTILE_ACCURACY)
         F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"), F.col("_q")[2].alias("p99"))
 
 
-def heavy_hitter_customers(clean: DataFrame, share: float = 0.01) -> DataFrame:
-    """Customers holding at least ``share`` of clean orders, with their order counts.
+def heavy_hitter_customers(orders: DataFrame, share: float = 0.01, customers: DataFrame | None = None) -> DataFrame:
+    """Customers holding at least ``share`` of the orders, with their order counts.
 
     The counts are added up before the shuffle, so a customer with very many
-    orders sends one row per task.
+    orders sends one row per task.  With ``customers``, only orders of those count.
     """
-    counted = clean.groupBy("customer_id").agg(F.count(F.lit(1)).alias("n"))
-    total = clean.select(F.count(F.lit(1))).scalar()
+    counted = orders.groupBy("customer_id").agg(F.count(F.lit(1)).alias("n"))
+    if customers is not None:
+        counted = matched(counted, customers, "customer_id")
+    total = counted.select(F.sum("n")).scalar()
     return counted.filter(F.col("n") >= F.lit(share) * total).select(
         "customer_id", F.col("n").cast("double").alias("est_orders"))

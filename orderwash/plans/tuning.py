@@ -11,7 +11,8 @@ from __future__ import annotations
 import time
 from contextlib import contextmanager
 from functools import reduce
-from typing import Callable, Iterator
+from threading import Lock
+from typing import Callable, Iterable, Iterator
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -61,7 +62,6 @@ def customer_country_revenue_merge(orders: DataFrame, latest: DataFrame) -> Data
     """Revenue per customer country through a sort-merge join (neither side broadcast).
 
     The join keeps known customers only, so valid orders serve as well as clean ones.
-    Read from a written table, ``latest`` lets adaptive execution split a hot customer.
     """
     return revenue_by_customer_country(orders, latest, strategy="merge")
 
@@ -118,14 +118,35 @@ def shared(df: DataFrame, level: StorageLevel = StorageLevel.MEMORY_AND_DISK) ->
         kept.unpersist(blocking=True)
 
 
-def with_shared_recent(recent: DataFrame,
-                       consumers: dict[str, Callable[[DataFrame], DataFrame]]) -> dict[str, DataFrame]:
-    """Compute the shared input once, run every consumer on it, and release it.
+class SharedResult:
+    """A result that several named users read: computed by the first, kept, and released once all are done.
 
-    Consumer results are materialised before the shared input is released.
+    Users may come in any order, at the same time, and more than once.  One that comes after the release makes Spark compute the rows again.
     """
-    with shared(recent) as kept:
-        return {name: materialise(fn(kept)) for name, fn in consumers.items()}
+
+    def __init__(self, df: DataFrame, users: Iterable[str], level: StorageLevel = StorageLevel.MEMORY_AND_DISK):
+        self.frame = df.persist(level)
+        self._waiting = set(users)
+        self._reading = 0
+        self._lock = Lock()
+
+    @property
+    def released(self) -> bool:
+        return not self._waiting and not self._reading
+
+    @contextmanager
+    def used_by(self, user: str) -> Iterator[DataFrame]:
+        """Read the rows in this block; a user whose block fails still counts as waiting."""
+        with self._lock:
+            self._reading += 1
+        try:
+            yield self.frame
+            self._waiting.discard(user)
+        finally:
+            with self._lock:
+                self._reading -= 1
+                if self.released:
+                    self.frame.unpersist(blocking=True)
 
 
 def cached_revenue_by_category(recent: DataFrame) -> DataFrame:

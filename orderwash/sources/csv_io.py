@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
 from orderwash.functions.columns import TIMESTAMP_FORMAT, strict_timestamp
+from orderwash.sources.csv_records import csv_records
 
 _WRITE_OPTIONS = {
     "header": "true",
@@ -63,13 +64,15 @@ def read_csv(spark: SparkSession, path: str, schema: StructType, time_format: st
     read as text and parsed strictly with ``time_format``, so a value in any
     other form becomes null.  ``check_header`` makes the read fail when a
     file's header names differ from the schema's.  ``line_breaks`` allows for
-    line breaks in quoted text; each file is then read by one task, so large
-    tables should come as many files.
+    line breaks in quoted text.
     """
     text_schema = _text_schema(schema)
-    options = {**_READ_OPTIONS, "enforceSchema": "false" if check_header else "true",
-               "multiLine": str(line_breaks).lower()}
-    df = spark.read.schema(text_schema).options(**options).csv(path)
+    if line_breaks and not check_header:
+        row = F.from_csv("record", text_schema.toDDL(), _READ_OPTIONS)
+        df = csv_records(spark, path).select(row.alias("row")).select("row.*")
+    else:
+        options = {**_READ_OPTIONS, "enforceSchema": "false" if check_header else "true", "multiLine": str(line_breaks).lower()}
+        df = spark.read.schema(text_schema).options(**options).csv(path)
     return df.select([
         strict_timestamp(F.col(f.name), time_format).alias(f.name) if isinstance(f.dataType, TimestampType)
         else F.col(f.name)

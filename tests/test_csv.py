@@ -5,10 +5,14 @@ from __future__ import annotations
 import datetime as dt
 import glob
 import math
+import random
 from decimal import Decimal
 
+from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
+
 from orderwash.plans import cleaning, landing, reports
-from orderwash.sources import csv_io, csv_lines
+from orderwash.session import conf_scope
+from orderwash.sources import csv_io, csv_lines, csv_records
 from orderwash.sources.tables import CLEAN_ORDERS_SCHEMA, ORDER_CSV_LINES_SCHEMA
 from tests.builders import customers
 
@@ -169,3 +173,18 @@ def test_any_text_and_number_round_trips(spark, scratch):
     back = csv_io.read_csv(spark, f"{scratch}/texts", df.schema, line_breaks=True).orderBy("i").collect()
     assert [(r.a, r.b) for r in back] == [(t, t) for t in texts]
     assert [str(r.x) for r in back] == ["nan" if i % 2 else "1.5" for i in range(len(texts))]
+
+
+def test_line_breaks_in_a_file_that_many_tasks_read(spark, scratch):
+    # Made-up texts with quotes and line breaks in all places.
+    parts = ["a", '"', "\n", ",", " ", "é", '""', "\n\n", "x" * 30]
+    draw = random.Random(6)
+    rows = [(n, draw.random(), "".join(draw.choices(parts, k=draw.randint(1, 12))), None if n % 7 == 0 else "") for n in range(3000)]
+    rows = [(n, x, text if text.strip() else "t" + text, other) for n, x, text, other in rows]
+    schema = StructType([StructField(c, t) for c, t in (("n", LongType()), ("x", DoubleType()), ("text", StringType()), ("other", StringType()))])
+    csv_io.write_csv(spark.createDataFrame(rows, schema), scratch + "/one", single_file=True)
+    with conf_scope(spark, {"spark.sql.files.maxPartitionBytes": 4000, "spark.sql.files.openCostInBytes": 0}):
+        got = csv_io.read_csv(spark, scratch + "/one", schema, line_breaks=True)
+        assert sorted(map(tuple, got.collect())) == rows
+        assert csv_records.csv_records(spark, scratch + "/one").count() == 3000
+        assert spark.read.text(scratch + "/one").rdd.getNumPartitions() > 20

@@ -91,15 +91,44 @@ def test_tuning_variants_agree(spark, inputs):
         assert rows(tuning.customer_country_revenue_sized(inputs.clean, inputs.latest, width)) == base
 
 
-def test_shared_recent_orders_are_read_from_memory_then_released(spark, inputs):
-    recent = reports.recent_orders_with_category(inputs.clean, inputs.products)
-    with tuning.shared(recent) as kept:
-        assert "InMemoryTableScan" in formatted(tuning.cached_revenue_by_category(kept))
-        assert kept.storageLevel.useMemory
+def test_two_reports_read_one_computation_and_release_it(spark, inputs):
+    recent = jobs.recent_orders_with_category(spark, inputs.folder)
+    assert recent.storageLevel.useMemory
+    assert "InMemoryTableScan" in formatted(tuning.cached_revenue_by_category(recent))
+    months = jobs.cached_orders_by_month(spark, inputs.folder)
+    again = jobs.recent_orders_with_category(spark, inputs.folder)
+    assert again is recent and recent.storageLevel.useMemory
+    categories = jobs.cached_revenue_by_category(spark, inputs.folder)
     assert not recent.storageLevel.useMemory
-    results = tuning.with_shared_recent(recent, {"c": tuning.cached_revenue_by_category,
-                                                 "m": tuning.cached_orders_by_month})
-    assert results["c"].count() == reports.revenue_by(recent, "category").count()
+    assert months.agg({"count": "sum"}).first()[0] == recent.count()
+    assert categories.count() == recent.select("category").distinct().count()
+
+
+def test_a_failed_user_still_waits(spark):
+    shared = tuning.SharedResult(spark.range(3), ["one"])
+    with pytest.raises(ValueError), shared.used_by("one"):
+        raise ValueError
+    assert not shared.released and shared.frame.storageLevel.useMemory
+    with shared.used_by("one"):
+        pass
+    assert shared.released and not shared.frame.storageLevel.useMemory
+
+
+@pytest.mark.parametrize("name", ["top_customers", "customer_order_summary", "aov_by_signup_year", "cohort_revenue", "approx_top_customers",
+                                  "revenue_by_customer_country", "top_customers_per_country", "time_to_next_order"])
+def test_orders_are_added_up_per_customer_before_customers_join(spark, inputs, name):
+    with conf_scope(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        lines = getattr(jobs, name)(spark, inputs.folder)._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    scans = [i for i, line in enumerate(lines) if "Relation" in line and "loaded_at" in line]
+    for scan in scans:  # From the order feed upwards, the first step per customer must come before any join.
+        above, depth = [], len(lines[scan])
+        for line in reversed(lines[:scan]):
+            indent = len(line) - len(line.lstrip(" :+-"))
+            if indent < depth:
+                above.append(line.strip(" :+-"))
+                depth = indent
+        steps = [line for line in above if line.startswith(("Join", "Aggregate [customer_id"))]
+        assert not steps or steps[0].startswith("Aggregate"), steps
 
 
 def test_agree_tolerates_last_bit_differences_only(spark):
