@@ -498,6 +498,12 @@ WHERE o.customer_id IS NULL OR n.customer_id IS NULL OR o.name IS DISTINCT FROM
   OR o.country IS DISTINCT FROM n.country OR o.signup_date IS DISTINCT FROM n.signup_date
 """)
 
+ORDERS_AWAITING_CUSTOMERS_SQL = with_cleaning("""
+SELECT customer_id, order_id, product_id, amount, country, ts_parsed AS ts,
+  known_customer OR EXISTS (SELECT 1 FROM customer_versions_later c WHERE c.customer_id = s.customer_id) AS released
+FROM staged s WHERE amount_ok AND ts_parsed IS NOT NULL
+""")
+
 
 ORACLE_SQL = {
     "clean_orders": CLEAN_ORDERS_SQL,
@@ -564,6 +570,7 @@ ORACLE_SQL = {
     "orphan_recovery": ORPHAN_RECOVERY_SQL,
     "apply_order_corrections": ORDER_CORRECTIONS_SQL,
     "category_revenue_anomalies": CATEGORY_REVENUE_ANOMALIES_SQL,
+    "streaming_orders_await_customers": ORDERS_AWAITING_CUSTOMERS_SQL,
     "streaming_clean_orders": CLEAN_ORDERS_SQL,
     "streaming_orphan_quarantine": ORPHAN_ORDERS_SQL,
     "streaming_revenue_by_country": REVENUE_BY_COUNTRY_SQL,

@@ -1,8 +1,8 @@
 """Continuous cleaning of the order feed.
 
 The feed is a folder of Parquet files read as a stream in arrival order;
-each row carries its arrival mark (the file's modification time, then its
-path).  One stateful aggregation keeps, per order id in Spark's state
+each row carries its arrival mark (how often the query was started, then the
+time of its batch).  One stateful aggregation keeps, per order id in Spark's state
 store, the best copy by the survivor order, the first and last arrival and
 the number of copies seen; a second group (scope ``all``) keeps the running
 row count.  Per micro-batch the state is updated only for the ids in that
@@ -42,7 +42,7 @@ from orderwash.plans.cleaning import (
     SURVIVOR_ORDER,
 )
 from orderwash.session import conf_scope, use_utc
-from orderwash.sources.tables import ORDER_ROWS_SCHEMA
+from orderwash.sources.tables import CUSTOMER_VERSIONS_SCHEMA, ORDER_ROWS_SCHEMA
 
 CLEAN_TABLE = "clean"
 QUARANTINE = "orphans"
@@ -51,20 +51,22 @@ TOTALS = "country_totals"
 PROGRESS = "progress"
 CUSTOMER_IDS = "customer_ids"
 ARRIVAL = "arrival"
+CLEAN_ORDERS_DDL = "customer_id bigint, order_id bigint, product_id bigint, amount double, country string, ts timestamp"
 # State store for the per-order state: RocksDB keeps it off the executor heap and
 # checkpoints it incrementally, which suits a state that holds every order id.
 ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 
 
-def read_feed(spark: SparkSession, path: str, files_per_batch: int = 1, schema: StructType = ORDER_ROWS_SCHEMA
-              ) -> DataFrame:
-    """The order feed folder as a stream, oldest files first, with each row's arrival mark.
+def read_feed(spark: SparkSession, path: str, files_per_batch: int = 1, schema: StructType = ORDER_ROWS_SCHEMA,
+              out_dir: str | None = None) -> DataFrame:
+    """The feed folder as a stream, oldest files first, with each row's arrival mark.
 
     Pins the session time zone to UTC: order times are wall-clock strings read as UTC.
 
     The mark is the time at which the row's batch began, which Spark keeps for a
     replay.  It doesn't depend on file names or times, so files may land late or at the same time.
+    With ``out_dir``, the outputs of earlier runs, marks are higher than all of those, whatever the clock says.
     """
     use_utc(spark)
     stream = (
@@ -76,15 +78,22 @@ def read_feed(spark: SparkSession, path: str, files_per_batch: int = 1, schema:
     )
     # Epoch microseconds, zero padded, so marks compare as text whatever the session time zone.
     mark = F.format_string("%020d", F.unix_micros(F.current_timestamp()))
-    return stream.select(*schema.fieldNames(), mark.alias(ARRIVAL))
+    return stream.select(*schema.fieldNames(), F.concat(F.lit(_start_mark(spark, out_dir)), mark).alias(ARRIVAL))
 
 
-def order_state(feed: DataFrame) -> DataFrame:
+def _start_mark(spark: SparkSession, out_dir: str | None) -> str:
+    """The part of arrival marks that rises with each start; a letter sorts after the digits of marks without it."""
+    last = _latest(spark, f"{out_dir.rstrip('/')}/{PROGRESS}", "last_arrival string").first() if out_dir else None
+    starts = int(last.last_arrival[1:11]) if last and last.last_arrival and last.last_arrival.startswith("s") else 0
+    return f"s{starts + 1:010d}-"
+
+
+def order_state(feed: DataFrame, customers: DataFrame | None = None) -> DataFrame:
     """Per order id: best copy, first and last arrival and copies seen; plus one ``all`` group.
 
     Meant to run as a stateful streaming aggregation in update mode.  It is
     aggregated partially before the shuffle, so the ``all`` group and any
-    hot order id stay cheap.
+    hot order id stay cheap.  A feed of ``customers`` adds a group for each customer.
     """
     payload = SURVIVOR_ORDER
     scopes = F.explode(F.array(
@@ -92,6 +101,9 @@ def order_state(feed: DataFrame) -> DataFrame:
         F.struct(F.lit("all").alias("scope"), F.lit(None).cast("bigint").alias("key")),
     )).alias("g")
     rows = feed.select(scopes, *payload, ARRIVAL).select("g.scope", "g.key", *payload, ARRIVAL)
+    if customers is not None:
+        nothing = [F.lit(None).cast(ORDER_ROWS_SCHEMA[c].dataType).alias(c) for c in payload]
+        rows = rows.union(customers.select(F.lit("customer"), "customer_id", *nothing, ARRIVAL))
     best = F.struct(*nulls_last(*payload), F.struct(*payload).alias("row"))
     return rows.groupBy("scope", "key").agg(
         F.min(F.when(F.col("scope") == "order", best)).alias("best"),
@@ -101,14 +113,17 @@ def order_state(feed: DataFrame) -> DataFrame:
     )
 
 
-def _read_before_latest(spark: SparkSession, path: str, batch_id: int, schema: str) -> DataFrame:
-    """The newest batch folder below ``batch_id`` (the previous running figures)."""
+def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
     try:
-        earlier = spark.read.parquet(path).filter(F.col("batch") < batch_id)
+        return spark.read.parquet(path)
     except AnalysisException:
         return spark.createDataFrame([], schema)
-    last = earlier.select(F.max("batch")).scalar()
-    return earlier.filter(F.col("batch") == last).drop("batch")
+
+
+def _latest(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The newest batch folder of an output (the running figures)."""
+    every = _read_or_empty(spark, path, f"{schema}, batch int")
+    return every.filter(F.col("batch") == every.select(F.max("batch")).scalar()).drop("batch")
 
 
 class FeedCleaner:
@@ -121,6 +136,17 @@ class FeedCleaner:
         base = f"{self.out}/{name}"
         return base if batch_id is None else f"{base}/batch={batch_id}"
 
+    def before(self, spark: SparkSession, name: str, batch_id: int, schema: str) -> DataFrame:
+        """What the batch before this one wrote; no other folder is looked at."""
+        return _read_or_empty(spark, self.path(name, batch_id - 1), schema)
+
+    def known_customers(self, spark: SparkSession, new: DataFrame, batch_id: int) -> DataFrame:
+        return spark.read.parquet(self.path(CUSTOMER_IDS))
+
+    def write_orders(self, clean: DataFrame, orphans: DataFrame, batch_id: int) -> None:
+        clean.write.mode("overwrite").parquet(self.path(CLEAN_TABLE, batch_id))
+        orphans.write.mode("overwrite").parquet(self.path(QUARANTINE, batch_id))
+
     def __call__(self, updates: DataFrame, batch_id: int) -> None:
         updates = updates.persist()
         try:
@@ -130,20 +156,20 @@ class FeedCleaner:
 
     def _handle(self, updates: DataFrame, batch_id: int) -> None:
         spark = updates.sparkSession
-        previous = _read_before_latest(spark, self.path(PROGRESS), batch_id,
-                                       "rows_total bigint, last_arrival string").first()
+        previous = self.before(spark, PROGRESS, batch_id, "rows_total bigint, last_arrival string").first()
         rows_before = previous.rows_total if previous else 0
         newest_before = previous.last_arrival if previous else None
-        totals = updates.filter(F.col("scope") == "all").select("seen", "last_arrival").first()
+        newest = updates.agg(F.max("last_arrival")).first()[0] or newest_before
+        if newest_before is not None and newest <= newest_before and not updates.isEmpty():
+            raise RuntimeError("the clock went back while the feed was read; start the query again to process this batch")
+        totals = updates.filter(F.col("scope") == "all").select("seen").first()
         rows_total = totals.seen if totals else rows_before
-        newest = totals.last_arrival if totals else newest_before
 
-        fresh = updates.filter(F.col("scope") == "order")
-        if newest_before is not None:
-            fresh = fresh.filter(F.col("first_arrival") > F.lit(newest_before))
+        new = updates if newest_before is None else updates.filter(F.col("first_arrival") > F.lit(newest_before))
+        fresh = new.filter(F.col("scope") == "order")
         survivors = fresh.select(F.col("key").alias("order_id"), *[F.col(f"best.row.{c}").alias(c)
                                                                    for c in SURVIVOR_ORDER])
-        known = spark.read.parquet(self.path(CUSTOMER_IDS)).withColumn("known_customer", F.lit(True))
+        known = self.known_customers(spark, new, batch_id).withColumn("known_customer", F.lit(True))
         tagged = (
             survivors.withColumn("ts_parsed", strict_timestamp("ts"))
             .join(known, "customer_id", "left")
@@ -153,11 +179,9 @@ class FeedCleaner:
                         .otherwise(F.lit(CLEAN)))
         ).persist()
         try:
-            for name, outcome in ((CLEAN_TABLE, CLEAN), (QUARANTINE, ORPHAN)):
-                (tagged.filter(F.col("outcome") == outcome)
-                 .select("customer_id", "order_id", "product_id", "amount", "country",
-                         F.col("ts_parsed").alias("ts"))
-                 .write.mode("overwrite").parquet(self.path(name, batch_id)))
+            clean, orphans = (tagged.filter(F.col("outcome") == outcome).select(
+                "customer_id", "order_id", "product_id", "amount", "country", F.col("ts_parsed").alias("ts")) for outcome in (CLEAN, ORPHAN))
+            self.write_orders(clean, orphans, batch_id)
             ledger = tagged.agg(
                 F.count(F.lit(1)).alias("survivors"),
                 F.count_if(F.col("outcome") == BAD_AMOUNT).alias("bad_amount"),
@@ -175,7 +199,7 @@ class FeedCleaner:
     def _update_totals(self, spark: SparkSession, tagged: DataFrame, batch_id: int) -> None:
         """Running totals per order country after this batch: the previous totals plus this batch."""
         schema = "country string, revenue decimal(18,2), orders bigint"
-        previous = _read_before_latest(spark, self.path(TOTALS), batch_id, schema)
+        previous = self.before(spark, TOTALS, batch_id, schema)
         delta = tagged.filter(F.col("outcome") == CLEAN).groupBy("country").agg(
             money_sum("amount").alias("revenue"), F.count(F.lit(1)).alias("orders"))
         totals = previous.unionByName(delta).groupBy("country").agg(
@@ -183,6 +207,27 @@ class FeedCleaner:
         totals.write.mode("overwrite").parquet(self.path(TOTALS, batch_id))
 
 
+class WaitingFeedCleaner(FeedCleaner):
+    """Cleans orders while customers arrive as a second stream: an order waits until its customer is known.
+
+    Each batch writes the customers it brings, and all orders that still wait, so that it reads only the waiting orders of
+    the batch before.  Only new customers can release those.
+    """
+
+    def known_customers(self, spark: SparkSession, new: DataFrame, batch_id: int) -> DataFrame:
+        arrived = new.filter("scope = 'customer' AND key IS NOT NULL").select(F.col("key").alias("customer_id"))
+        arrived.write.mode("overwrite").parquet(self.path(CUSTOMER_IDS, batch_id))
+        return spark.read.parquet(self.path(CUSTOMER_IDS)).select("customer_id")
+
+    def write_orders(self, clean: DataFrame, orphans: DataFrame, batch_id: int) -> None:
+        spark = clean.sparkSession
+        waiting = self.before(spark, QUARANTINE, batch_id, CLEAN_ORDERS_DDL)
+        arrived = spark.read.parquet(self.path(CUSTOMER_IDS, batch_id))
+        released = waiting.join(arrived, "customer_id", "left_semi").select(*CLEAN_COLUMNS)
+        still = waiting.join(arrived, "customer_id", "left_anti").select(*CLEAN_COLUMNS)
+        super().write_orders(clean.union(released), orphans.union(still), batch_id)
+
+
 def start_feed_cleaning(feed: DataFrame, latest: DataFrame, out_dir: str, checkpoint: str,
                         available_now: bool = True, state_store: str | None = ROCKSDB_STATE_STORE) -> StreamingQuery:
     """Start cleaning ``feed`` (from ``read_feed``) into ``out_dir``; progress and state go to ``checkpoint``.
@@ -201,8 +246,12 @@ def start_feed_cleaning(feed: DataFrame, latest: DataFrame, out_dir: str, checkp
     except AnalysisException:
         latest.select("customer_id").filter(F.col("customer_id").isNotNull()).distinct() \
             .write.mode("overwrite").parquet(ids_path)
-    writer = (order_state(feed).writeStream.outputMode("update").foreachBatch(cleaner)
-              .option("checkpointLocation", checkpoint))
+    return _start(order_state(feed), cleaner, checkpoint, available_now, state_store)
+
+
+def _start(state: DataFrame, cleaner: FeedCleaner, checkpoint: str, available_now: bool, state_store: str | None) -> StreamingQuery:
+    spark = state.sparkSession
+    writer = state.writeStream.outputMode("update").foreachBatch(cleaner).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     if state_store is None:
         return writer.start()
@@ -219,20 +268,24 @@ def _read_all(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 def streamed_clean_orders(spark: SparkSession, out_dir: str) -> DataFrame:
     """Everything the stream has accepted so far, in the clean-orders form."""
-    schema = "customer_id bigint, order_id bigint, product_id bigint, amount double, country string, ts timestamp"
-    return _read_all(spark, f"{out_dir.rstrip('/')}/{CLEAN_TABLE}", schema).select(*CLEAN_COLUMNS)
+    return _read_all(spark, f"{out_dir.rstrip('/')}/{CLEAN_TABLE}", CLEAN_ORDERS_DDL).select(*CLEAN_COLUMNS)
 
 
 def streamed_orphans(spark: SparkSession, out_dir: str) -> DataFrame:
     """The orphan quarantine filled by the stream so far."""
-    schema = "customer_id bigint, order_id bigint, product_id bigint, amount double, country string, ts timestamp"
-    return _read_all(spark, f"{out_dir.rstrip('/')}/{QUARANTINE}", schema).select(*CLEAN_COLUMNS)
+    return _read_all(spark, f"{out_dir.rstrip('/')}/{QUARANTINE}", CLEAN_ORDERS_DDL).select(*CLEAN_COLUMNS)
+
+
+def orders_and_waiting(spark: SparkSession, out_dir: str) -> DataFrame:
+    """All valid orders of two streams so far; ``released`` tells whether the customer has arrived."""
+    waiting = _latest(spark, f"{out_dir.rstrip('/')}/{QUARANTINE}", CLEAN_ORDERS_DDL).select(*CLEAN_COLUMNS)
+    return streamed_clean_orders(spark, out_dir).withColumn("released", F.lit(True)).union(waiting.withColumn("released", F.lit(False)))
 
 
 def streamed_revenue_by_country(spark: SparkSession, out_dir: str) -> DataFrame:
     """The newest running per-country totals."""
     path = f"{out_dir.rstrip('/')}/{TOTALS}"
-    return _read_before_latest(spark, path, 1 << 62, "country string, revenue decimal(18,2), orders bigint")
+    return _latest(spark, path, "country string, revenue decimal(18,2), orders bigint")
 
 
 def streamed_quality_ledger(spark: SparkSession, out_dir: str, versions: DataFrame, latest: DataFrame,
@@ -298,5 +351,16 @@ def clean_feed(spark: SparkSession, feed_path: str, customers: DataFrame, out_di
     """
     from orderwash.plans.cleaning import latest_customers
 
-    feed = read_feed(spark, feed_path, files_per_batch)
+    feed = read_feed(spark, feed_path, files_per_batch, out_dir=out_dir)
     return start_feed_cleaning(feed, latest_customers(customers), out_dir, checkpoint, available_now)
+
+
+def clean_two_feeds(spark: SparkSession, orders_path: str, customers_path: str, out_dir: str, checkpoint: str, files_per_batch: int = 1,
+                    available_now: bool = True) -> StreamingQuery:
+    """Start cleaning order files while customer files land too; orders wait for their customer, however long.
+
+    Read the results with ``orders_and_waiting``; restart with the same ``checkpoint`` to resume.
+    """
+    orders = read_feed(spark, orders_path, files_per_batch, out_dir=out_dir)
+    customers = read_feed(spark, customers_path, files_per_batch, CUSTOMER_VERSIONS_SCHEMA, out_dir)
+    return _start(order_state(orders, customers), WaitingFeedCleaner(out_dir), checkpoint, available_now, ROCKSDB_STATE_STORE)

@@ -127,3 +127,41 @@ def test_orders_in_files_of_equal_or_older_time_are_kept(spark, scratch, late_ti
             os.utime(path, (when, when))
         stream.clean_feed(spark, f"{scratch}/in/*", customers, f"{scratch}/out", f"{scratch}/check").awaitTermination()
     assert {r.order_id for r in stream.streamed_clean_orders(spark, f"{scratch}/out").collect()} == {1, 2, 3, 4}
+
+
+def _forget_last_commit(checkpoint):
+    last = max(int(n) for n in os.listdir(f"{checkpoint}/commits") if n.isdigit())
+    for name in (f"{last}", f".{last}.crc"):
+        Path(checkpoint, "commits", name).unlink(missing_ok=True)
+
+
+def test_no_order_is_lost_when_the_clock_was_ahead(spark, scratch, monkeypatch):
+    versions = customers(spark, [(1, "A", "US", "2020-01-01")])
+    clean = [spark, f"{scratch}/landing/*", versions, f"{scratch}/out", f"{scratch}/checkpoint"]
+    orders(spark, [order(1)]).write.parquet(f"{scratch}/landing/1")
+    with monkeypatch.context() as ahead:
+        micros = F.unix_micros
+        ahead.setattr(stream.F, "unix_micros", lambda time: micros(time) + 3_600_000_000)
+        stream.clean_feed(*clean).awaitTermination()
+    orders(spark, [order(1), order(2)]).write.parquet(f"{scratch}/landing/2")
+    for _ in range(2):
+        stream.clean_feed(*clean).awaitTermination()
+        assert sorted(r.order_id for r in stream.streamed_clean_orders(spark, f"{scratch}/out").collect()) == [1, 2]
+        _forget_last_commit(f"{scratch}/checkpoint")
+
+
+def test_orders_wait_for_their_customers(spark, scratch):
+    """Made-up feeds; customers arrive before, with and after their orders, or never."""
+    steps = [([order(1), order(2, customer_id=2), order(3, customer_id=None), order(4, customer_id=9)], [1, None]),
+             ([order(2, customer_id=1), order(5, customer_id=3), order(6, amount=-1.0)], [3, 1]),
+             ([], [2]), ([order(7, customer_id=2), order(4, customer_id=1)], [5])]
+    paths = f"{scratch}/orders/*", f"{scratch}/customers/*", f"{scratch}/out", f"{scratch}/checkpoint"
+    for n, (some_orders, ids) in enumerate(steps):
+        if some_orders:
+            orders(spark, some_orders).write.parquet(f"{scratch}/orders/{n}")
+        customers(spark, [(i, "A", "US", None) for i in ids]).write.parquet(f"{scratch}/customers/{n}")
+        stream.clean_two_feeds(spark, *paths).awaitTermination()
+        if n == 2:
+            _forget_last_commit(paths[3])
+    got = sorted((r.order_id, r.customer_id, r.released) for r in stream.orders_and_waiting(spark, paths[2]).collect())
+    assert got == [(1, 1, True), (2, 2, True), (3, None, False), (4, 9, False), (5, 3, True), (7, 2, True)]
