@@ -8,12 +8,12 @@ has the smallest angle to the text's is the answer.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,7 +22,7 @@ WIDTH, RUN = 1024, 3
 TRAIN_TEXTS = 1000
 #: Characters of a text that are counted at once.
 PART = 1_000_000
-_NOT_LETTERS = re.compile(r"[\W\d_]+")
+_NOT_LETTERS = regex.compile(r"\P{L}+")
 
 
 @lru_cache(maxsize=1 << 14)
@@ -84,7 +84,8 @@ def prototypes(docs: DataFrame, train_texts: int = TRAIN_TEXTS) -> dict[str, np.
     known = docs.where("lang is not null and text is not null")
     rank = F.row_number().over(Window.partitionBy("lang").orderBy("draw", "id"))
     chosen = known.select("lang", "id", F.xxhash64("id").alias("draw")).withColumn("rank", rank).where(F.col("rank") <= train_texts)
-    sums = (known.join(chosen.select("id", "lang").distinct(), ["id", "lang"], "left_semi").select("lang", "text")
+    # At most train_texts ids of each language, so that the texts stay where they are.
+    sums = (known.join(F.broadcast(chosen.select("id", "lang").distinct()), ["id", "lang"], "left_semi").select("lang", "text")
             .mapInPandas(bundle, "lang string, i int, x double").groupBy("lang", "i").agg(F.sum("x").alias("x")))
     found: dict[str, np.ndarray] = {}
     for r in sums.toLocalIterator():

@@ -28,10 +28,13 @@ def water_fill(sources: DataFrame, max_epochs: float) -> DataFrame:
     """
     capped = sources.withColumn("_cap", F.col("source_size") * F.lit(float(max_epochs)))
     order = Window.orderBy(F.col("_cap") / F.col("weight"), "source")
-    before, onward = order.rowsBetween(Window.unboundedPreceding, -1), order.rowsBetween(0, Window.unboundedFollowing)
-    everything = Window.partitionBy()
-    left = F.sum("source_size").over(everything) - F.coalesce(F.sum("_cap").over(before), F.lit(0.0))
-    return (capped.withColumn("_level", left / F.sum("weight").over(onward))
+    before, everything = order.rowsBetween(Window.unboundedPreceding, -1), Window.partitionBy()
+
+    def rest(total: str, of_earlier: str) -> Column:
+        return F.sum(total).over(everything) - F.coalesce(F.sum(of_earlier).over(before), F.lit(0.0))
+
+    # Rounding must not leave less than a source's own weight.
+    return (capped.withColumn("_level", rest("source_size", "_cap") / F.greatest(rest("weight", "weight"), "weight"))
             .withColumn("target", F.least(F.col("weight") * F.max("_level").over(everything), F.col("_cap")))
             .drop("_cap", "_level"))
 

@@ -47,10 +47,12 @@ GAZETTEER = {"email": r"(?i)(com|org|net|edu|gov|io|de|fr|es|uk|info)$", "ip": r
 def _matches(text: Column, kind: str, pattern: str, loose: bool) -> Column:
     """All matches with the length of the text between each and the one before, and with what stands around them."""
     parts, values = F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    found = F.transform(values, lambda value, i: F.struct(
-        F.lit(KINDS.index(kind)).alias("kind"), F.lit(loose).alias("loose"), i.alias("n"), value.alias("value"),
-        F.char_length(F.get(parts, i)).alias("gap"),
-        F.lower(F.concat(F.right(F.get(parts, i), F.lit(30)), F.lit(" "), F.left(F.get(parts, i + 1), F.lit(15)))).alias("around")))
+    # Zipped, so that the text is split for all matches at once.
+    each = F.arrays_zip(values.alias("value"), parts.alias("gap"), F.slice(parts, 2, F.lit(2**31 - 1)).alias("after"))
+    found = F.transform(F.filter(each, lambda x: x["value"].isNotNull()), lambda x, i: F.struct(
+        F.lit(KINDS.index(kind)).alias("kind"), F.lit(loose).alias("loose"), i.alias("n"), x["value"].alias("value"),
+        F.char_length(x["gap"]).alias("gap"),
+        F.lower(F.concat(F.right(x["gap"], F.lit(30)), F.lit(" "), F.left(x["after"], F.lit(15)))).alias("around")))
     return F.when(text.rlike(_HINT[kind]), found)
 
 
@@ -94,9 +96,11 @@ def candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
              .withColumn("start", F.col("end") - F.char_length("value"))
              .withColumn("digits", F.regexp_replace("value", "[^0-9]", "")))
     spans = spans.withColumn("base", ~F.col("loose") & _settled(F.col("kind"), F.col("value"), F.col("digits")))
-    in_order = Window.partitionBy("row").orderBy("start", F.col("base").desc(), "end")
-    covered = (F.coalesce(F.max(F.when(F.col("base"), F.col("end"))).over(in_order.rowsBetween(Window.unboundedPreceding, -1)) > F.col("start"), F.lit(False))
-               | F.coalesce(F.min(F.when(F.col("base"), F.col("start"))).over(in_order.rowsBetween(1, Window.unboundedFollowing)) < F.col("end"), F.lit(False)))
+    # Base spans that start earlier and end inside, or start inside; both frames grow from the front, so each is summed up once.
+    forward = Window.partitionBy("row").orderBy("start", F.col("base").desc(), "end").rowsBetween(Window.unboundedPreceding, -1)
+    backward = Window.partitionBy("row").orderBy(F.col("start").desc(), "base", F.col("end").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    covered = (F.coalesce(F.max(F.when(F.col("base"), F.col("end"))).over(forward) > F.col("start"), F.lit(False))
+               | F.coalesce(F.min(F.when(F.col("base"), F.col("start"))).over(backward) < F.col("end"), F.lit(False)))
     return spans.withColumn("covered", covered)
 
 

@@ -206,6 +206,20 @@ def test_personal_data(spark, empty):
     assert personal_data.find_personal_data(empty).count() == 0
 
 
+def test_many_matches_and_many_sources_take_linear_time(spark):
+    # Made-up addresses, all in one text, and as many sources as rows.
+    rows = spark.createDataFrame([(1, "a1@b.cd, " * 20_000)], "doc_id long, text string")
+    found = personal_data.find_personal_data(rows).select(personal_data.count_of(personal_data.F.col("base"), "email")).first()[0]
+    assert found == 20_000
+    sources = spark.range(60_000).selectExpr("string(id) source", "id % 100 + 1 source_size", "double(id % 3 + 1) weight")
+    targets = mixing.water_fill(sources, 3.0).selectExpr("sum(target)", "max(target / source_size)", "sum(source_size)").first()
+    assert abs(targets[0] - targets[2]) < 1 and targets[1] <= 3.0
+
+
+def test_numerals_have_no_language():
+    assert language.text_vector("½ ² ³ ¼ Ⅷ 12_ ") is None and language.text_vector("½ a") is not None
+
+
 def test_personal_data_is_counted_by_kind(spark, scratch):
     # The addresses and the number are made up for this test.
     rows = [(1, "1.2.3.4 then a@b.cd and e@f.gh, +1 212 555 0123"), (2, None)]
