@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from orderwash.functions.columns import money
 from orderwash.operators.joins import enrich
+from orderwash.plans.tuning import default_shuffle_width
 from orderwash.session import materialise
 
 
@@ -62,5 +63,7 @@ def lasting_revenue_shifts(clean: DataFrame, products: DataFrame, shortest: int
         return pd.DataFrame(rows, columns=["category", "product_id", "first_date", "last_date", "dates", "daily_revenue"]).astype({"product_id": "Int64"})
 
     series = of_product.unionByName(of_category).withColumn("cents", (F.col("revenue") * 100).cast("long")).drop("revenue")
-    return series.groupBy("category", "product_id").applyInPandas(
+    # Series are short but take long to cut, so they are spread over all cores, which adaptive execution would not do for so few rows.
+    spread = series.repartition(default_shuffle_width(clean.sparkSession), "category", "product_id")
+    return spread.groupBy("category", "product_id").applyInPandas(
         periods, "category string, product_id long, first_date date, last_date date, dates long, daily_revenue double")
