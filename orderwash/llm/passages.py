@@ -4,7 +4,7 @@ Under a hash function, all stretches of a text whose lowest token hash is at one
 token make up a compact window: they start between its left end and that token, and end
 between the token and its right end.  Two stretches with much the same tokens share their lowest one
 for most hash functions, so repeated passages lie in windows that meet by several hashes.
-Tokens are runs of five words.
+Tokens are runs of five words; where a script has no spaces, each character is a word.
 """
 
 from __future__ import annotations
@@ -21,28 +21,37 @@ from orderwash.llm.frames import saved, scratch_table
 from orderwash.llm.words import in_chunks, lowest, mixed, run_hashes, word_hashes
 from orderwash.session import conf_scope
 
-#: Tokens whose windows are found at once.
+#: Tokens of one text whose windows are found together; longer texts are cut, with some overlap.
 STEP = 100_000
 
 
-def compact_windows(hashes: np.ndarray, shortest: int) -> list[tuple[int, int, int]]:
-    """Left end, lowest token and right end of each window that holds a stretch of ``shortest`` tokens.
+def _first_lower(values: np.ndarray, step: int, or_equal: bool) -> np.ndarray:
+    """Index of the next lower value for each value, forwards or backwards; zeros, which must stand at both ends, stop all searches.
 
+    What a value has passed is higher than it, so whoever passes that value may jump to where it has got to.
+    """
+    at = (np.arange(len(values)) + step).clip(0, len(values) - 1)
+    passes = np.greater if or_equal else np.greater_equal
+    open_ = np.flatnonzero(values)
+    while len(open_ := open_[passes(values[at[open_]], values[open_])]):
+        at[open_] = at[at[open_]]
+    return at
+
+
+def compact_windows(hashes: np.ndarray, shortest: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Left ends, lowest tokens and right ends of the windows that hold a stretch of ``shortest`` tokens.
+
+    ``hashes`` begins and ends with a zero; zeros are borders that no window crosses.
     The windows are the nodes of the Cartesian tree over the hashes.  A node's window lies in its
     parent's, so the tree of those that are wide enough can be built from the tokens that are the lowest of some stretch
     of ``shortest``, without the others.
     """
     floor = np.pad(~lowest(hashes, shortest), shortest - 1, constant_values=np.uint64(2**64 - 1))
-    places = np.flatnonzero(hashes == ~lowest(floor, shortest)).tolist()
-    found, open_ = [], []  # open_: left end, place and hash, with rising hashes
-    for place, value in zip(places, hashes[places].tolist()):
-        left = open_[-1][1] + 1 if open_ else 0
-        while open_ and open_[-1][2] > value:
-            left, middle, _ = open_.pop()
-            found.append((left, middle, place - 1))
-        open_.append((left, place, value))
-    found.extend((left, middle, len(hashes) - 1) for left, middle, _ in open_)
-    return [w for w in found if w[2] - w[0] + 1 >= shortest]
+    places = np.flatnonzero((hashes == ~lowest(floor, shortest)) | (hashes == 0))
+    values = hashes[places]
+    left, right = places[_first_lower(values, -1, True)] + 1, places[_first_lower(values, 1, False)] - 1
+    real = values > 0
+    return left[real], places[real], right[real]
 
 
 def _best_stretch(gains: np.ndarray, shortest: int) -> tuple[int, int] | None:
@@ -105,6 +114,8 @@ def common_passages(mine: np.ndarray, other: np.ndarray, shortest: int, similari
     Each part is first searched for the stretch with most tokens that the other sequence has anywhere, so that
     sentences may change places, then for stretches that match in order, and last for those that are the same word for word.
     """
+    if np.array_equal(mine, other):
+        return [(0, len(mine), 0, len(mine), 1.0)] if len(mine) >= shortest else []
     order = np.argsort(other, kind="stable")
     ranked = other[order]
     low, high = np.searchsorted(ranked, mine), np.searchsorted(ranked, mine, "right")
@@ -120,14 +131,23 @@ def common_passages(mine: np.ndarray, other: np.ndarray, shortest: int, similari
         a, b = (order[np.clip(x, low, np.maximum(high - 1, low)).clip(max=len(other) - 1)] for x in (after - 1, after))
         place = np.where(abs(a - wanted) < abs(b - wanted), a, b)
 
+    names = np.unique(np.concatenate([mine, other]), return_inverse=True)[1]
+    last, seen, count = np.zeros(len(names), np.int64), np.zeros(len(names), bool), np.arange(len(names))
+
+    def distinct(tokens: np.ndarray) -> int:
+        last[tokens] = count[:len(tokens)]
+        return np.count_nonzero(last[tokens] == count[:len(tokens)])
+
     def jaccard(a: int, b: int, c: int, d: int) -> float:
-        x, y = np.unique(mine[a:b]), np.unique(other[c:d])
-        both = len(np.intersect1d(x, y, assume_unique=True))
-        return both / (len(x) + len(y) - both)
+        x, y = names[a:b], names[len(mine) + c:len(mine) + d]
+        seen[x] = True
+        both = distinct(y[seen[y]])
+        seen[x] = False
+        return both / (distinct(x) + distinct(y) - both)
 
     # If both stretches have as many tokens of their own, this share of known ones makes them similar enough.
     share = 2 * similarity / (1 + similarity)
-    found, parts = [], [(0, len(mine))]
+    found, parts, others = [], [(0, len(mine))], None
     while parts:
         a, b = parts.pop()
         # No stretch is more similar than its share of known tokens.
@@ -145,7 +165,10 @@ def common_passages(mine: np.ndarray, other: np.ndarray, shortest: int, similari
             best = _aligned_stretch(at, place[a:b][at], b - a, shortest, similarity)
             hit = best and (a + best[0], a + best[1], *best[2:])
         if hit is None or jaccard(*hit) < similarity:
-            runs, others = run_hashes(mine[a:b], shortest), run_hashes(other, shortest)
+            if np.diff(np.flatnonzero(~known[a:b]), prepend=-1, append=b - a).max() <= shortest:
+                continue
+            others = run_hashes(other, shortest) if others is None else others
+            runs = run_hashes(mine[a:b], shortest)
             same = np.flatnonzero(np.isin(runs, others))
             if not len(same):
                 continue
@@ -177,27 +200,46 @@ def repeated_passages(docs: DataFrame, least_words: int = 50, similarity: float
     """
     shortest = least_words - words + 1
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where("id is not null and text is not null")
-    odd = np.random.default_rng(5).integers(1, 2**63, (hashes, 1), dtype=np.uint64) | np.uint64(1)
+    odd = np.random.default_rng(5).integers(1, 2**63, hashes, dtype=np.uint64) | np.uint64(1)
 
     def tokens(texts: list[str]) -> Iterator[np.ndarray]:
         for _, part in in_chunks(texts):
-            all_words, starts = word_hashes(part)
-            for a, b in zip(starts, starts[1:]):
-                yield run_hashes(all_words[a:b], words)
+            # Links of one document stand together, so its text often comes several times.
+            place = {text: n for n, text in enumerate(dict.fromkeys(part))}
+            all_words, starts = word_hashes(list(place))
+            runs, starts = run_hashes(all_words, words), starts.tolist()
+            for n in map(place.get, part):
+                yield runs[starts[n]:max(starts[n], starts[n + 1] - words + 1)]
+
+    def windows_of(pieces: list[tuple[int, int, np.ndarray]]) -> pd.DataFrame:
+        """All windows of pieces of texts, each with its id and its place in the text."""
+        border = np.zeros(1, np.uint64)
+        joined = np.concatenate([border, *[x for _, _, own in pieces for x in (own, border)]])
+        sizes = np.array([len(own) + 1 for _, _, own in pieces], np.int64)
+        begins = np.cumsum(sizes) - sizes + 1
+        ids, offsets = np.array([i for i, _, _ in pieces], np.int64), np.array([at for _, at, _ in pieces], np.int64) - begins
+        found = []
+        for n in range(hashes):
+            values = mixed(joined * odd[n])
+            values[begins - 1] = values[-1] = 0
+            left, low, right = compact_windows(values, shortest)
+            piece = np.searchsorted(begins, low, "right") - 1
+            found.append(pd.DataFrame({"key": values[low].view(np.int64) ^ n, "id": ids[piece], "hash": np.int32(n), "left": (left + offsets[piece]).astype(np.int32),
+                                       "low": (low + offsets[piece]).astype(np.int32), "right": (right + offsets[piece]).astype(np.int32)}))
+        return pd.concat(found)
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = []
+            pieces, size = [], 0
             for i, own in zip(batch["id"].tolist(), tokens(batch["text"].tolist())):
                 for at in range(0, len(own) - shortest + 1, STEP):
-                    drawn = mixed(own[at:at + STEP + 2 * shortest] * odd)
-                    for n, values in enumerate(drawn):
-                        keys = values.view(np.int64)
-                        rows += [(int(keys[c]) ^ n, i, n, at + a, at + c, at + b) for a, c, b in compact_windows(values, shortest)]
-                if len(rows) > 50_000:
-                    yield pd.DataFrame(rows, columns=["key", "id", "hash", "left", "low", "right"])
-                    rows = []
-            yield pd.DataFrame(rows, columns=["key", "id", "hash", "left", "low", "right"])
+                    pieces.append((i, at, own[at:at + STEP + 2 * shortest]))
+                    size += len(pieces[-1][2])
+                    if size >= STEP:
+                        yield windows_of(pieces)
+                        pieces, size = [], 0
+            if pieces:
+                yield windows_of(pieces)
 
     def take(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -219,7 +261,7 @@ def repeated_passages(docs: DataFrame, least_words: int = 50, similarity: float
         return (met.withColumn("new", (F.coalesce(reached, F.lit(-1)) < F.col("left")).cast("int"))
                  .withColumn("part", F.sum("new").over(pair.rowsBetween(Window.unboundedPreceding, 0)))
                  .groupBy("id", "first_id", "part").agg(
-                     F.countDistinct("hash").alias("n"), F.min("left").alias("left"), F.max("right").alias("right"),
+                     F.bit_count(F.bit_or(F.expr("shiftleft(1L, hash)"))).alias("n"), F.min("left").alias("left"), F.max("right").alias("right"),
                      F.min("first_left").alias("first_left"), F.max("first_right").alias("first_right"))
                  .where(F.col("n") >= least).drop("n", "part"))
 
@@ -241,8 +283,11 @@ def repeated_passages(docs: DataFrame, least_words: int = 50, similarity: float
         """Compare windows with the first holder of their key, as long as that settles many; returns the rest, and all links and passages."""
         left = rows
         while True:
-            first = saved(left.groupBy("key").agg(F.min(F.struct("id", "left", "right")).alias("first"), F.max("id").alias("last"))
-                          .where("first.id < last").select("key", F.col("first.id").alias("first_id"), F.col("first.left").alias("first_left"), F.col("first.right").alias("first_right")))
+            # Numbers of fixed size can be grouped without sorting, which a struct can't.
+            order = F.col("id").cast("decimal(19,0)") * F.lit(2**31).cast("decimal(10,0)") + F.col("left")
+            ends = F.col("left").cast("long") * 2**31 + F.col("right")
+            first = saved(left.groupBy("key").agg(F.min("id").alias("first_id"), F.max("id").alias("last"), F.min_by(ends, order).alias("ends"))
+                          .where("first_id < last").selectExpr("key", "first_id", "int(ends div 2147483648) first_left", "int(ends % 2147483648) first_right"))
             with scratch_table(left.join(first, "key").where("id > first_id")) as met:
                 new_links, new = compared(linked(met, least), links)
                 links, found = (new_links, new) if links is None else (links.union(new_links), found.union(new))

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import re
+import unicodedata
 from collections.abc import Iterator
 
 import numpy as np
 
 #: Words are runs of letters, digits and non-ASCII characters, in lower case.
+#: ``spaced`` first parts them where they have no ASCII character between them.
 WORD = re.compile(r"[0-9a-z\x80-\U0010ffff]+")
 _IN_WORD = np.array([chr(i).isalnum() or i >= 128 for i in range(256)])
 _random = np.random.default_rng(20)
@@ -15,6 +17,20 @@ _OF_BYTE = _random.integers(1, 2**64, 256, dtype=np.uint64)
 _OF_PLACE = _random.integers(1, 2**64, 4096, dtype=np.uint64) | np.uint64(1)
 #: Characters of text that are hashed at once.
 CHUNK = 1_000_000
+#: Punctuation, symbols and spaces outside ASCII.
+_BORDER = re.compile("[" + "".join(re.escape(c) for c in map(chr, range(0x80, 0x10000)) if unicodedata.category(c)[0] in "PSZ") + "]")
+#: Thai and Lao, Burmese, Khmer, kana, and Chinese characters: scripts that put no spaces between words.
+_ALONE = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
+
+
+def spaced(text: str) -> str:
+    """The text in lower case, with spaces for punctuation and around each character of a script without spaces."""
+    text = text.lower()
+    return text if text.isascii() else _ALONE.sub(r" \g<0> ", _BORDER.sub(" ", text))
+
+
+def split_words(text: str) -> list[str]:
+    return WORD.findall(spaced(text))
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -25,7 +41,7 @@ def mixed(x: np.ndarray) -> np.ndarray:
 
 def word_hashes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words in order, and where each text's words start, with the end last."""
-    octets = [t.lower().encode("utf-8", "surrogatepass") for t in texts]
+    octets = [spaced(t).encode("utf-8", "surrogatepass") for t in texts]
     data = np.frombuffer(b" " + b" ".join(octets) + b" ", np.uint8)
     starts_of_texts = np.cumsum([1, *[len(o) + 1 for o in octets]])
     inside = _IN_WORD[data]
