@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from orderwash.llm.frames import saved
 from orderwash.llm.words import WORD, run_hashes, word_hashes
+from orderwash.operators.dedup import keep_first
 
 #: Most labelled documents that the text model learns from, and most features that it keeps.
 TRAIN_ROWS, MOST_FEATURES = 20_000, 20_000
@@ -73,8 +74,9 @@ def learn(docs: DataFrame, labels: DataFrame, train_rows: int = TRAIN_ROWS) -> t
     known = labels.where("bad is not null").join(docs.select("id"), "id", "left_semi")
     chosen = F.broadcast(known.orderBy(F.xxhash64("id"), "id").limit(train_rows))
     sample = docs.join(chosen, "id").select("id", F.coalesce("text", F.lit("")).alias("text"), "bad")
-    sample = (sample.mapInPandas(families, "id long, text string, bad boolean, a long, b long")
-              .dropDuplicates(["a"]).dropDuplicates(["b"]))
+    sample = sample.mapInPandas(families, "id long, text string, bad boolean, a long, b long")
+    for family in ("a", "b"):
+        sample = keep_first(sample, [family], ["id"])
     counts = saved(sample.mapInPandas(count, "feature string, bad long, good long")
                    .groupBy("feature").agg(F.sum("bad").alias("bad"), F.sum("good").alias("good")))
     total = counts.where("feature = ''").first()

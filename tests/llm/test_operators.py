@@ -6,6 +6,7 @@ import hashlib
 import random
 import re
 
+import numpy as np
 import pytest
 import xxhash
 
@@ -144,6 +145,41 @@ def test_contained_items(spark, docs, texts, empty):
     assert decontamination.contained_items(empty, table).count() == 0 == decontamination.contained_items(docs, table.limit(0)).count()
 
 
+def test_short_items_and_items_without_spaces(spark):
+    # Made-up texts: random characters stand in for Chinese prose.
+    draw = random.Random(6)
+    chinese = "".join(chr(draw.randint(0x4E00, 0x9FA0)) for _ in range(300))
+    docs = spark.createDataFrame([(1, chinese), (2, "So the green heron flies."), (3, "green, then heron flies"), (4, f"{chinese[:40]}x")], "doc_id long, text string")
+    items = spark.createDataFrame([(1, chinese[100:130] + "。"), (2, "Green heron flies"), (3, "heron flies"), (4, chinese[30:70])], "item_id long, text string")
+    got = {(r.doc_id, r.item_id, r.containment) for r in decontamination.contained_items(docs, items).collect()}
+    assert got == {(1, 1, 1.0), (2, 2, 1.0), (1, 4, 1.0)}
+
+
+def test_passages_without_spaces(spark):
+    # Made-up texts: random characters stand in for Chinese prose, with a comma in one of them.
+    draw = random.Random(8)
+    own = ["".join(chr(draw.randint(0x4E00, 0x9FA0)) for _ in range(n)) for n in (100, 100, 300)]
+    docs = spark.createDataFrame([(1, own[0] + own[2]), (2, own[2][:150] + "，" + own[2][150:] + own[1])], "doc_id long, text string")
+    assert [(r.doc_id, r.first_id, r.start, r.end, r.first_start) for r in passages.repeated_passages(docs).collect()] == [(2, 1, 0, 300, 100)]
+
+
+def test_compact_windows_are_those_of_lowest_tokens():
+    draw = np.random.default_rng(1)
+    for most in (5, 50, 10**9) * 20:
+        hashes = draw.integers(1, most, 60).astype(np.uint64)
+        hashes[[0, draw.integers(10, 50), -1]] = 0
+        want = set()
+        for low in np.flatnonzero(hashes):
+            left, right = low, low
+            while hashes[left - 1] > hashes[low]:
+                left -= 1
+            while hashes[right + 1] >= hashes[low]:
+                right += 1
+            want.add((left, low, right))
+        got = set(zip(*passages.compact_windows(hashes, 6)))
+        assert got <= want and {w for w in want if w[2] - w[0] >= 5} <= got
+
+
 def test_repeated_strings_are_removed(docs, texts, empty):
     first, want = {}, {}
     for i in sorted(texts):
@@ -258,6 +294,15 @@ def test_few_bad_words_outweigh_many_common_ones():
     assert quality.evidence(f"vile {common} awful", odds) > 0 > quality.evidence(common, odds)
 
 
+def test_quality_scores_do_not_depend_on_partitions(spark):
+    # Made-up texts with many near copies, of which one is learned from.
+    rows = [(i, " ".join([prose(i % 40, 60), f"own{i}", "vile" if i % 4 == 0 else ""]), "en", "s") for i in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    labels = spark.createDataFrame([(i, 1, int(i % 4 == 0)) for i in range(200)], "doc_id long, quality int, toxic int")
+    one, other = ({r.doc_id: r.text_score for r in quality.score_documents(d, labels).collect()} for d in (docs.coalesce(1), docs.repartition(7, "text")))
+    assert one == other
+
+
 def test_quality_scores_on_held_out_texts(spark, empty):
     # "vile" stands in for a toxic word; the texts are made up.
     rows = [(i, prose(i, 60) + (" vile" if i % 4 == 0 else ""), "en", f"s{i % 3}", "", "", "") for i in range(400)] + [(999, None, None, None, "", "", "")]
