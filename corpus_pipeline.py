@@ -1,8 +1,8 @@
 """From raw documents to a sharded training corpus, in five stages.
 
 ``run`` applies the stages one after another.  Each takes the documents that the
-one before it kept, and its result is written before the next one starts, so
-that a failure costs one stage at most.  Rows with the same id are one document: they stay or go together.
+one before it kept, and its result is written before the next one starts.  A run that
+was stopped goes on after its last finished stage if it is given the same output folder.  Rows with the same id are one document: they stay or go together.
 """
 
 from __future__ import annotations
@@ -55,11 +55,34 @@ STAGES = [("quality classifier", drop_bad), ("near copies", drop_near_copies), (
           ("source mix", mix_sources), ("sharding", shard)]
 
 
-def run(spark: SparkSession, folder: str) -> DataFrame:
-    """All stages over the documents in ``folder``; the result of each is kept below the checkpoint folder."""
-    docs = spark.read.parquet(f"{folder}/documents.parquet")
-    out = f"{shared_dir(spark)}/corpus-{uuid4().hex}"
-    for n, (_, stage) in enumerate(STAGES):
-        stage(spark, docs, folder).write.parquet(f"{out}/{n}")
-        docs = spark.read.parquet(f"{out}/{n}")
+def _finished(spark: SparkSession, out: str) -> dict[int, str]:
+    """Where the results of finished stages are, by the stage's number."""
+    path = spark._jvm.org.apache.hadoop.fs.Path
+    files = path(out).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    found = [entry.getPath() for entry in files.listStatus(path(out))] if files.exists(path(out)) else []
+    return {int(p.getName().split("-")[0]): p.toString() for p in found
+            if p.getName().split("-")[0].isdigit() and files.exists(path(p, "_SUCCESS"))}
+
+
+def _delete(spark: SparkSession, written: str) -> None:
+    path = spark._jvm.org.apache.hadoop.fs.Path(written)
+    path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
+
+
+def run(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """All stages over the documents in ``folder``.
+
+    Results are written to ``out``, or to a new folder below the checkpoint folder.  If ``out`` has results of a run that was
+    stopped, its finished stages aren't repeated.  A stage's result is deleted once the next one is written, unless an earlier run wrote it.
+    """
+    out = out or f"{shared_dir(spark)}/corpus-{uuid4().hex}"
+    finished, written = _finished(spark, out), None
+    last = max(finished, default=-1)
+    docs = spark.read.parquet(finished.get(last, f"{folder}/documents.parquet"))
+    for n, (_, stage) in list(enumerate(STAGES))[last + 1:]:
+        before, written = written, f"{out}/{n}-{uuid4().hex}"
+        stage(spark, docs, folder).write.parquet(written)
+        docs = spark.read.parquet(written)
+        if before:
+            _delete(spark, before)
     return docs
