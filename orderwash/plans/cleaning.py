@@ -113,7 +113,11 @@ def stage_orders(orders: DataFrame, latest: DataFrame, strategy: str = "auto",
     customer ids serve every later split, count and report.  Columns: the
     survivor's columns, ``ts_parsed``, ``known_customer`` and ``outcome``.
     """
-    deduped = dedup_orders(orders, survivor_order)
+    return tag_outcomes(dedup_orders(orders, survivor_order), latest, strategy)
+
+
+def tag_outcomes(deduped: DataFrame, latest: DataFrame, strategy: str = "auto") -> DataFrame:
+    """The second half of ``stage_orders``, for orders that have one row per id already."""
     known = with_strategy(
         latest.select("customer_id").filter(F.col("customer_id").isNotNull())
         .withColumn("known_customer", F.lit(True)),

@@ -486,6 +486,18 @@ def clean_and_report(spark: SparkSession, folder: str) -> DataFrame:
                                   work_path(spark, "clean_and_report"))
 
 
+def clean_and_report_next_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders that the batch job's next run adds: landed ones and ones released from quarantine; writes every output anew.
+
+    The first run takes the order feed and the customer export, the next one the landed files and the later export.
+    """
+    inputs = Inputs(spark, folder)
+    first, second = work_path(spark, "next_run", "first"), work_path(spark, "next_run", "second")
+    batch.clean_and_report(spark, inputs.orders, inputs.versions, inputs.products, first)
+    later = tables.read_table(spark, folder, "customer_versions_later")
+    return batch.add_landed_orders(spark, [first], inputs.lines, later, inputs.products, second)
+
+
 def orphan_recovery(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantined orders whose customer has appeared in the next customer export; they join the clean orders."""
     inputs = Inputs(spark, folder)

@@ -437,6 +437,18 @@ FROM landed_dedup d
 WHERE {_amount_ok('amount')} AND {_parsed_ts('ts')} IS NOT NULL
   AND EXISTS (SELECT 1 FROM latest_customers c WHERE c.customer_id = d.customer_id)""")
 
+NEXT_RUN_SQL = with_cleaning(f"""
+WITH scanned AS ({CSV_TYPED_SCAN_SQL}),
+known AS (SELECT customer_id FROM customer_versions UNION SELECT customer_id FROM customer_versions_later),
+landed AS (SELECT * FROM scanned QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY file_name, line_no) = 1)
+SELECT customer_id, order_id, product_id, amount, country, {_parsed_ts('ts')} AS ts, 'landed' AS origin
+FROM landed l
+WHERE {_amount_ok('amount')} AND {_parsed_ts('ts')} IS NOT NULL AND EXISTS (SELECT 1 FROM known k WHERE k.customer_id = l.customer_id)
+  AND NOT EXISTS (SELECT 1 FROM order_rows o WHERE o.order_id IS NOT DISTINCT FROM l.order_id)
+UNION ALL
+SELECT customer_id, order_id, product_id, amount, country, ts, 'recovered' FROM orphan_orders o
+WHERE EXISTS (SELECT 1 FROM customer_versions_later c WHERE c.customer_id = o.customer_id)""")
+
 # Queries with a fixed result, by name.
 
 ORDERS_WITH_CUSTOMER_AT_ORDER_TIME_SQL = with_cleaning(f"""
@@ -567,6 +579,7 @@ ORACLE_SQL = {
     "csv_sink_roundtrip": REVENUE_BY_COUNTRY_SQL,
     "quarantine_roundtrip": ORPHAN_ORDERS_SQL,
     "clean_and_report": QUALITY_LEDGER_SQL,
+    "clean_and_report_next_run": NEXT_RUN_SQL,
     "orphan_recovery": ORPHAN_RECOVERY_SQL,
     "apply_order_corrections": ORDER_CORRECTIONS_SQL,
     "category_revenue_anomalies": CATEGORY_REVENUE_ANOMALIES_SQL,

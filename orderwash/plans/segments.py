@@ -35,6 +35,26 @@ def customer_rfm_scores(orders: DataFrame, customers: DataFrame, grades: int = 5
         score("last_day").alias("recency_score"), score("orders").alias("frequency_score"), score("revenue").alias("revenue_score"))
 
 
+# First products of one basket that one row makes pairs for.
+FIRST_PRODUCTS = 64
+
+
+def _pairs(baskets: DataFrame) -> DataFrame:
+    """``product_a`` and ``product_b`` for each two products of a basket.
+
+    A large basket is dealt to several tasks, each with some of the first products, as its pairs grow with the square of its size.
+    """
+    large = F.size("products") > FIRST_PRODUCTS
+    tasks = int(baskets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = (baskets.where(large).withColumn("begin", F.explode(F.sequence(F.lit(0), F.size("products") - 1, F.lit(FIRST_PRODUCTS))))
+             .select(F.slice("products", F.col("begin") + 1, F.size("products")).alias("products"), F.lit(FIRST_PRODUCTS).alias("firsts"),
+                     "customer_id", "day", "begin").repartition(tasks, "customer_id", "day", "begin"))
+    parts = baskets.where(~large).select("products", F.size("products").alias("firsts")).unionByName(dealt.select("products", "firsts"))
+    pairs = F.transform(F.slice("products", F.lit(1), F.col("firsts")), lambda a, i: F.struct(
+        a.alias("product_a"), F.slice("products", i + 2, F.size("products")).alias("rest")))
+    return parts.select(F.explode(pairs).alias("p")).select("p.product_a", F.explode("p.rest").alias("product_b"))
+
+
 def products_bought_together(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Pairs of products that a customer bought on one day, and how much more often than chance (``lift``).
 
@@ -43,13 +63,10 @@ def products_bought_together(orders: DataFrame, customers: DataFrame) -> DataFra
     before they are shuffled.
     """
     baskets = orders.groupBy("customer_id", F.to_date("ts").alias("day")).agg(F.array_sort(F.collect_set("product_id")).alias("products"))
-    baskets = materialise(matched(baskets, customers, "customer_id").select("products"))
+    baskets = materialise(matched(baskets, customers, "customer_id"))
     total = baskets.count()
     sold = materialise(baskets.select(F.explode("products").alias("product")).groupBy("product").agg(F.count(F.lit(1)).alias("n")))
-    rest = F.slice("products", F.col("place") + 2, F.size("products"))
-    pairs = (baskets.select("products", F.posexplode("products").alias("place", "product_a"))
-             .select("product_a", F.explode(rest).alias("product_b"))
-             .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("baskets")))
+    pairs = _pairs(baskets).groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("baskets"))
     return (pairs.join(sold.select(F.col("product").alias("product_a"), F.col("n").alias("baskets_a")), "product_a")
             .join(sold.select(F.col("product").alias("product_b"), F.col("n").alias("baskets_b")), "product_b")
             .select("product_a", "product_b", "baskets", "baskets_a", "baskets_b",

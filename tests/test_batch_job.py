@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import glob
 
+import pytest
 from pyspark.sql.types import DecimalType, DoubleType, IntegerType, LongType, StringType, StructField, StructType
 
 from orderwash.plans import batch, cleaning, jobs, reports
 from orderwash.sources import csv_io, tables
+from tests import builders
 from tests.compare import diff, spark_rows
 
 REPORT_SCHEMAS = {
@@ -82,3 +84,33 @@ def test_recovered_orphans_join_the_clean_orders_once(spark, scratch):
     assert batch.recover_orphans(spark, held, clean, later).count() == 0
     assert [r.order_id for r in spark.read.parquet(clean).collect()] == [1]
     assert sorted(r.order_id for r in csv_io.read_csv(spark, held, tables.CLEAN_ORDERS_SCHEMA, line_breaks=True).collect()) == [2, 3]
+
+
+def test_next_run_adds_landed_and_released_orders_once(spark, scratch):
+    """Made-up orders: the feed holds 1 (clean), 2 (bad amount) and 3 (waits for customer 7); 9 still waits in the end."""
+    fed = builders.orders(spark, [builders.order(1), builders.order(2, amount=-1.0), builders.order(3, customer_id=7), builders.order(4, customer_id=8)])
+    landed = ["order_id,customer_id,product_id,amount,ts,country", "1,1,1,5,2025-02-01 00:00:00,US", "2,1,1,5,2025-02-01 00:00:00,US",
+              "5,1,1,5,2025-02-01 00:00:00,US", "5,1,1,6,2025-02-01 00:00:00,US", "6,7,1,7,2025-02-01 00:00:00,US", "9,9,1,5,2025-02-01 00:00:00,US",
+              "10,1,1,abc,2025-02-01 00:00:00,US", ",1,1,8,2025-02-01 00:00:00,US"]
+    lines = spark.createDataFrame([("a.csv", i + 1, line) for i, line in enumerate(landed)], tables.SCHEMAS["order_csv_lines"])
+    old = builders.customers(spark, [(1, "A", "US", "2024-01-01")])
+    later = builders.customers(spark, [(7, "B", "US", "2025-01-01"), (7, "B", "US", None)])
+    products = builders.products(spark, [(1, "toys", 5.0)])
+    first, second, third = (f"{scratch}/{name}" for name in ("first", "second", "third"))
+    batch.clean_and_report(spark, fed, old, products, first)
+
+    def added(earlier, out):
+        return {(r.order_id, r.amount, r.origin) for r in batch.add_landed_orders(spark, earlier, lines, later, products, out).collect()}
+
+    want = {(3, 10.0, "recovered"), (5, 5.0, "landed"), (6, 7.0, "landed"), (None, 8.0, "landed")}
+    assert added([first], second) == want
+    assert added([first], second) == want  # repeated, as after a stop
+    assert added([first, second], third) == set()
+    for run in (second, third):
+        waiting = csv_io.read_csv(spark, f"{run}/orphan_orders", tables.CLEAN_ORDERS_SCHEMA)
+        assert sorted(r.order_id for r in waiting.collect()) == [4, 9]
+        revenue = csv_io.read_csv(spark, f"{run}/reports/revenue_by_country", reports.REVENUE_BY_COUNTRY_SCHEMA).first()
+        assert (float(revenue.revenue), revenue.orders) == (40.0, 5)
+        assert spark.read.parquet(f"{run}/latest_customers").count() == 2
+    with pytest.raises(ValueError):
+        added([first, second], second)

@@ -9,7 +9,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from orderwash.plans import bands, reports
+from orderwash.plans import bands, reports, segments
 from orderwash.plans.cleaning import latest_customers
 from orderwash.sources.tables import CLEAN_ORDERS_SCHEMA
 from tests.builders import customers, products
@@ -157,3 +157,12 @@ def test_money_half_up_agrees_with_sql(spark):
         "SELECT " + _cents("amount") + " FROM (SELECT unnest(" + str(values) + "::DOUBLE[]) AS amount)").fetchall()]
     assert got == want == [Decimal("1.01"), Decimal("0.13"), Decimal("2.68"), Decimal("98.70"), Decimal("0.01"),
                            Decimal("12345678.91"), Decimal("0.00")]
+
+
+def test_pairs_of_a_large_basket(spark):
+    """A made-up wholesale basket of 150 products and two small ones."""
+    day = dt.datetime(2025, 1, 5)
+    rows = [(1, i, i, 1.0, "US", day) for i in range(150)] + [(2, 200, 3, 1.0, "US", day), (2, 201, 149, 1.0, "US", day), (3, 202, 4, 1.0, "US", day)]
+    orders = spark.createDataFrame(rows, CLEAN_ORDERS_SCHEMA)
+    got = {(r.product_a, r.product_b): r.baskets for r in segments.products_bought_together(orders, orders.select("customer_id")).collect()}
+    assert got == {(a, b): 1 + ((a, b) == (3, 149)) for a in range(150) for b in range(a + 1, 150)}
