@@ -3,8 +3,8 @@
 Four kinds have a format that settles the matter: e-mail and IP addresses, card
 numbers and international phone numbers.  Other spans only look like one of
 them.  On those several weak labelers vote, and expectation-maximisation finds out how far
-each can be trusted from how they agree.  The labels that it arrives at train a classifier of spans,
-which decides what is added.
+each can be trusted, from how they agree and from the matches that a format has settled.  The labels that it arrives at train a
+classifier of spans, which decides what is added.
 """
 
 from __future__ import annotations
@@ -39,20 +39,22 @@ _HINT = {"email": "[@\\[(]", "ip": r"[0-9]\.[0-9]", "card": "[0-9][0-9 -]", "pho
 CUES = {"email": "e-?mail|contact|write|reach|address", "ip": "ip|host|server|address|login|client",
         "card": "card|visa|mastercard|amex|credit|debit|payment", "phone": "phone|call|tel|mobile|fax|contact|reach|cell"}
 AGAINST = "version|release|section|isbn|issn|order|invoice|part|serial|item|build|figure|chapter"
-#: Known beginnings or ends: common top-level domains, issuers' first digits, area codes that are never dialled.
+#: Known beginnings or ends: common top-level domains, issuers' first digits, area codes and exchanges that exist.
 GAZETTEER = {"email": r"(?i)(com|org|net|edu|gov|io|de|fr|es|uk|info)$", "ip": r"^(?!0|127|22[4-9]|23\d|24\d|25\d)",
-             "card": "^(4|5[1-5]|2[2-7]|3[47]|6)", "phone": r"^\+|^\(?[2-9][0-9]{2}"}
+             "card": "^(4|5[1-5]|2[2-7]|3[47]|6)", "phone": r"^\+|^\(?[2-9][0-8][0-9]\)?[\x20.-]{1,2}[2-9]"}
+#: Parts what stands before a span from what stands after it.
+_HERE = "\x00"
 
 
 def _matches(text: Column, kind: str, pattern: str, loose: bool) -> Column:
     """All matches with the length of the text between each and the one before, and with what stands around them."""
     parts, values = F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     # Zipped, so that the text is split for all matches at once.
-    each = F.arrays_zip(values.alias("value"), parts.alias("gap"), F.slice(parts, 2, F.lit(2**31 - 1)).alias("after"))
+    each = F.arrays_zip(values.alias("value"), parts.alias("gap"), F.slice(parts, F.lit(2), F.size(parts)).alias("after"))
     found = F.transform(F.filter(each, lambda x: x["value"].isNotNull()), lambda x, i: F.struct(
         F.lit(KINDS.index(kind)).alias("kind"), F.lit(loose).alias("loose"), i.alias("n"), x["value"].alias("value"),
         F.char_length(x["gap"]).alias("gap"),
-        F.lower(F.concat(F.right(x["gap"], F.lit(30)), F.lit(" "), F.left(x["after"], F.lit(15)))).alias("around")))
+        F.lower(F.concat(F.right(x["gap"], F.lit(30)), F.lit(_HERE), F.left(x["after"], F.lit(15)))).alias("around")))
     return F.when(text.rlike(_HINT[kind]), found)
 
 
@@ -104,14 +106,24 @@ def candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     return spans.withColumn("covered", covered)
 
 
+def _nearest_word(kind: Column, around: Column) -> Column:
+    """Of the words that speak for or against a span's kind, the last one before it, or else the first one after it."""
+    out = F.lit("")
+    for i, name in enumerate(KINDS):
+        words = rf"\b({CUES[name]}|{AGAINST})\b"
+        before = F.regexp_extract(around, rf"(?s)^[^{_HERE}]*{words}[^{_HERE}]*{_HERE}", 1)
+        after = F.regexp_extract(around, rf"(?s){_HERE}.*?{words}", 1)
+        out = F.when(kind == i, F.when(before != "", before).otherwise(after)).otherwise(out)
+    return out
+
+
 def with_votes(spans: DataFrame) -> DataFrame:
     """Add what each labeler says: 1 for personal data, 0 against it, -1 for nothing."""
-    kind, value, n = F.col("kind"), F.col("value"), F.length("digits")
-    usual = F.when(kind == 2, n.isin(15, 16)).when(kind == 3, n.between(10, 13)).otherwise(True)
-    near = F.when(_by_kind(kind, F.col("around"), {k: rf"\b({v})\b" for k, v in CUES.items()}), 1).when(F.col("around").rlike(rf"\b({AGAINST})\b"), 0).otherwise(-1)
-    valid = F.when(F.col("loose"), usual).otherwise(F.col("base"))
-    return (spans.withColumn("by_format", valid.cast("int")).withColumn("by_list", _by_kind(kind, value, GAZETTEER).cast("int"))
-            .withColumn("by_context", near))
+    kind, word = F.col("kind"), _nearest_word(F.col("kind"), F.col("around"))
+    context = F.when(word == "", -1).when(word.rlike(f"^({AGAINST})$"), 0).otherwise(1)
+    # All loose matches have the same form, which says nothing about them.
+    return (spans.withColumn("by_format", F.when(F.col("loose"), -1).otherwise(F.col("base").cast("int")))
+            .withColumn("by_list", _by_kind(kind, F.col("value"), GAZETTEER).cast("int")).withColumn("by_context", context))
 
 
 LABELERS = ("by_format", "by_list", "by_context")
@@ -132,19 +144,24 @@ class Reliabilities:
         return 1 / (1 + math.exp(-odds))
 
 
-def estimate(patterns: list[tuple[dict[str, int], int]], turns: int = 50) -> Reliabilities:
-    """Expectation-maximisation over how often each combination of votes occurs."""
+def estimate(patterns: list[tuple[dict[str, int], int]], settled: list[tuple[dict[str, int], int, float]] = [], turns: int = 50) -> Reliabilities:
+    """Expectation-maximisation over how often each combination of votes occurs.
+
+    ``settled`` has combinations of spans known to be personal data (1.0) or not (0.0).  They tell how reliable
+    the labelers are, but not how common personal data is among the other spans.  Votes that always agree fit any
+    reliability, so rates are drawn towards those of a fair labeler, and the share towards a half.
+    """
     found = Reliabilities(0.5, dict.fromkeys(LABELERS, (0.8, 0.2)))
     for _ in range(turns):
         weighed = [(votes, n, found.probability(votes)) for votes, n in patterns]
         total, true = sum(n for _, n, _ in weighed), sum(n * p for _, n, p in weighed)
         yes = {}
         for name in LABELERS:
-            own = [(v[name], n * p, n * (1 - p)) for v, n, p in weighed if v[name] >= 0]
-            # Two made-up spans of each sort, voted on as a fair labeler would, keep all rates between 0 and 1.
-            yes[name] = ((1.6 + sum(t for v, t, _ in own if v)) / (2 + sum(t for _, t, _ in own)),
-                         (0.4 + sum(f for v, _, f in own if v)) / (2 + sum(f for _, _, f in own)))
-        found = Reliabilities((true + 1) / (total + 2), yes)
+            own = [(v[name], n * p, n * (1 - p)) for v, n, p in [*weighed, *settled] if v[name] >= 0]
+            fair = 2 + total / 4
+            yes[name] = ((0.8 * fair + sum(t for v, t, _ in own if v)) / (fair + sum(t for _, t, _ in own)),
+                         (0.2 * fair + sum(f for v, _, f in own if v)) / (fair + sum(f for _, _, f in own)))
+        found = Reliabilities((true + (total + 2) / 2) / (2 * total + 2), yes)
     return found
 
 
@@ -153,11 +170,33 @@ def _features() -> dict[str, Column]:
     marks = F.regexp_replace("value", "[A-Za-z0-9]", "")
     separators = (F.when(marks == "", "none").when(marks.rlike("^-+$"), "dashes").when(marks.rlike("^ +$"), "spaces")
                   .when(marks.rlike(r"^\.+$"), "dots").otherwise("mixed"))
-    return {"digits": F.least(F.length("digits"), F.lit(20)).cast("string"), "separators": separators,
-            "context": F.col("by_context").cast("string"), "format": F.col("by_format").cast("string"), "list": F.col("by_list").cast("string")}
-
-
-def find_personal_data(docs: DataFrame, sure: float = 0.9, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    return {"separators": separators, "context": F.col("by_context").cast("string"), "list": F.col("by_list").cast("string")}
+
+
+def _classifier(seen: list, names: list[str]) -> Column:
+    """Log odds that a loose match is personal data, learned for each kind from all spans' votes."""
+    odds = F.lit(-math.inf)
+    for kind in sorted({r["kind"] for r in seen if r["loose"]}):
+        own = [({name: r[name] for name in LABELERS}, r) for r in seen if r["kind"] == kind]
+        open_ = [(votes, r) for votes, r in own if r["loose"]]
+        trust = estimate([(votes, r["count"]) for votes, r in open_],
+                         [(votes, r["count"], float(votes["by_format"])) for votes, r in own if not r["loose"]])
+        totals, sums = [1.0, 1.0], {}
+        for votes, r in open_:
+            p = trust.probability(votes)
+            for i, weight in enumerate((r["count"] * p, r["count"] * (1 - p))):
+                totals[i] += weight
+                for name in names:
+                    sums.setdefault((name, r["f_" + name]), [0.5, 0.5])[i] += weight
+        score = F.lit(math.log(totals[0] / totals[1]))
+        for name in names:
+            told = [(value, math.log(t / totals[0]) - math.log(f / totals[1])) for (of, value), (t, f) in sorted(sums.items()) if of == name]
+            score = score + F.coalesce(F.create_map(*[F.lit(x) for pair in told for x in pair])[_features()[name]], F.lit(0.0))
+        odds = F.when(F.col("kind") == kind, score).otherwise(odds)
+    return odds
+
+
+def find_personal_data(docs: DataFrame, sure: float = 0.8, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """All spans of personal data of every document.
 
     Returns one row per input row: the id, ``base`` and ``spans``.  Both are arrays of ``start``,
@@ -167,30 +206,12 @@ def find_personal_data(docs: DataFrame, sure: float = 0.9, id_col: str = "doc_id
     """
     spans = saved(with_votes(candidates(docs, id_col, text_col)))
     names = list(_features())
-    shown = spans.where("kind is not null").select("kind", *LABELERS, *[c.alias(f"f_{name}") for name, c in _features().items()])
+    shown = spans.where("kind is not null").select("kind", "loose", *LABELERS, *[c.alias(f"f_{name}") for name, c in _features().items()])
     # Kinds, votes and features have few values each, so this table is small however many spans there are.
-    seen = shown.groupBy(*shown.columns).count().collect()
-    votes = [({name: r[name] for name in LABELERS}, r["count"]) for r in seen]
-    trust = estimate(votes)
-
-    sums: dict[tuple[str, str], list[float]] = {}
-    totals = [1.0, 1.0]
-    for r, (own, n) in zip(seen, votes):
-        p = trust.probability(own)
-        for i, weight in enumerate((n * p, n * (1 - p))):
-            totals[i] += weight
-            for name in names:
-                sums.setdefault((name, f"{r['kind']} {r['f_' + name]}"), [0.5, 0.5])[i] += weight
-    odds = F.lit(math.log(totals[0] / totals[1]))
-    for name in names:
-        own = {value: math.log(t / totals[0]) - math.log(f / totals[1]) for (of, value), (t, f) in sorted(sums.items()) if of == name}
-        if own:
-            table = F.create_map(*[F.lit(x) for pair in own.items() for x in pair])
-            # The features tell partly the same, so that each counts for less than if it stood alone.
-            odds = odds + F.coalesce(table[F.concat_ws(" ", F.col("kind").cast("string"), _features()[name])], F.lit(0.0)) / 2
+    odds = _classifier(shown.groupBy(*shown.columns).count().collect(), names)
 
     span = F.struct("start", "kind", "end")
-    added = ~F.col("base") & ~F.col("covered") & (F.col("by_format") == 1) & (1 / (1 + F.exp(-odds)) >= sure)
+    added = F.col("loose") & ~F.col("covered") & (1 / (1 + F.exp(-odds)) >= sure)
     return (spans.groupBy("row").agg(F.first("id").alias(id_col), F.array_sort(F.collect_list(F.when(F.col("base"), span))).alias("base"),
                                      F.array_sort(F.collect_list(F.when(F.col("base") | added, span))).alias("spans")).drop("row"))
 

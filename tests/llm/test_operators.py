@@ -264,6 +264,15 @@ def test_personal_data_is_counted_by_kind(spark, scratch):
     assert got == {1: (2, 1, 0, 1), 2: (0, 0, 0, 0)}
 
 
+@pytest.mark.parametrize("words", [["call {} after noon", "part {} in stock"], ["part {} in stock"], ["Tel. {}"]])
+def test_numbers_are_phones_by_what_stands_around_them(spark, words):
+    # All numbers are made up for this test.
+    rows = [(i, words[i % len(words)].format(f"{212 + i}-{300 + i}-{1000 + i * 37}")) for i in range(60)]
+    got = personal_data.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string"))
+    found = {r.doc_id: r.spans for r in got.select("doc_id", personal_data.as_text(personal_data.F.col("spans")).alias("spans")).collect()}
+    assert found == {i: "" if "part" in text else "phone:5:17" for i, text in rows}
+
+
 def test_votes_tell_good_labelers_from_bad():
     draw, seen = random.Random(1), {}
     for _ in range(4000):
