@@ -83,7 +83,12 @@ def prototypes(docs: DataFrame, train_texts: int = TRAIN_TEXTS) -> dict[str, np.
 
     known = docs.where("lang is not null and text is not null")
     rank = F.row_number().over(Window.partitionBy("lang").orderBy("draw", "id"))
-    chosen = known.select("lang", "id", F.xxhash64("id").alias("draw")).withColumn("rank", rank).where(F.col("rank") <= train_texts)
+    # Draws are even, so the lowest of a language lie below a bound that follows from its size; only those are ranked, however
+    # many tasks have texts of it.
+    drawn = known.select("lang", "id", F.xxhash64("id").alias("draw"))
+    sizes = known.groupBy("lang").agg(F.count("*").alias("n"))
+    low = drawn.join(sizes, "lang").where((F.col("draw") / F.lit(2.0**64) + 0.5) * F.col("n") <= 2 * train_texts + 100)
+    chosen = low.withColumn("rank", rank).where(F.col("rank") <= train_texts)
     # At most train_texts ids of each language, so that the texts stay where they are.
     sums = (known.join(F.broadcast(chosen.select("id", "lang").distinct()), ["id", "lang"], "left_semi").select("lang", "text")
             .mapInPandas(bundle, "lang string, i int, x double").groupBy("lang", "i").agg(F.sum("x").alias("x")))
