@@ -87,7 +87,8 @@ def prototypes(docs: DataFrame, train_texts: int = TRAIN_TEXTS) -> dict[str, np.
     # many tasks have texts of it.
     drawn = known.select("lang", "id", F.xxhash64("id").alias("draw"))
     sizes = known.groupBy("lang").agg(F.count("*").alias("n"))
-    low = drawn.join(sizes, "lang").where((F.col("draw") / F.lit(2.0**64) + 0.5) * F.col("n") <= 2 * train_texts + 100)
+    # One row for each language, of which the result holds a whole vector, so that all other draws are dropped before the shuffle.
+    low = drawn.join(F.broadcast(sizes), "lang").where((F.col("draw") / F.lit(2.0**64) + 0.5) * F.col("n") <= 2 * train_texts + 100)
     chosen = low.withColumn("rank", rank).where(F.col("rank") <= train_texts)
     # At most train_texts ids of each language, so that the texts stay where they are.
     sums = (known.join(F.broadcast(chosen.select("id", "lang").distinct()), ["id", "lang"], "left_semi").select("lang", "text")
