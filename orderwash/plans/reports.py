@@ -9,7 +9,7 @@ result is the same on every run.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, LongType, StringType, StructField, StructType
 
@@ -191,17 +191,37 @@ def sales_cube(clean: DataFrame, products: DataFrame) -> DataFrame:
     """Orders, distinct customers and revenue at every level of order country, category and month, totals included.
 
     ``by_country``, ``by_category`` and ``by_month`` tell what a row is split by.  Orders are first added up per
-    customer, so that each customer is then counted once per row, and the levels are made from those sums.
+    customer and cell of the finest level.  Each level leads one of three orders of the columns, by which a customer's cells are sorted.
     """
     sold = enrich(clean.select("product_id", "customer_id", "country", "amount", F.trunc("ts", "month").alias("month")),
                   products.select("product_id", "category"), "product_id")
-    each = sold.groupBy(*CUBE, "customer_id").agg(F.count(F.lit(1)).alias("orders"), money_sum("amount").alias("revenue"))
-    levels = [[*(c for i, c in enumerate(CUBE) if level >> i & 1), "customer_id"] for level in range(2 ** len(CUBE))]
+    each = sold.groupBy(*CUBE, "customer_id").agg(F.count(F.lit(1)).alias("orders"), money_sum("amount").alias("revenue")).repartition("customer_id")
+    country, category, month = CUBE
+    return (_levels(each, (country, category, month), (0, 1, 2, 3))
+            .union(_levels(each, (category, month, country), (1, 2)))
+            .union(_levels(each, (month, country, category), (1, 2))))
+
+
+def _levels(each: DataFrame, order: tuple[str, ...], sizes: tuple[int, ...]) -> DataFrame:
+    """The levels of the cube that are split by so many of the first columns in ``order``.
+
+    At each level a customer is counted in the first of the cells that it joins, so that customers add up as revenue does
+    and the levels are made from one row for each cell, not for each customer.
+    """
+    def first(size: int) -> Column:
+        if size == len(order):
+            return F.lit(1)
+        return (F.row_number().over(Window.partitionBy("customer_id", *order[:size]).orderBy(*order[size:])) == 1).cast("int")
+
+    counts = [f"customers_{size}" for size in sizes]
+    cells = each.select("*", *[first(size).alias(c) for size, c in zip(sizes, counts)]).groupBy(*order).agg(
+        *[F.sum(c).alias(c) for c in ("orders", "revenue", *counts)])
     split = [(F.grouping(c) == 0).alias(f"by_{c}") for c in CUBE]
-    of_customer = each.groupingSets([[F.col(c) for c in level] for level in levels], *CUBE, "customer_id").agg(
-        *split, F.sum("orders").alias("orders"), F.sum("revenue").alias("revenue"))
-    return of_customer.groupBy(*[f"by_{c}" for c in CUBE], *CUBE).agg(
-        F.sum("orders").cast("bigint").alias("orders"), F.count(F.lit(1)).alias("customers"), F.sum("revenue").cast("decimal(18,2)").alias("revenue"))
+    sums = cells.groupingSets([[F.col(c) for c in order[:size]] for size in sizes], *order).agg(
+        *split, *[F.sum(c).alias(c) for c in ("orders", "revenue", *counts)])
+    size_of = sum(F.col(f"by_{c}").cast("int") for c in CUBE)
+    customers = F.coalesce(*[F.when(size_of == size, F.col(c)) for size, c in zip(sizes, counts)])
+    return sums.select(*[f"by_{c}" for c in CUBE], *CUBE, "orders", customers.alias("customers"), F.col("revenue").cast("decimal(18,2)").alias("revenue"))
 
 
 def unknown_product_orders(clean: DataFrame, products: DataFrame, strategy: str = "auto") -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import itertools
 import math
 from decimal import Decimal
 
@@ -166,3 +167,22 @@ def test_pairs_of_a_large_basket(spark):
     orders = spark.createDataFrame(rows, CLEAN_ORDERS_SCHEMA)
     got = {(r.product_a, r.product_b): r.baskets for r in segments.products_bought_together(orders, orders.select("customer_id")).collect()}
     assert got == {(a, b): 1 + ((a, b) == (3, 149)) for a in range(150) for b in range(a + 1, 150)}
+
+
+def test_cube_counts_each_customer_once_and_keeps_customers_out_of_its_levels(spark):
+    rows = [(1, 1, 1, 1.5, "US", "2025-01-05"), (1, 2, 2, 2.0, "US", "2025-02-05"), (1, 3, 1, 4.0, None, "2025-01-06"), (2, 4, 1, 8.0, None, "2025-02-07"),
+            (2, 5, 1, 16.0, None, "2025-02-08"), (None, 6, 2, 32.0, "NP", "2025-01-01"), (3, 7, 9, 64.0, "NP", "2025-01-01")]
+    clean = spark.createDataFrame(rows, "customer_id long, order_id long, product_id long, amount double, country string, ts string").withColumn(
+        "ts", F.col("ts").cast("timestamp"))
+    cube = reports.sales_cube(clean, products(spark, [(1, "books", 1.0), (2, "toys", 1.0)]))
+    cells = {}
+    for customer, _, product, amount, country, day in rows[:-1]:
+        full = (country, {1: "books", 2: "toys"}[product], f"{day[:7]}-01")
+        for level in itertools.product((True, False), repeat=3):
+            cells.setdefault((*level, *[x if by else None for by, x in zip(level, full)]), []).append((customer, amount))
+    assert {(*r[:5], r.month and str(r.month)): (r.orders, r.customers, float(r.revenue)) for r in cube.collect()} == {
+        k: (len(v), len({c for c, _ in v}), sum(a for _, a in v)) for k, v in cells.items()}
+    # Every row of an expansion is held once for each level, which only the few cells may be.
+    plan = cube._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    expanded = [line for line in plan if "Expand" in line]
+    assert expanded and not any("customer_id" in line for line in expanded)
