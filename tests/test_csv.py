@@ -7,7 +7,9 @@ import glob
 import math
 import random
 from decimal import Decimal
+from pathlib import Path
 
+import pytest
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 from orderwash.plans import cleaning, landing, reports
@@ -188,3 +190,15 @@ def test_line_breaks_in_a_file_that_many_tasks_read(spark, scratch):
         assert sorted(map(tuple, got.collect())) == rows
         assert csv_records.csv_records(spark, scratch + "/one").count() == 3000
         assert spark.read.text(scratch + "/one").rdd.getNumPartitions() > 20
+
+
+@pytest.mark.parametrize("most", [1_000_000, 0])
+def test_only_records_of_several_lines_are_put_together(spark, scratch, monkeypatch, most):
+    """Made-up records; many broken lines are looked up in another way than few, with the same result."""
+    monkeypatch.setattr(csv_records, "PIECE_ROWS", most)
+    Path(scratch, "a.csv").write_text('id,name\n1,plain\n\n2,"two\n\nlines"\n3,"a ""b"""\n4,"end\n"\n5,last\n')
+    Path(scratch, "b.csv").write_text('id,name\n6,"x\ny\nz"\r\n')
+    records = csv_records.csv_records(spark, scratch)
+    assert sorted(r.record for r in records.collect()) == ["1,plain", '2,"two\n\nlines"', '3,"a ""b"""', '4,"end\n"', "5,last", '6,"x\ny\nz"']
+    plan = records._jdf.queryExecution().executedPlan().toString()
+    assert "Window" not in plan  # It would shuffle and sort the text of all lines.
