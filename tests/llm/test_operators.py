@@ -210,6 +210,18 @@ def test_passages_behind_an_earlier_version(spark):
     assert got == {(n + 2, n + 1) for n in range(0, 60, 3)}
 
 
+def test_passages_in_a_chain_of_versions(spark):
+    # Made-up texts: each version changes one more word, so that the third is like the second, but no longer like the first.
+    rows = []
+    for n in range(0, 60, 3):
+        words = prose(600 + n, 60).split()
+        second = [*words[:20], "changed", *words[21:]]
+        for k, own in enumerate((words, second, [*second[:40], "changed", *second[41:]])):
+            rows.append((n + k, " ".join([prose(1800 + n + k, 30), *own, prose(1900 + n + k, 30)])))
+    got = {(r.doc_id, r.first_id) for r in passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {(n + k, n + k - 1) for n in range(0, 60, 3) for k in (1, 2)}
+
+
 def test_passages_around_a_very_common_line(spark):
     # Made-up texts: all have the same line; some pairs also share what stands around it, a third of them with one word changed.
     line, rows = prose(7, 20), [(n, " ".join([prose(2000 + n, 40), prose(7, 20), prose(5000 + n, 40)])) for n in range(200)]
