@@ -175,3 +175,16 @@ def test_strict_parsing_holds_under_the_lenient_parser_policy(spark):
         rows = df.select(strict_timestamp("ts").alias("t"), strict_date("day").alias("d")).collect()
     assert rows[0].t is None and rows[0].d is None
     assert rows[1].t == dt.datetime(2025, 2, 28, 10, 11, 12) and rows[1].d == dt.date(2025, 2, 28)
+
+
+def test_order_times_are_exact_in_a_zone_that_skips_hours(spark):
+    """Made-up times: a line break after the time, an hour that the clock skips, and a day that doesn't exist."""
+    from orderwash.functions.columns import strict_timestamp
+    from orderwash.session import conf_scope
+
+    texts = ["2024-03-10 01:30:00", "2024-03-10 01:30:00\n", "2024-03-10 02:30:00", "2024-02-30 00:00:00", "2024-03-10 03:30:00"]
+    df = spark.createDataFrame([(t,) for t in texts], "ts string")
+    with conf_scope(spark, {"spark.sql.session.timeZone": "America/New_York"}):
+        parsed = df.where(strict_timestamp("ts").isNotNull())
+        assert sorted(r.ts for r in parsed.collect()) == [texts[0], texts[4]]
+        assert "gettimestamp" not in parsed._jdf.queryExecution().optimizedPlan().toString()
