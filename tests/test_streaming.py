@@ -165,3 +165,13 @@ def test_orders_wait_for_their_customers(spark, scratch):
             _forget_last_commit(paths[3])
     got = sorted((r.order_id, r.customer_id, r.released) for r in stream.orders_and_waiting(spark, paths[2]).collect())
     assert got == [(1, 1, True), (2, 2, True), (3, None, False), (4, 9, False), (5, 3, True), (7, 2, True)]
+
+
+def test_state_of_an_order_holds_each_value_once(spark):
+    """The state has a row for every order id ever seen, so its size decides what a long feed costs."""
+    feed = orders(spark, [order(1, amount=7.0), order(1, amount=5.0), order(None)]).withColumn(stream.ARRIVAL, F.lit("s1"))
+    state = stream.order_state(feed)
+    kinds = [f.dataType.simpleString() for f in state.schema["best"].dataType.fields if f.dataType.simpleString() != "boolean"]
+    assert kinds == [feed.schema[c].dataType.simpleString() for c in cleaning.SURVIVOR_ORDER]
+    got = {(r.scope, r.key): (r.amount, r.last_arrival, r.seen) for r in state.select("scope", "key", *stream.best_copy(), "last_arrival", "seen").collect()}
+    assert got == {("order", 1): (5.0, None, 2), ("order", None): (order(None)[3], None, 1), ("all", None): (None, "s1", 3)}
