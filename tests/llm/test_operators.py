@@ -193,6 +193,24 @@ def test_repeated_strings_are_removed(docs, texts, empty):
     assert suffix_dedup.remove_repeats(empty).count() == 0
 
 
+def test_strings_of_many_texts_get_the_anchors_they_have_alone():
+    draw = np.random.default_rng(5)
+    texts = [bytes(draw.integers(97, 100, n, dtype=np.uint8)) for n in (0, 200, 49, 50, 0, 3, 51, 400, 0)]
+
+    def found(some):
+        return [(int(a), t, s) for a, t, first, n in zip(*suffix_dedup.blocks(some, 50)) for s in range(first, first + n)]
+
+    together = found(texts)
+    assert together == [(a, t, s) for t, text in enumerate(texts) for a, _, s in found([text])]
+    assert [(t, s) for _, t, s in together] == [(t, s) for t, text in enumerate(texts) for s in range(len(text) - 49)]
+
+
+def test_only_anchors_of_several_texts_are_compared():
+    keys, ids = np.array([7, 3, 7, 3, 5, 9]), np.array([1, 2, 4, 2, 1, 3])
+    assert suffix_dedup.held_twice(keys, ids).tolist() == [True, False, True, False, False, False]
+    assert suffix_dedup.held_twice(keys[:0], ids[:0]).tolist() == []
+
+
 def test_repeated_passages(docs, empty):
     got = {(r.doc_id, r.first_id) for r in passages.repeated_passages(docs).collect()}
     assert {i for i, _ in got} == {2, 3, 4} and all(b < a for a, b in got)
