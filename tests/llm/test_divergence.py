@@ -45,3 +45,21 @@ def test_divergence_is_exact(spark):
     got = [tuple(r) for r in divergence.source_divergence(frame, least_docs=20, top_terms=4).collect()]
     assert len(got) == len(set(got)) and set(got) == brute_force(rows, 20, 4)
     assert divergence.source_divergence(frame.limit(0)).count() == 0
+    shared = [tuple(r) for r in divergence.source_divergence(frame, least_docs=20, top_terms=4, key_bits=4).collect()]
+    assert sorted(shared) == sorted(got)
+
+
+def test_long_terms_take_no_more_passes_than_short_ones(spark):
+    def rows_read(term):
+        reads = spark.sparkContext.accumulator(0)
+
+        def read(batches):
+            for batch in batches:
+                reads.add(batch.num_rows)
+                yield batch
+
+        frame = spark.createDataFrame([("en", "s", "a " + term)] * 5, "lang string, source string, text string")
+        assert divergence.source_divergence(frame.mapInArrow(read, frame.schema), least_docs=5).count() == 0
+        return reads.value
+
+    assert rows_read("b" * 400) == rows_read("b")
